@@ -82,19 +82,28 @@ class Warehouse:
         """Replace the table's rows dated start..end with ``df``'s rows.
 
         Dates that ``df`` leaves empty end with no rows; other dates are not
-        touched.  The table is partitioned by ``date_col``, so only the
-        slice's partitions are rewritten.  Returns the staged new rows.
+        touched.  Returns the staged new rows.
         """
         start, end = as_date(start), as_date(end)
-        staged = self.stage(df.where(F.col(date_col).between(start, end)), table)
+        return self._replace(df.where(F.col(date_col).between(start, end)), table, date_col, F.col(date_col).between(start, end))
+
+    def replace_days(self, df: DataFrame, table: str, date_col: str, days: list) -> DataFrame:
+        """Replace the table's rows on the listed days with ``df``'s rows."""
+        days = [as_date(d) for d in days]
+        return self._replace(df.where(F.col(date_col).isin(days)), table, date_col, F.col(date_col).isin(days))
+
+    def _replace(self, new_rows: DataFrame, table: str, date_col: str, in_slice) -> DataFrame:
+        # The table is partitioned by ``date_col``: dynamic overwrite rewrites
+        # only the partitions the new rows touch.
+        staged = self.stage(new_rows, table)
         current = self.read(table)
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(
             self.path(table)
         )
         if current is not None:
-            # Dates of the slice that held rows before but have none now.  This
+            # Days of the slice that held rows before but have none now; this
             # list is bounded by the number of days in the slice.
-            old = current.where(F.col(date_col).between(start, end)).select(date_col).distinct()
+            old = current.where(in_slice).select(date_col).distinct()
             emptied = old.join(staged.select(date_col).distinct(), date_col, "left_anti")
             cols = [c for c in staged.columns if c != date_col]
             empty = self.spark.createDataFrame([], staged.select(*cols).schema)

@@ -178,10 +178,10 @@ def _turnover_schema() -> str:
 # segments; the tests compare the Spark plan with it.
 ACCOUNT_TURNOVER_RANGE_SQL = """
 WITH legs AS (
-    SELECT oper_date AS on_date, credit_account_rk AS account_rk, credit_amount AS c, NULL AS d
+    SELECT oper_date AS on_date, credit_account_rk AS account_rk, credit_amount AS c, CAST(NULL AS DECIMAL(23,8)) AS d
     FROM postings WHERE oper_date BETWEEN DATE '2018-01-01' AND DATE '2018-03-31'
     UNION ALL
-    SELECT oper_date, debet_account_rk, NULL, debet_amount
+    SELECT oper_date, debet_account_rk, CAST(NULL AS DECIMAL(23,8)), debet_amount
     FROM postings WHERE oper_date BETWEEN DATE '2018-01-01' AND DATE '2018-03-31'
 ), t AS (
     SELECT on_date, account_rk,
