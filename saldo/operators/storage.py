@@ -97,16 +97,19 @@ class Warehouse:
         # only the partitions the new rows touch.
         staged = self.stage(new_rows, table)
         current = self.read(table)
+        # Days of the slice holding rows now; the list is bounded by the
+        # number of days in the slice.  It is taken before the overwrite,
+        # which removes the files the current listing points at.
+        old_days = set()
+        if current is not None:
+            old_days = {r[0] for r in current.where(in_slice).select(date_col).distinct().collect()}
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(
             self.path(table)
         )
-        if current is not None:
-            # Days of the slice that held rows before but have none now; this
-            # list is bounded by the number of days in the slice.
-            old = current.where(in_slice).select(date_col).distinct()
-            emptied = old.join(staged.select(date_col).distinct(), date_col, "left_anti")
-            cols = [c for c in staged.columns if c != date_col]
+        new_days = {r[0] for r in staged.select(date_col).distinct().collect()} if old_days else set()
+        cols = [c for c in staged.columns if c != date_col]
+        for day in sorted(old_days - new_days):
+            # An empty frame written over a day's partition leaves it empty.
             empty = self.spark.createDataFrame([], staged.select(*cols).schema)
-            for (day,) in emptied.collect():
-                empty.write.mode("overwrite").parquet(f"{self.path(table)}/{date_col}={day.isoformat()}")
+            empty.write.mode("overwrite").parquet(f"{self.path(table)}/{date_col}={day.isoformat()}")
         return staged

@@ -247,8 +247,8 @@ def balance_range_compat(
 # DuckDB statement stating what account_balance_range returns for
 # 2018-01-01..2018-03-31: a recursive day-by-day roll-forward over the
 # account-day grid, the shape of the legacy loop rather than of the windows.
-ACCOUNT_BALANCE_RANGE_SQL = """
-WITH RECURSIVE days AS (
+BALANCE_ROLL_FORWARD_CTES = """
+days AS (
     SELECT CAST(d AS DATE) AS on_date
     FROM generate_series(DATE '2018-01-01', DATE '2018-03-31', INTERVAL 1 DAY) AS g(d)
 ), ver AS (
@@ -307,9 +307,16 @@ WITH RECURSIVE days AS (
            CAST(COALESCE(bal.br, 0) + g.mov_rub AS DECIMAL(38,8))
     FROM bal JOIN grid g ON g.account_rk = bal.account_rk AND g.on_date = bal.on_date + 1
 )
+"""
+
+ACCOUNT_BALANCE_RANGE_SQL = (
+    "WITH RECURSIVE "
+    + BALANCE_ROLL_FORWARD_CTES
+    + """
 SELECT on_date, account_rk, CAST(b AS DECIMAL(23,8)) AS balance_out, CAST(br AS DECIMAL(23,8)) AS balance_out_rub
 FROM bal
 """
+)
 
 # DuckDB statement for opening_balances_seed on 2017-12-31.
 OPENING_BALANCES_SEED_SQL = """

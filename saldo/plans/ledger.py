@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions.columns import MONEY, currency_class, ledger_prefix, month_period
 from saldo.operators.temporal import OPEN_END
+from saldo.plans.balances import BALANCE_ROLL_FORWARD_CTES
 
 MEASURES = ["BALANCE_IN", "TURN_DEB", "TURN_CRE", "BALANCE_OUT"]
 CLASSES = ["RUB", "VAL", "TOTAL"]
@@ -99,8 +100,8 @@ def account_assignment(accounts: DataFrame, ledger: DataFrame, report_date: dt.d
         )
     )
     # The chart of ledger accounts is a few thousand rows at most.
-    chart = F.broadcast(ledger_versions_on(ledger, to_date))
-    return latest.join(chart, F.expr("try_cast(LEDGER_ACCOUNT AS INT)") == chart["ledger_account"]).drop("ledger_account")
+    chart = F.broadcast(ledger_versions_on(ledger, to_date).withColumnRenamed("ledger_account", "_chart_account"))
+    return latest.join(chart, F.expr("try_cast(LEDGER_ACCOUNT AS INT)") == F.col("_chart_account")).drop("_chart_account")
 
 
 def _class_sums(cls_col: str, has_turn_zero: bool = True) -> list:
@@ -200,10 +201,88 @@ def ledger_report_compat(
         .agg(F.max("has_in").alias("_in"), F.max("has_out").alias("_out"), *_class_sums("currency_class"))
         .where((F.col("_in") == 1) & (F.col("_out") == 1))
     )
-    chart = F.broadcast(ledger.select("ledger_account", F.col("chapter").alias("CHAPTER")))
+    chart = F.broadcast(ledger.select(F.col("ledger_account").alias("_chart_account"), F.col("chapter").alias("CHAPTER")))
     headers = (
-        versions.join(chart, F.expr("try_cast(LEDGER_ACCOUNT AS INT)") == chart["ledger_account"])
+        versions.join(chart, F.expr("try_cast(LEDGER_ACCOUNT AS INT)") == F.col("_chart_account"))
         .select("CHAPTER", "LEDGER_ACCOUNT", "CHARACTERISTIC")
         .distinct()
     )
     return _finish(headers.join(totals, "LEDGER_ACCOUNT"), report_date)
+
+
+def _measure_sql(alias: str, value: str) -> str:
+    parts = []
+    for cls in ("RUB", "VAL"):
+        parts.append(f"COALESCE(SUM(CASE WHEN cls = '{cls}' THEN {value} END), 0) AS {alias}_{cls.lower()}")
+    parts.append(f"COALESCE(SUM({value}), 0) AS {alias}_total")
+    return ", ".join(parts)
+
+
+def _report_select(io: str, tt: str, oo: str) -> str:
+    cols = []
+    for m, src in (("BALANCE_IN", io), ("TURN_DEB", tt + ".deb"), ("TURN_CRE", tt + ".cre"), ("BALANCE_OUT", oo)):
+        for c in CLASSES:
+            ref = f"{src}_{c.lower()}"
+            cols.append(f"CAST(COALESCE({ref}, 0) AS DECIMAL(23,8)) AS {m}_{c}")
+            cols.append(f"CAST(NULL AS DECIMAL(23,8)) AS R_{m}_{c}")
+    return ",\n       ".join(cols)
+
+
+# DuckDB statement stating what ledger_report returns for report date
+# 2018-02-01 (period 2018-01-01..2018-01-31, opening day 2017-12-31): the
+# recursive roll-forward, then separate opening, turnover and closing
+# aggregates joined on the report line, as the legacy report is shaped.
+LEDGER_REPORT_SQL = (
+    "WITH RECURSIVE "
+    + BALANCE_ROLL_FORWARD_CTES
+    + """,
+mart AS (
+    SELECT on_date, account_rk, CAST(br AS DECIMAL(23,8)) AS rub FROM bal
+    UNION ALL
+    SELECT DATE '2017-12-31', account_rk, bal_rub FROM seed
+), trn AS (
+    SELECT account_rk, CAST(ROUND(db * rate, 8) AS DECIMAL(23,8)) AS deb,
+           CAST(ROUND(cr * rate, 8) AS DECIMAL(23,8)) AS cre
+    FROM t WHERE on_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-31'
+), acc AS (
+    SELECT account_rk, arg_max(account_number, data_actual_date) AS num,
+           arg_max(char_type, data_actual_date) AS ch, arg_max(currency_code, data_actual_date) AS code
+    FROM accounts WHERE data_actual_date <= DATE '2018-01-31' GROUP BY account_rk
+), led AS (
+    SELECT ledger_account, arg_max(chapter, start_date) AS chapter FROM ledger_accounts
+    WHERE start_date <= DATE '2018-01-31' AND COALESCE(end_date, DATE '9999-12-31') >= DATE '2018-01-31'
+    GROUP BY ledger_account
+), asg AS (
+    SELECT acc.account_rk, substr(num, 1, 5) AS la, ch, led.chapter,
+           CASE WHEN code IN ('810', '643') THEN 'RUB' WHEN code IS NOT NULL THEN 'VAL' END AS cls
+    FROM acc JOIN led ON TRY_CAST(substr(num, 1, 5) AS INTEGER) = led.ledger_account
+), io AS (
+    SELECT chapter, la, ch, """
+    + _measure_sql("b", "rub")
+    + """
+    FROM asg JOIN mart ON mart.account_rk = asg.account_rk AND mart.on_date = DATE '2017-12-31'
+    GROUP BY chapter, la, ch
+), oo AS (
+    SELECT chapter, la, ch, """
+    + _measure_sql("b", "rub")
+    + """
+    FROM asg JOIN mart ON mart.account_rk = asg.account_rk AND mart.on_date = DATE '2018-01-31'
+    GROUP BY chapter, la, ch
+), tt AS (
+    SELECT chapter, la, ch, """
+    + _measure_sql("deb", "deb")
+    + ", "
+    + _measure_sql("cre", "cre")
+    + """
+    FROM asg JOIN trn ON trn.account_rk = asg.account_rk
+    GROUP BY chapter, la, ch
+)
+SELECT DATE '2018-01-01' AS FROM_DATE, DATE '2018-01-31' AS TO_DATE,
+       io.chapter AS CHAPTER, io.la AS LEDGER_ACCOUNT, io.ch AS CHARACTERISTIC,
+       """
+    + _report_select("io.b", "tt", "oo.b")
+    + """
+FROM io JOIN oo ON oo.chapter IS NOT DISTINCT FROM io.chapter AND oo.la = io.la AND oo.ch IS NOT DISTINCT FROM io.ch
+LEFT JOIN tt ON tt.chapter IS NOT DISTINCT FROM io.chapter AND tt.la = io.la AND tt.ch IS NOT DISTINCT FROM io.ch
+"""
+)
