@@ -28,3 +28,10 @@ def setup(spark: SparkSession, source_dir: str, job: str, warehouse: Warehouse |
 
 def ordered(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*columns)
+
+
+def current_table(wh: Warehouse, table: str, fallback: DataFrame) -> DataFrame:
+    """The warehouse's copy of ``table`` if it has one, else ``fallback``
+    (the source table it starts from)."""
+    df = wh.read(table)
+    return fallback if df is None else df
