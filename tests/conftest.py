@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import tempfile
 from decimal import Decimal
@@ -92,3 +94,11 @@ def rows_of(df) -> list[tuple]:
 
 def rows_of_sql(con, sql: str) -> list[tuple]:
     return sorted((tuple(norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
+
+
+def explain(df) -> str:
+    """The formatted physical plan as text."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
