@@ -151,7 +151,7 @@ def parse_feed(feed_lines: DataFrame, spec: FeedSpec, null_tokens=NULL_TOKENS) -
     for name, type_name in spec.columns:
         idx = F.array_position("_header", name)
         present = idx > 0
-        raw = F.when(present, F.element_at("_fields", idx.cast("int")))
+        raw = F.when(present, F.try_element_at("_fields", idx.cast("int")))
         raw = F.when(~raw.isin(*null_tokens), raw)
         value = _typed(raw, type_name, spec.date_format)
         cols.append(value.alias(name))
