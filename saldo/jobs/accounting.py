@@ -315,7 +315,12 @@ def month_end_ledger_report(
             B.seed_balances(t.opening_balances, t.exchange_rates, SNAPSHOT_DATE), BALANCE_MART, "on_date", SNAPSHOT_DATE, SNAPSHOT_DATE
         )
         balances = wh.replace_dates(
-            B.balance_range(turnover, t.accounts, seed, start, to_date), BALANCE_MART, "on_date", start, to_date
+            B.balance_range(turnover, t.accounts, seed, start, to_date),
+            BALANCE_MART,
+            "on_date",
+            start,
+            to_date,
+            reads_target=True,
         )
     with log.run("month_end_ledger_report:report", str(report_date)):
         report = L.ledger_report(seed.unionByName(balances), turnover, t.accounts, t.ledger_accounts, report_date)

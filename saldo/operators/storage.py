@@ -78,38 +78,53 @@ class Warehouse:
         date_col: str,
         start: dt.date | str,
         end: dt.date | str,
+        reads_target: bool = False,
     ) -> DataFrame:
         """Replace the table's rows dated start..end with ``df``'s rows.
 
         Dates that ``df`` leaves empty end with no rows; other dates are not
-        touched.  Returns the staged new rows.
+        touched.  Returns the table's rows of the slice after the write.
+        ``reads_target`` must be set when ``df`` is computed from the table
+        itself: the rows are then staged before the table is rewritten.
         """
         start, end = as_date(start), as_date(end)
-        return self._replace(df.where(F.col(date_col).between(start, end)), table, date_col, F.col(date_col).between(start, end))
+        in_slice = F.col(date_col).between(start, end)
+        return self._replace(df.where(in_slice), table, date_col, in_slice, reads_target)
 
-    def replace_days(self, df: DataFrame, table: str, date_col: str, days: list) -> DataFrame:
+    def replace_days(
+        self,
+        df: DataFrame,
+        table: str,
+        date_col: str,
+        days: list,
+        reads_target: bool = False,
+    ) -> DataFrame:
         """Replace the table's rows on the listed days with ``df``'s rows."""
-        days = [as_date(d) for d in days]
-        return self._replace(df.where(F.col(date_col).isin(days)), table, date_col, F.col(date_col).isin(days))
+        in_slice = F.col(date_col).isin([as_date(d) for d in days])
+        return self._replace(df.where(in_slice), table, date_col, in_slice, reads_target)
 
-    def _replace(self, new_rows: DataFrame, table: str, date_col: str, in_slice) -> DataFrame:
-        # The table is partitioned by ``date_col``: dynamic overwrite rewrites
-        # only the partitions the new rows touch.
-        staged = self.stage(new_rows, table)
+    def _replace(self, new_rows, table, date_col, in_slice, reads_target) -> DataFrame:
         current = self.read(table)
-        # Days of the slice holding rows now; the list is bounded by the
-        # number of days in the slice.  It is taken before the overwrite,
-        # which removes the files the current listing points at.
+        # Days of the slice holding rows now, taken before the overwrite
+        # removes the files the current listing points at.  The list is
+        # bounded by the number of days in the slice.
         old_days = set()
         if current is not None:
             old_days = {r[0] for r in current.where(in_slice).select(date_col).distinct().collect()}
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(
+        if reads_target:
+            new_rows = self.stage(new_rows, table)
+        # Rebalance by day: adaptive execution groups small days into one task
+        # and splits a large day over several, so files stay near the
+        # advisory size whatever the day's volume.
+        laid_out = new_rows.hint("rebalance", date_col)
+        laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(
             self.path(table)
         )
-        new_days = {r[0] for r in staged.select(date_col).distinct().collect()} if old_days else set()
-        cols = [c for c in staged.columns if c != date_col]
-        for day in sorted(old_days - new_days):
+        written = self.spark.read.parquet(self.path(table)).where(in_slice)
+        emptied = old_days - {r[0] for r in written.select(date_col).distinct().collect()} if old_days else set()
+        cols = [c for c in new_rows.columns if c != date_col]
+        for day in sorted(emptied):
             # An empty frame written over a day's partition leaves it empty.
-            empty = self.spark.createDataFrame([], staged.select(*cols).schema)
+            empty = self.spark.createDataFrame([], new_rows.select(*cols).schema)
             empty.write.mode("overwrite").parquet(f"{self.path(table)}/{date_col}={day.isoformat()}")
-        return staged
+        return self.spark.read.parquet(self.path(table)).where(in_slice)
