@@ -327,3 +327,14 @@ SELECT b.on_date, b.account_rk, CAST(b.balance_out AS DECIMAL(23,8)) AS balance_
              ORDER BY r.data_actual_date DESC LIMIT 1), 1), 8) AS DECIMAL(23,8)) AS balance_out_rub
 FROM opening_balances b WHERE b.on_date = DATE '2017-12-31'
 """
+
+
+# DuckDB statement for account_balance_day on 2018-01-31.
+ACCOUNT_BALANCE_DAY_SQL = (
+    "WITH RECURSIVE "
+    + BALANCE_ROLL_FORWARD_CTES
+    + """
+SELECT on_date, account_rk, CAST(b AS DECIMAL(23,8)) AS balance_out, CAST(br AS DECIMAL(23,8)) AS balance_out_rub
+FROM bal WHERE on_date = DATE '2018-01-31'
+"""
+)

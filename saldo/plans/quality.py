@@ -57,7 +57,7 @@ def unmatched_deal_products(deals: DataFrame, products: DataFrame) -> DataFrame:
     unmatched = deals.join(p, ["product_rk", "effective_from_date"], "left_anti")
     per_product = unmatched.groupBy("effective_from_date", "product_rk").agg(F.count(F.lit(1)).alias("_n"))
     return per_product.groupBy("effective_from_date").agg(
-        F.sum("_n").cast("bigint").alias("deal_rows"), F.count(F.lit(1)).alias("product_count")
+        F.sum("_n").cast("bigint").alias("deal_rows"), F.count("product_rk").alias("product_count")
     )
 
 
@@ -293,3 +293,196 @@ def check_constraints(tables: dict[str, tuple[DataFrame, TableSpec]]) -> DataFra
 def delete_where(df: DataFrame, predicate) -> DataFrame:
     """Rows for which ``predicate`` is not true; a NULL predicate keeps the row."""
     return df.where(~F.coalesce(predicate, F.lit(False)))
+
+
+# DuckDB statements stating what the checks return, written as correlated
+# subqueries and self-joins rather than anti-joins and windows; the tests
+# compare the plans with them.
+
+UNKNOWN_POSTING_ACCOUNTS_SQL = """
+WITH legs AS (
+    SELECT oper_date, credit_account_rk AS account_rk, 'credit' AS side, credit_amount AS amount FROM postings
+    UNION ALL
+    SELECT oper_date, debet_account_rk, 'debit', debet_amount FROM postings
+)
+SELECT oper_date, account_rk, side, count(*) AS leg_count,
+       CAST(COALESCE(sum(amount), 0) AS DECIMAL(23,8)) AS amount
+FROM legs l
+WHERE NOT EXISTS (SELECT 1 FROM accounts a WHERE a.account_rk = l.account_rk
+                  AND l.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date)
+GROUP BY oper_date, account_rk, side
+"""
+
+UNMATCHED_LEDGER_PREFIXES_SQL = """
+SELECT substr(account_number, 1, 5) AS prefix, count(DISTINCT account_rk) AS account_count, count(*) AS version_count
+FROM accounts a
+WHERE NOT EXISTS (SELECT 1 FROM ledger_accounts l
+                  WHERE l.ledger_account = TRY_CAST(substr(a.account_number, 1, 5) AS INTEGER))
+GROUP BY 1
+"""
+
+UNMATCHED_DEAL_PRODUCTS_SQL = """
+SELECT effective_from_date, count(*) AS deal_rows, count(DISTINCT product_rk) AS product_count
+FROM deal_versions d
+WHERE NOT EXISTS (SELECT 1 FROM products p
+                  WHERE p.product_rk = d.product_rk AND p.effective_from_date = d.effective_from_date)
+GROUP BY 1
+"""
+
+UNMATCHED_LOAN_HOLIDAYS_SQL = """
+SELECT h.deal_rk, h.effective_from_date, h.loan_holiday_type_cd, h.loan_holiday_start_date,
+       CASE WHEN EXISTS (SELECT 1 FROM deal_versions d WHERE d.deal_rk = h.deal_rk)
+            THEN 'no_version' ELSE 'unknown_deal' END AS reason
+FROM loan_holidays h
+WHERE NOT EXISTS (SELECT 1 FROM deal_versions d
+                  WHERE d.deal_rk = h.deal_rk AND d.effective_from_date = h.effective_from_date)
+"""
+
+BALANCE_DAY_GAPS_SQL = """
+WITH bounds AS (
+    SELECT account_rk, min(effective_date) AS lo, max(effective_date) AS hi FROM account_days GROUP BY account_rk
+), missing AS (
+    SELECT b.account_rk, CAST(g.d AS DATE) AS d
+    FROM bounds b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS g(d)
+    WHERE NOT EXISTS (SELECT 1 FROM account_days x
+                      WHERE x.account_rk = b.account_rk AND x.effective_date = CAST(g.d AS DATE))
+), runs AS (
+    SELECT account_rk, d, d - CAST(row_number() OVER (PARTITION BY account_rk ORDER BY d) AS INTEGER) AS grp
+    FROM missing
+)
+SELECT account_rk, min(d) AS gap_start, max(d) AS gap_end, CAST(count(*) AS INTEGER) AS days
+FROM runs GROUP BY account_rk, grp
+"""
+
+REPEATED_POSTINGS_SQL = """
+SELECT oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount, count(*) AS copies
+FROM postings
+GROUP BY oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount
+HAVING count(*) > 1
+"""
+
+FIND_OPENING_BREAKS_SQL = """
+SELECT DISTINCT a.account_rk, a.effective_date, p.account_out_sum AS account_in_sum, a.account_out_sum
+FROM account_days a JOIN account_days p
+  ON p.account_rk = a.account_rk AND p.effective_date = a.effective_date - 1
+WHERE a.account_in_sum <> p.account_out_sum
+"""
+
+FIND_CLOSING_BREAKS_SQL = """
+SELECT DISTINCT a.account_rk, a.effective_date, n.account_in_sum AS account_out_sum, a.account_in_sum
+FROM account_days a JOIN account_days n
+  ON n.account_rk = a.account_rk AND n.effective_date = a.effective_date + 1
+WHERE a.account_out_sum <> n.account_in_sum
+"""
+
+REPAIR_OPENINGS_SQL = """
+SELECT a.account_rk, a.effective_date,
+       COALESCE((SELECT max(p.account_out_sum) FROM account_days p
+                 WHERE p.account_rk = a.account_rk AND p.effective_date = a.effective_date - 1
+                   AND p.account_out_sum <> a.account_in_sum), a.account_in_sum) AS account_in_sum,
+       a.account_out_sum
+FROM account_days a
+"""
+
+REPAIR_CLOSINGS_SQL = """
+SELECT a.account_rk, a.effective_date, a.account_in_sum,
+       COALESCE((SELECT max(n.account_in_sum) FROM account_days n
+                 WHERE n.account_rk = a.account_rk AND n.effective_date = a.effective_date + 1
+                   AND n.account_in_sum <> a.account_out_sum), a.account_out_sum) AS account_out_sum
+FROM account_days a
+"""
+
+FIND_DUPLICATES_SQL = """
+SELECT client_rk, effective_from_date, count(*) AS row_count
+FROM client_versions GROUP BY client_rk, effective_from_date HAVING count(*) > 1
+"""
+
+REMOVE_DUPLICATES_SQL = """
+SELECT client_rk, effective_from_date, effective_to_date, client_name, client_type_cd, region_cd
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY client_rk, effective_from_date
+        ORDER BY effective_to_date ASC NULLS FIRST, client_name ASC NULLS FIRST,
+                 client_type_cd ASC NULLS FIRST, region_cd ASC NULLS FIRST) AS rn
+    FROM client_versions WHERE effective_from_date IS NOT NULL
+) WHERE rn = 1
+UNION ALL
+SELECT client_rk, effective_from_date, effective_to_date, client_name, client_type_cd, region_cd
+FROM client_versions WHERE effective_from_date IS NULL
+"""
+
+VERSION_PROFILE_SQL = """
+SELECT 'deal_versions' AS table_name, effective_from_date, effective_to_date, count(*) AS row_count
+FROM deal_versions GROUP BY 2, 3
+UNION ALL
+SELECT 'loan_holidays', effective_from_date, effective_to_date, count(*) FROM loan_holidays GROUP BY 2, 3
+UNION ALL
+SELECT 'products', effective_from_date, effective_to_date, count(*) FROM products GROUP BY 2, 3
+"""
+
+DAILY_RATE_CALENDAR_SQL = """
+WITH days AS (
+    SELECT CAST(d AS DATE) AS on_date
+    FROM generate_series(DATE '2018-01-01', DATE '2018-03-31', INTERVAL 1 DAY) AS g(d)
+), m AS (
+    SELECT days.on_date, r.currency_rk, r.reduced_cource,
+           row_number() OVER (PARTITION BY days.on_date, r.currency_rk ORDER BY r.data_actual_date DESC) AS rn
+    FROM days JOIN exchange_rates r ON days.on_date BETWEEN r.data_actual_date AND r.data_actual_end_date
+)
+SELECT on_date, currency_rk, reduced_cource FROM m WHERE rn = 1
+"""
+
+VALID_ACCOUNT_DAYS_SQL = """
+WITH days AS (
+    SELECT CAST(d AS DATE) AS on_date
+    FROM generate_series(DATE '2018-01-01', DATE '2018-03-31', INTERVAL 1 DAY) AS g(d)
+), m AS (
+    SELECT days.on_date, a.*,
+           row_number() OVER (PARTITION BY days.on_date, a.account_rk ORDER BY a.data_actual_date DESC) AS rn
+    FROM days JOIN accounts a ON days.on_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+)
+SELECT on_date, account_rk, char_type, currency_rk, currency_code, substr(account_number, 1, 5) AS ledger_account
+FROM m WHERE rn = 1
+"""
+
+RATE_INTERVAL_ANOMALIES_SQL = """
+WITH r AS (
+    SELECT *, lag(data_actual_end_date) OVER w AS pe, lag(data_actual_date) OVER w AS ps
+    FROM exchange_rates WINDOW w AS (PARTITION BY currency_rk ORDER BY data_actual_date)
+)
+SELECT currency_rk, data_actual_date, 'overlap' AS anomaly, CAST(NULL AS INTEGER) AS days
+FROM r WHERE ps IS NOT NULL AND (pe IS NULL OR data_actual_date <= pe)
+UNION ALL
+SELECT currency_rk, data_actual_date, 'gap', CAST(datediff('day', pe, data_actual_date) - 1 AS INTEGER)
+FROM r WHERE pe IS NOT NULL AND datediff('day', pe, data_actual_date) > 1
+UNION ALL
+SELECT currency_rk, data_actual_date, 'open_end', NULL FROM exchange_rates WHERE data_actual_end_date IS NULL
+UNION ALL
+SELECT currency_rk, data_actual_date, 'null_rate', NULL FROM exchange_rates WHERE reduced_cource IS NULL
+"""
+
+ACCOUNT_VERSION_ANOMALIES_SQL = """
+SELECT account_rk, data_actual_date, 'reversed' AS anomaly FROM accounts WHERE data_actual_end_date < data_actual_date
+UNION ALL
+SELECT a.account_rk, a.data_actual_date, 'overlap' FROM accounts a
+WHERE a.data_actual_end_date >= a.data_actual_date
+  AND EXISTS (SELECT 1 FROM accounts b
+              WHERE b.account_rk = a.account_rk AND b.data_actual_date <> a.data_actual_date
+                AND b.data_actual_end_date >= b.data_actual_date
+                AND b.data_actual_date <= a.data_actual_end_date AND a.data_actual_date <= b.data_actual_end_date)
+UNION ALL
+SELECT account_rk, data_actual_date, 'unknown_side' FROM accounts
+WHERE char_type IS NULL OR char_type NOT IN ('А', 'П')
+"""
+
+ORPHAN_BALANCES_SQL = """
+SELECT b.on_date, b.account_rk, b.balance_out,
+       EXISTS (SELECT 1 FROM accounts a WHERE a.account_rk = b.account_rk) AS has_version
+FROM opening_balances b
+WHERE NOT EXISTS (SELECT 1 FROM accounts a WHERE a.account_rk = b.account_rk
+                  AND b.on_date + 1 BETWEEN a.data_actual_date AND a.data_actual_end_date)
+"""
+
+DELETE_WHERE_SQL = """
+SELECT * FROM loan_holidays WHERE loan_holiday_finish_flg IS NOT TRUE
+"""

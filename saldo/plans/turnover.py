@@ -230,3 +230,47 @@ SELECT on_date, account_rk,
        CAST(ROUND(CAST(SUM(d) AS DECIMAL(23,8)) * rate, 8) AS DECIMAL(23,8)) AS debet_amount_rub
 FROM snap GROUP BY on_date, account_rk, rate
 """
+
+
+# The single-day statements: the range statements restricted to 2018-01-15.
+ACCOUNT_TURNOVER_DAY_SQL = ACCOUNT_TURNOVER_RANGE_SQL.replace(
+    "DATE '2018-01-01' AND DATE '2018-03-31'", "DATE '2018-01-15' AND DATE '2018-01-15'"
+)
+ACCOUNT_TURNOVER_DAY_COMPAT_SQL = ACCOUNT_TURNOVER_RANGE_COMPAT_SQL.replace(
+    "DATE '2018-01-01' AND DATE '2018-03-31'", "DATE '2018-01-15' AND DATE '2018-01-15'"
+)
+
+# DuckDB statement for account_period_turnover over January 2018.
+ACCOUNT_PERIOD_TURNOVER_SQL = (
+    "WITH daily AS ("
+    + ACCOUNT_TURNOVER_RANGE_SQL.replace("DATE '2018-03-31'", "DATE '2018-01-31'")
+    + """), latest AS (
+    SELECT account_rk, arg_max(account_number, data_actual_date) AS account_number
+    FROM accounts WHERE data_actual_date <= DATE '2018-01-31' GROUP BY account_rk
+)
+SELECT d.account_rk, substr(l.account_number, 1, 5) AS ledger_account,
+       CAST(sum(d.credit_amount_rub) AS DECIMAL(23,8)) AS credit_amount_rub,
+       CAST(sum(d.debet_amount_rub) AS DECIMAL(23,8)) AS debet_amount_rub,
+       count(*) AS active_days
+FROM daily d LEFT JOIN latest l ON l.account_rk = d.account_rk
+GROUP BY d.account_rk, l.account_number
+"""
+)
+
+# DuckDB statement for turnover_mode_audit over the quarter.
+TURNOVER_MODE_AUDIT_SQL = (
+    "WITH d AS ("
+    + ACCOUNT_TURNOVER_RANGE_SQL
+    + "), c0 AS ("
+    + ACCOUNT_TURNOVER_RANGE_COMPAT_SQL
+    + """), c AS (
+    SELECT on_date, account_rk, CAST(sum(credit_amount) AS DECIMAL(23,8)) AS cc,
+           CAST(sum(debet_amount) AS DECIMAL(23,8)) AS cd
+    FROM c0 GROUP BY on_date, account_rk
+)
+SELECT COALESCE(d.on_date, c.on_date) AS on_date, COALESCE(d.account_rk, c.account_rk) AS account_rk,
+       d.credit_amount AS default_credit, d.debet_amount AS default_debet, c.cc AS compat_credit, c.cd AS compat_debet
+FROM d FULL OUTER JOIN c ON c.on_date = d.on_date AND c.account_rk = d.account_rk
+WHERE d.credit_amount IS DISTINCT FROM c.cc OR d.debet_amount IS DISTINCT FROM c.cd
+"""
+)
