@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -111,20 +112,26 @@ class Warehouse:
         old_days = set()
         if current is not None:
             old_days = {r[0] for r in current.where(in_slice).select(date_col).distinct().collect()}
+        cached = False
         if reads_target:
             new_rows = self.stage(new_rows, table)
+        elif old_days:
+            # The new rows are needed twice (their days, then the write);
+            # keep them rather than compute the plan again.
+            new_rows = new_rows.persist(StorageLevel.MEMORY_AND_DISK)
+            cached = True
+        new_days = {r[0] for r in new_rows.select(date_col).distinct().collect()} if old_days else set()
         # Rebalance by day: adaptive execution groups small days into one task
         # and splits a large day over several, so files stay near the
         # advisory size whatever the day's volume.
-        laid_out = new_rows.hint("rebalance", date_col)
-        laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(
-            self.path(table)
-        )
-        written = self.spark.read.parquet(self.path(table)).where(in_slice)
-        emptied = old_days - {r[0] for r in written.select(date_col).distinct().collect()} if old_days else set()
+        new_rows.hint("rebalance", date_col).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy(date_col).parquet(self.path(table))
         cols = [c for c in new_rows.columns if c != date_col]
-        for day in sorted(emptied):
+        for day in sorted(old_days - new_days):
             # An empty frame written over a day's partition leaves it empty.
             empty = self.spark.createDataFrame([], new_rows.select(*cols).schema)
             empty.write.mode("overwrite").parquet(f"{self.path(table)}/{date_col}={day.isoformat()}")
+        if cached:
+            new_rows.unpersist()
         return self.spark.read.parquet(self.path(table)).where(in_slice)

@@ -98,62 +98,70 @@ def repeated_postings(postings: DataFrame) -> DataFrame:
     return postings.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
-def _neighbour(account_days: DataFrame, column: str, offset: int):
+def _neighbour(column: str, offset: int):
     """The ``column`` value of the same account's row exactly ``offset``
     calendar days away (NULL if there is none).
 
     A RANGE frame over the day number finds exactly that day, so gaps never
-    pair distant days and identical repeated rows need no deduplication.
+    pair distant days.
     """
     day_no = F.datediff("effective_date", F.lit(dt.date(1970, 1, 1)))
     w = Window.partitionBy("account_rk").orderBy(day_no).rangeBetween(offset, offset)
     return F.max(column).over(w)
 
 
+def _distinct_days(account_days: DataFrame) -> DataFrame:
+    # Rows equal in account and day are copies, so the windows run over one
+    # row per account-day: a heavily repeated row cannot swell a partition.
+    return account_days.select("account_rk", "effective_date", "account_in_sum", "account_out_sum").distinct()
+
+
 def opening_breaks(account_days: DataFrame) -> DataFrame:
-    """Rows with ``prev_close``, the previous calendar day's close, and
-    ``is_break``: both known and unequal to this row's opening."""
-    prev = _neighbour(account_days, "account_out_sum", -1)
-    rows = account_days.withColumn("prev_close", prev)
+    """One row per account-day with ``prev_close``, the previous calendar
+    day's close, and ``is_break``: both known and unequal to the opening."""
+    rows = _distinct_days(account_days).withColumn("prev_close", _neighbour("account_out_sum", -1))
     return rows.withColumn("is_break", F.coalesce(F.col("prev_close") != F.col("account_in_sum"), F.lit(False)))
 
 
 def closing_breaks(account_days: DataFrame) -> DataFrame:
-    """Rows with ``next_open``, the next calendar day's opening, and
-    ``is_break``: both known and unequal to this row's close."""
-    nxt = _neighbour(account_days, "account_in_sum", 1)
-    rows = account_days.withColumn("next_open", nxt)
+    """One row per account-day with ``next_open``, the next calendar day's
+    opening, and ``is_break``: both known and unequal to the close."""
+    rows = _distinct_days(account_days).withColumn("next_open", _neighbour("account_in_sum", 1))
     return rows.withColumn("is_break", F.coalesce(F.col("next_open") != F.col("account_out_sum"), F.lit(False)))
 
 
 def find_opening_breaks(account_days: DataFrame) -> DataFrame:
-    b = opening_breaks(account_days.distinct()).where("is_break")
+    b = opening_breaks(account_days).where("is_break")
     return b.select("account_rk", "effective_date", F.col("prev_close").alias("account_in_sum"), "account_out_sum")
 
 
-def repair_openings(account_days: DataFrame) -> DataFrame:
-    b = opening_breaks(account_days)
-    return b.select(
-        "account_rk",
-        "effective_date",
-        F.when(F.col("is_break"), F.col("prev_close")).otherwise(F.col("account_in_sum")).alias("account_in_sum"),
-        "account_out_sum",
+def find_closing_breaks(account_days: DataFrame) -> DataFrame:
+    b = closing_breaks(account_days).where("is_break")
+    return b.select("account_rk", "effective_date", F.col("next_open").alias("account_out_sum"), "account_in_sum")
+
+
+def _apply_fix(account_days: DataFrame, fixes: DataFrame, column: str) -> DataFrame:
+    """Every row, copies kept, with ``column`` replaced where a fix exists
+    for its account-day (one fix per account-day)."""
+    f = fixes.select(F.col("account_rk").alias("_f_rk"), F.col("effective_date").alias("_f_day"), F.col(column).alias("_fix"))
+    cond = (account_days["account_rk"] == f["_f_rk"]) & (account_days["effective_date"] == f["_f_day"])
+    joined = account_days.join(f, cond, "left")
+    return joined.select(
+        *[
+            F.coalesce(F.col("_fix"), F.col(c)).alias(c) if c == column else F.col(c)
+            for c in ["account_rk", "effective_date", "account_in_sum", "account_out_sum"]
+        ]
     )
 
 
-def find_closing_breaks(account_days: DataFrame) -> DataFrame:
-    b = closing_breaks(account_days.distinct()).where("is_break")
-    return b.select("account_rk", "effective_date", F.col("next_open").alias("account_out_sum"), "account_in_sum")
+def repair_openings(account_days: DataFrame) -> DataFrame:
+    """Every row, with each broken opening replaced by the previous day's close."""
+    return _apply_fix(account_days, find_opening_breaks(account_days), "account_in_sum")
 
 
 def repair_closings(account_days: DataFrame) -> DataFrame:
-    b = closing_breaks(account_days)
-    return b.select(
-        "account_rk",
-        "effective_date",
-        "account_in_sum",
-        F.when(F.col("is_break"), F.col("next_open")).otherwise(F.col("account_out_sum")).alias("account_out_sum"),
-    )
+    """Every row, with each broken close replaced by the next day's opening."""
+    return _apply_fix(account_days, find_closing_breaks(account_days), "account_out_sum")
 
 
 def version_profile(sources: dict[str, DataFrame]) -> DataFrame:
