@@ -91,6 +91,7 @@ def infer_column_types(df: DataFrame, columns: list[str], date_format: str = "yy
     candidates = ["int", "bigint", "double", "date"]
     checks = []
     for c in columns:
+        checks.append(F.max(F.col(c).isNotNull().cast("int")).alias(f"{c}__any"))
         for t in candidates:
             parsed = F.try_to_date(F.col(c), date_format) if t == "date" else F.col(c).try_cast(t)
             ok = F.col(c).isNull() | parsed.isNotNull()
@@ -98,5 +99,8 @@ def infer_column_types(df: DataFrame, columns: list[str], date_format: str = "yy
     flags = df.agg(*checks).first()
     types = {}
     for c in columns:
-        types[c] = next((t for t in candidates if flags[f"{c}__{t}"] in (1, None)), "string")
+        if not flags[f"{c}__any"]:
+            types[c] = "string"  # no values to infer from
+        else:
+            types[c] = next((t for t in candidates if flags[f"{c}__{t}"] == 1), "string")
     return types
