@@ -117,6 +117,57 @@ def _with_seed(rows: DataFrame, seed: DataFrame, start: dt.date) -> DataFrame:
     return rows.join(s, ["account_rk", "on_date"], "left")
 
 
+def _day_rows(grid: DataFrame, turnover: DataFrame, seed: DataFrame, start: dt.date) -> DataFrame:
+    """Valid account-days with their turnover and, on ``start``, the seed.
+
+    The three inputs hold at most one row per account and day, so instead of
+    joining them they are united, hash-partitioned by account once and
+    merged per account-day.  That partitioning already satisfies the merge
+    and the balance windows, so the whole roll-forward shuffles once.
+    """
+    money_null = F.lit(None).cast(MONEY)
+    amounts = ["t_cr", "t_cr_rub", "t_db", "t_db_rub", "seed_bal", "seed_bal_rub"]
+
+    def shaped(df, valid, side, values):
+        return df.select(
+            "account_rk",
+            "on_date",
+            side.alias("char_type"),
+            F.lit(valid).alias("_valid"),
+            *[values.get(c, money_null).alias(c) for c in amounts],
+        )
+
+    g = shaped(grid, 1, F.col("char_type"), {})
+    t = shaped(
+        turnover,
+        0,
+        F.lit(None).cast("string"),
+        {
+            "t_cr": F.col("credit_amount"),
+            "t_cr_rub": F.col("credit_amount_rub"),
+            "t_db": F.col("debet_amount"),
+            "t_db_rub": F.col("debet_amount_rub"),
+        },
+    )
+    sd = shaped(
+        seed.withColumn("on_date", F.lit(start)),
+        0,
+        F.lit(None).cast("string"),
+        {"seed_bal": F.col("balance_out"), "seed_bal_rub": F.col("balance_out_rub")},
+    )
+    merged = (
+        g.unionByName(t)
+        .unionByName(sd)
+        .repartition("account_rk")
+        .groupBy("account_rk", "on_date")
+        .agg(F.max("_valid").alias("_valid"), F.max("char_type").alias("char_type"), *[F.max(c).alias(c) for c in amounts])
+        .where(F.col("_valid") == 1)
+    )
+    return merged.withColumn(
+        "mov", signed_movement("char_type", F.coalesce("t_db", _zero()), F.coalesce("t_cr", _zero()))
+    ).withColumn("mov_rub", signed_movement("char_type", F.coalesce("t_db_rub", _zero()), F.coalesce("t_cr_rub", _zero())))
+
+
 def balance_range(
     turnover: DataFrame,
     accounts: DataFrame,
@@ -126,12 +177,13 @@ def balance_range(
 ) -> DataFrame:
     """Balances for every account-day of start..end with a valid version.
 
-    ``turnover`` is the default-mode turnover covering the range and ``seed``
-    the snapshot balances of start - 1 (see :func:`seed_balances`).
+    ``turnover`` is the default-mode turnover covering the range (one row per
+    account-day) and ``seed`` the snapshot balances of start - 1 (see
+    :func:`seed_balances`).
     """
     start, end = as_date(start), as_date(end)
     grid = valid_account_days(accounts, start, end)
-    rows = _with_seed(_movements(grid, turnover.where(F.col("on_date").between(start, end))), seed, start)
+    rows = _day_rows(grid, turnover.where(F.col("on_date").between(start, end)), seed, start)
     return _chain(rows, start, ["account_rk"], None).select(*BALANCE_COLUMNS)
 
 
