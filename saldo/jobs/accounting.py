@@ -364,3 +364,22 @@ def quarterly_ledger_reports(
             reports = one if reports is None else reports.unionByName(one)
         staged = wh.replace_days(reports, REPORT_MART, "TO_DATE", ends)
     return ordered(staged, L.REPORT_COLUMNS)
+
+
+def currency_positions(
+    spark: SparkSession,
+    source_dir: str,
+    start_date="2018-01-01",
+    end_date="2018-03-31",
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Daily balance positions per currency and account side over a range,
+    in own currency and roubles, from the rolled-forward balances."""
+    t, wh, log = setup(spark, source_dir, "currency_positions", warehouse)
+    start, end = as_date(start_date), as_date(end_date)
+    with log.run("currency_positions", f"{start}..{end}"):
+        turnover = T.turnover(t.postings, t.accounts, t.exchange_rates, start, end)
+        seed = B.seed_balances(t.opening_balances, t.exchange_rates, start - ONE_DAY)
+        detailed = B.balance_range_detailed(turnover, t.accounts, seed, start, end)
+        staged = wh.replace_dates(B.currency_positions(detailed), "dm/currency_positions", "on_date", start, end)
+    return ordered(staged, ["on_date", "currency_rk", "char_type", "accounts", "balance_out", "balance_out_rub"])

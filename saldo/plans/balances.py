@@ -128,16 +128,17 @@ def _day_rows(grid: DataFrame, turnover: DataFrame, seed: DataFrame, start: dt.d
     money_null = F.lit(None).cast(MONEY)
     amounts = ["t_cr", "t_cr_rub", "t_db", "t_db_rub", "seed_bal", "seed_bal_rub"]
 
-    def shaped(df, valid, side, values):
+    def shaped(df, valid, side, values, currency=None):
         return df.select(
             "account_rk",
             "on_date",
             side.alias("char_type"),
+            (currency if currency is not None else F.lit(None).cast("bigint")).alias("currency_rk"),
             F.lit(valid).alias("_valid"),
             *[values.get(c, money_null).alias(c) for c in amounts],
         )
 
-    g = shaped(grid, 1, F.col("char_type"), {})
+    g = shaped(grid, 1, F.col("char_type"), {}, F.col("currency_rk"))
     t = shaped(
         turnover,
         0,
@@ -160,7 +161,12 @@ def _day_rows(grid: DataFrame, turnover: DataFrame, seed: DataFrame, start: dt.d
         .unionByName(sd)
         .repartition("account_rk")
         .groupBy("account_rk", "on_date")
-        .agg(F.max("_valid").alias("_valid"), F.max("char_type").alias("char_type"), *[F.max(c).alias(c) for c in amounts])
+        .agg(
+            F.max("_valid").alias("_valid"),
+            F.max("char_type").alias("char_type"),
+            F.max("currency_rk").alias("currency_rk"),
+            *[F.max(c).alias(c) for c in amounts],
+        )
         .where(F.col("_valid") == 1)
     )
     return merged.withColumn(
@@ -181,10 +187,22 @@ def balance_range(
     account-day) and ``seed`` the snapshot balances of start - 1 (see
     :func:`seed_balances`).
     """
+    return balance_range_detailed(turnover, accounts, seed, start, end).select(*BALANCE_COLUMNS)
+
+
+def balance_range_detailed(
+    turnover: DataFrame,
+    accounts: DataFrame,
+    seed: DataFrame,
+    start: dt.date | str,
+    end: dt.date | str,
+) -> DataFrame:
+    """:func:`balance_range` with the valid version's ``char_type`` and
+    ``currency_rk`` kept on each row."""
     start, end = as_date(start), as_date(end)
-    grid = valid_account_days(accounts, start, end)
+    grid = valid_account_days(accounts, start, end, payload=("char_type", "currency_rk"))
     rows = _day_rows(grid, turnover.where(F.col("on_date").between(start, end)), seed, start)
-    return _chain(rows, start, ["account_rk"], None).select(*BALANCE_COLUMNS)
+    return _chain(rows, start, ["account_rk"], None).select(*BALANCE_COLUMNS, "char_type", "currency_rk")
 
 
 def balance_step(
@@ -390,3 +408,39 @@ SELECT on_date, account_rk, CAST(b AS DECIMAL(23,8)) AS balance_out, CAST(br AS
 FROM bal WHERE on_date = DATE '2018-01-31'
 """
 )
+
+
+def currency_positions(balances_detailed: DataFrame) -> DataFrame:
+    """Daily balance positions per currency and account side: accounts with a
+    balance that day, their total in own currency and in roubles.
+
+    NULL balances (unknown sides) are counted in ``accounts`` but add nothing;
+    sums over no values are NULL.
+    """
+    return balances_detailed.groupBy("on_date", "currency_rk", "char_type").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.sum("balance_out").cast(MONEY).alias("balance_out"),
+        F.sum("balance_out_rub").cast(MONEY).alias("balance_out_rub"),
+    )
+
+
+# DuckDB statement for currency_positions over 2018-01-01..2018-03-31: the
+# recursive roll-forward joined to the valid version's currency.
+CURRENCY_POSITIONS_SQL = (
+    "WITH RECURSIVE "
+    + BALANCE_ROLL_FORWARD_CTES
+    + """,
+cur AS (
+    SELECT days.on_date, a.account_rk, arg_max(a.currency_rk, a.data_actual_date) AS currency_rk
+    FROM days JOIN accounts a ON days.on_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+    GROUP BY days.on_date, a.account_rk
+)
+SELECT bal.on_date, cur.currency_rk, ver.char_type, count(*) AS accounts,
+       CAST(sum(CAST(bal.b AS DECIMAL(23,8))) AS DECIMAL(23,8)) AS balance_out,
+       CAST(sum(CAST(bal.br AS DECIMAL(23,8))) AS DECIMAL(23,8)) AS balance_out_rub
+FROM bal
+JOIN cur ON cur.account_rk = bal.account_rk AND cur.on_date = bal.on_date
+JOIN ver ON ver.account_rk = bal.account_rk AND ver.on_date = bal.on_date
+GROUP BY bal.on_date, cur.currency_rk, ver.char_type
+"""
+)

@@ -104,3 +104,12 @@ def test_range_windows_share_one_shuffle(spark, sf001):
     t = Tables(spark, sf001)
     plan = explain(_range(t, "2018-01-01", "2018-01-31"))
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
+
+
+def test_currency_positions_match_duckdb(spark, odd):
+    t = Tables(spark, odd)
+    turnover = T.turnover(t.postings, t.accounts, t.exchange_rates, "2018-01-01", "2018-03-31")
+    seed = B.seed_balances(t.opening_balances, t.exchange_rates, "2017-12-31")
+    detailed = B.balance_range_detailed(turnover, t.accounts, seed, "2018-01-01", "2018-03-31")
+    got = rows_of(B.currency_positions(detailed))
+    assert got == rows_of_sql(duck(odd), B.CURRENCY_POSITIONS_SQL)
