@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from saldo.functions.columns import MONEY, as_date, ledger_prefix, month_period
 from saldo.jobs.common import (
     BALANCE_MART,
-    QUARTER_END,
     QUARTER_START,
     REPORT_MART,
     SNAPSHOT_DATE,

@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldo.functions.columns import ASSET_SIDE, LIABILITY_SIDE, MONEY, as_date, ledger_prefix
-from saldo.operators.temporal import effective_segments, expand_days, match_segment
+from saldo.functions.columns import ASSET_SIDE, LIABILITY_SIDE, MONEY, ledger_prefix
+from saldo.operators.temporal import effective_segments, expand_days
 from saldo.plans.turnover import posting_legs, rate_segments
 from saldo.schemas import TableSpec
 

@@ -7,7 +7,6 @@ import datetime as dt
 
 from conftest import duck, explain, rows_of, rows_of_sql
 from handmade import D, money, month_tables
-from pyspark.sql import functions as F
 
 from saldo.plans import balances as B
 from saldo.plans import turnover as T
