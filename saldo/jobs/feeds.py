@@ -34,7 +34,7 @@ def _load(t, wh: Warehouse, spec: FD.FeedSpec) -> LD.LoadResult:
         result = LD.upsert_feed(t.feed_lines, spec, wh.read(table))
     else:
         result = LD.upsert_feed(t.feed_lines, spec, current_table(wh, table, t.read(source_name)))
-    wh.overwrite(result.rejected, f"logs/quarantine/{spec.prefix}")
+    result.rejected = wh.overwrite(result.rejected, f"logs/quarantine/{spec.prefix}")
     result.table = ordered(wh.overwrite(result.table, table), spec.table.names)
     return result
 
@@ -90,7 +90,9 @@ def nightly_feed_load(spark: SparkSession, source_dir: str, warehouse: Warehouse
         try:
             with log.run(f"nightly_feed_load:{target}", spec.prefix):
                 result = _load(t, wh, spec)
-                summary.append((target, result.lines.count(), result.rejected.count(), result.table.count()))
+                # Quarantine and table counts come from their written copies.
+                read = result.lines.agg(F.count(F.lit(1))).first()[0]
+                summary.append((target, read, result.rejected.count(), result.table.count()))
         except Exception:  # the run log holds the error; the other loads go on
             summary.append((target, None, None, None))
     schema = "target string, lines_read bigint, lines_rejected bigint, rows_after bigint"

@@ -50,3 +50,22 @@ def test_csv_round_trip_is_exact(spark):
     import os
 
     assert len([f for f in os.listdir(folder) if f.endswith(".csv")]) == 1
+
+
+def test_run_history_keeps_failed_and_unfinished_runs(spark):
+    import pytest
+
+    from saldo.plans.runlog import RunLog, run_history
+
+    log = RunLog(Warehouse(spark, tempfile.mkdtemp(prefix="saldo-wh-")))
+    with log.run("finished_job"):
+        pass
+    with pytest.raises(ValueError):
+        with log.run("failing_job"):
+            raise ValueError("made-up failure for the test")
+    log.event("run-without-end", "crashed_job", "start", "INFO", "crashed_job started")
+    rows = {r.table_name: r for r in run_history(log.events()).collect()}
+    assert rows["finished_job"].log_level == "INFO" and rows["finished_job"].end_timestamp is not None
+    assert rows["failing_job"].log_level == "ERROR" and "made-up failure" in rows["failing_job"].log_message
+    assert rows["crashed_job"].end_timestamp is None
+    assert rows["finished_job"].start_timestamp <= rows["finished_job"].end_timestamp
