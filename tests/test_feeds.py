@@ -6,15 +6,19 @@ All feed files here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 from conftest import rows_of
 from handmade import D, money
 
+from saldo.jobs.feeds import load_accounts, load_balances
 from saldo.operators.merge import append_new_dates
+from saldo.operators.storage import Warehouse
 from saldo.plans import loads as LD
 from saldo.plans.marts import currency_dictionary
 from saldo.schemas import FEED_LINES, OPENING_BALANCES, PRODUCTS
 from saldo.sources import feeds as FD
+from saldo.sources.tables import Tables
 
 
 def feed(spark, files):
@@ -135,3 +139,14 @@ def test_insert_if_absent_blocks_whole_dates(spark):
     new = append_new_dates(target, incoming, "effective_from_date")
     assert sorted(r.product_rk for r in new.collect()) == [3, 3]
     assert append_new_dates(target.unionByName(new), incoming, "effective_from_date").count() == 0
+
+
+def test_load_job_rerun_rewrites_only_touched_days_and_changes_nothing(spark, sf001):
+    t = Tables(spark, sf001)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="saldo-wh-"))
+    expected = rows_of(LD.upsert_feed(t.feed_lines, FD.BALANCE_FEED, t.opening_balances).table)
+    assert rows_of(load_balances(spark, sf001, warehouse=wh)) == expected
+    assert rows_of(load_balances(spark, sf001, warehouse=wh)) == expected
+    expected = rows_of(LD.upsert_feed(t.feed_lines, FD.ACCOUNT_FEED, t.accounts).table)
+    assert rows_of(load_accounts(spark, sf001, warehouse=wh)) == expected
+    assert rows_of(load_accounts(spark, sf001, warehouse=wh)) == expected

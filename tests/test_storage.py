@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
 from conftest import rows_of
 from handmade import D, money
 
 from saldo.operators.storage import Warehouse
+from saldo.plans.runlog import RunLog, run_history
 from saldo.sources.csv_files import read_csv_typed, write_single_csv
 
 SCHEMA = "on_date date, account_rk bigint, amount decimal(23,8), note string"
@@ -47,16 +50,10 @@ def test_csv_round_trip_is_exact(spark):
     write_single_csv(df, folder)
     back = read_csv_typed(spark, folder, SCHEMA)
     assert rows_of(back) == rows_of(df)
-    import os
-
     assert len([f for f in os.listdir(folder) if f.endswith(".csv")]) == 1
 
 
 def test_run_history_keeps_failed_and_unfinished_runs(spark):
-    import pytest
-
-    from saldo.plans.runlog import RunLog, run_history
-
     log = RunLog(Warehouse(spark, tempfile.mkdtemp(prefix="saldo-wh-")))
     with log.run("finished_job"):
         pass
