@@ -73,24 +73,45 @@ def find_closing_breaks(spark: SparkSession, source_dir: str, warehouse: Warehou
     return Q.find_closing_breaks(t.account_days)
 
 
-def _rewrite(name, plan, table, spark, source_dir, warehouse, columns) -> DataFrame:
+def _rewrite(name, plan, table, spark, source_dir, warehouse, columns, date_col, affected) -> DataFrame:
+    """Apply ``plan`` to a table partitioned by ``date_col`` and return it.
+
+    The first run writes the whole table from its source.  Later runs rewrite
+    only the dates ``affected`` reports (a list bounded by the calendar); the
+    plan may read the whole table, e.g. to see neighbouring days.
+    """
     t, wh, log = setup(spark, source_dir, name, warehouse)
     with log.run(name):
-        current = current_table(wh, table, t.read(table.split("/")[-1]))
-        staged = wh.overwrite(plan(current), table)
-    return ordered(staged, columns)
+        existing = wh.read(table)
+        if existing is None:
+            result = wh.overwrite(plan(t.read(table.split("/")[-1])), table, partition_by=date_col)
+        else:
+            days = [r[0] for r in affected(existing).select(date_col).distinct().collect()]
+            wh.replace_days(plan(existing), table, date_col, days, reads_target=True)
+            result = wh.read(table)
+    return ordered(result, columns)
+
+
+def _break_days(find):
+    return lambda df: find(df).select("effective_date")
 
 
 def repair_openings(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Overwrite broken openings with the previous day's close; rewrites the
-    balance table and returns every row."""
-    return _rewrite("repair_openings", Q.repair_openings, "rd/account_days", spark, source_dir, warehouse, ACCOUNT_DAYS.names)
+    balance table's affected days and returns every row."""
+    return _rewrite(
+        "repair_openings", Q.repair_openings, "rd/account_days", spark, source_dir, warehouse, ACCOUNT_DAYS.names,
+        "effective_date", _break_days(Q.find_opening_breaks),
+    )
 
 
 def repair_closings(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Overwrite broken closes with the next day's opening; rewrites the
-    balance table and returns every row."""
-    return _rewrite("repair_closings", Q.repair_closings, "rd/account_days", spark, source_dir, warehouse, ACCOUNT_DAYS.names)
+    balance table's affected days and returns every row."""
+    return _rewrite(
+        "repair_closings", Q.repair_closings, "rd/account_days", spark, source_dir, warehouse, ACCOUNT_DAYS.names,
+        "effective_date", _break_days(Q.find_closing_breaks),
+    )
 
 
 def find_duplicates(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -103,19 +124,25 @@ def _dedup_clients(df: DataFrame) -> DataFrame:
     return keep_first(df, CLIENT_KEY, CLIENT_ORDER, null_key_passes=["effective_from_date"])
 
 
+def _duplicate_dates(df: DataFrame) -> DataFrame:
+    return _find_duplicates(df, CLIENT_KEY).where(F.col("effective_from_date").isNotNull())
+
+
 def remove_duplicates(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep one client version per key; rewrites the client table."""
-    return _rewrite("remove_duplicates", _dedup_clients, "dm/client_versions", spark, source_dir, warehouse, CLIENT_VERSIONS.names)
+    """Keep one client version per key; rewrites the dates holding duplicates."""
+    return _rewrite(
+        "remove_duplicates", _dedup_clients, "dm/client_versions", spark, source_dir, warehouse, CLIENT_VERSIONS.names,
+        "effective_from_date", _duplicate_dates,
+    )
 
 
 def client_deduplication(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Report duplicate client keys, then remove all but one row per key."""
     t, wh, log = setup(spark, source_dir, "client_deduplication", warehouse)
-    with log.run("client_deduplication"):
+    with log.run("client_deduplication:report"):
         current = current_table(wh, "dm/client_versions", t.client_versions)
         wh.overwrite(_find_duplicates(current, CLIENT_KEY), "dm/client_duplicates")
-        staged = wh.overwrite(_dedup_clients(current), "dm/client_versions")
-    return ordered(staged, CLIENT_VERSIONS.names)
+    return remove_duplicates(spark, source_dir, warehouse=wh)
 
 
 def version_profile(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -167,9 +194,16 @@ def check_constraints(spark: SparkSession, source_dir: str, warehouse: Warehouse
 
 def delete_where(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Delete loan holidays ended early by the borrower (flag true); rows
-    with an unknown flag stay.  Rewrites the holiday table."""
+    with an unknown flag stay.  Rewrites the dates holding deleted rows."""
+    flag = F.col("loan_holiday_finish_flg")
 
     def plan(df: DataFrame) -> DataFrame:
-        return Q.delete_where(df, F.col("loan_holiday_finish_flg"))
+        return Q.delete_where(df, flag)
+
+    def deleted(df: DataFrame) -> DataFrame:
+        return df.where(F.coalesce(flag, F.lit(False)))
 
-    return _rewrite("delete_where", plan, "rd/loan_holidays", spark, source_dir, warehouse, LOAN_HOLIDAYS.names)
+    return _rewrite(
+        "delete_where", plan, "rd/loan_holidays", spark, source_dir, warehouse, LOAN_HOLIDAYS.names,
+        "effective_from_date", deleted,
+    )

@@ -3,11 +3,15 @@ in the tests, plus idempotence of the repairs and deduplication."""
 
 from __future__ import annotations
 
+import tempfile
+
 from conftest import duck, rows_of, rows_of_sql
 from handmade import D, money
 from pyspark.sql import functions as F
 
+from saldo.jobs import quality as QJ
 from saldo.operators.dedup import find_duplicates, keep_first
+from saldo.operators.storage import Warehouse
 from saldo.plans import quality as Q
 from saldo.schemas import ACCOUNTS, CLIENT_VERSIONS, EXCHANGE_RATES
 from saldo.sources.tables import Tables
@@ -129,3 +133,18 @@ def test_delete_where_keeps_unknown_flags(spark, odd):
     expected = t.loan_holidays.where(~F.col("loan_holiday_finish_flg") | F.col("loan_holiday_finish_flg").isNull())
     assert rows_of(kept) == rows_of(expected)
     assert rows_of(Q.delete_where(kept, F.col("loan_holiday_finish_flg"))) == rows_of(kept)
+
+
+def test_in_place_rewrites_touch_only_affected_dates(spark, odd):
+    t = Tables(spark, odd)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="saldo-wh-"))
+    wh.overwrite(t.account_days, "rd/account_days", partition_by="effective_date")
+    expected = rows_of(Q.repair_openings(t.account_days))
+    assert rows_of(QJ.repair_openings(spark, odd, warehouse=wh)) == expected
+    assert rows_of(QJ.repair_openings(spark, odd, warehouse=wh)) == expected
+    wh.overwrite(t.client_versions, "dm/client_versions", partition_by="effective_from_date")
+    kept = keep_first(t.client_versions, ["client_rk", "effective_from_date"], QJ.CLIENT_ORDER, ["effective_from_date"])
+    assert rows_of(QJ.client_deduplication(spark, odd, warehouse=wh)) == rows_of(kept)
+    wh.overwrite(t.loan_holidays, "rd/loan_holidays", partition_by="effective_from_date")
+    expected = rows_of(Q.delete_where(t.loan_holidays, F.col("loan_holiday_finish_flg")))
+    assert rows_of(QJ.delete_where(spark, odd, warehouse=wh)) == expected
