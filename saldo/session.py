@@ -16,8 +16,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    # Replacing a slice of a date-partitioned mart touches only its dates.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Run-log timestamps carry no zone.
     "spark.sql.session.timeZone": "UTC",
 }
