@@ -69,3 +69,31 @@ def first_seen_rows(incoming: DataFrame, code: str, file_order: Sequence[str]) -
     rows = rows.join(first, code, "left")
     keep = (F.col("_file_rank") == 1) | F.col(code).isNull() | (F.col("_file_rank") == F.col("_first_rank"))
     return rows.where(keep).drop("_file_rank", "_first_rank")
+
+
+def update_from(df: DataFrame, corrections: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Set ``column`` from a keyed correction set; other rows are unchanged.
+
+    Every row of ``df`` is kept (copies included).  A key with two or more
+    corrections is ambiguous and fails the query instead of picking one.
+    """
+    keys = list(keys)
+    fixes = corrections.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.first(column).alias("_value"))
+    fixes = fixes.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys],
+        F.when(F.col("_n") > 1, F.raise_error(F.lit(f"more than one correction of {column} for a key")))
+        .otherwise(F.col("_value"))
+        .alias("_value"),
+        F.lit(True).alias("_hit"),
+    )
+    cond = None
+    for k in keys:
+        c = df[k] == fixes[f"_k_{k}"]
+        cond = c if cond is None else cond & c
+    joined = df.join(fixes, cond, "left")
+    return joined.select(
+        *[
+            F.when(F.col("_hit"), F.col("_value")).otherwise(F.col(c)).alias(c) if c == column else F.col(c)
+            for c in df.columns
+        ]
+    )

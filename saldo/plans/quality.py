@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.columns import ASSET_SIDE, LIABILITY_SIDE, MONEY, ledger_prefix
+from saldo.operators.merge import update_from
 from saldo.operators.temporal import effective_segments, expand_days
 from saldo.plans.turnover import posting_legs, rate_segments
 from saldo.schemas import TableSpec
@@ -110,10 +111,13 @@ def _neighbour(column: str, offset: int):
     return F.max(column).over(w)
 
 
+_DAY_COLUMNS = ["account_rk", "effective_date", "account_in_sum", "account_out_sum"]
+
+
 def _distinct_days(account_days: DataFrame) -> DataFrame:
     # Rows equal in account and day are copies, so the windows run over one
     # row per account-day: a heavily repeated row cannot swell a partition.
-    return account_days.select("account_rk", "effective_date", "account_in_sum", "account_out_sum").distinct()
+    return account_days.select(*_DAY_COLUMNS).distinct()
 
 
 def opening_breaks(account_days: DataFrame) -> DataFrame:
@@ -140,28 +144,16 @@ def find_closing_breaks(account_days: DataFrame) -> DataFrame:
     return b.select("account_rk", "effective_date", F.col("next_open").alias("account_out_sum"), "account_in_sum")
 
 
-def _apply_fix(account_days: DataFrame, fixes: DataFrame, column: str) -> DataFrame:
-    """Every row, copies kept, with ``column`` replaced where a fix exists
-    for its account-day (one fix per account-day)."""
-    f = fixes.select(F.col("account_rk").alias("_f_rk"), F.col("effective_date").alias("_f_day"), F.col(column).alias("_fix"))
-    cond = (account_days["account_rk"] == f["_f_rk"]) & (account_days["effective_date"] == f["_f_day"])
-    joined = account_days.join(f, cond, "left")
-    return joined.select(
-        *[
-            F.coalesce(F.col("_fix"), F.col(c)).alias(c) if c == column else F.col(c)
-            for c in ["account_rk", "effective_date", "account_in_sum", "account_out_sum"]
-        ]
-    )
-
-
 def repair_openings(account_days: DataFrame) -> DataFrame:
     """Every row, with each broken opening replaced by the previous day's close."""
-    return _apply_fix(account_days, find_opening_breaks(account_days), "account_in_sum")
+    fixes = find_opening_breaks(account_days)
+    return update_from(account_days.select(*_DAY_COLUMNS), fixes, ["account_rk", "effective_date"], "account_in_sum")
 
 
 def repair_closings(account_days: DataFrame) -> DataFrame:
     """Every row, with each broken close replaced by the next day's opening."""
-    return _apply_fix(account_days, find_closing_breaks(account_days), "account_out_sum")
+    fixes = find_closing_breaks(account_days)
+    return update_from(account_days.select(*_DAY_COLUMNS), fixes, ["account_rk", "effective_date"], "account_out_sum")
 
 
 def version_profile(sources: dict[str, DataFrame]) -> DataFrame:

@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from conftest import duck, rows_of, rows_of_sql
 from handmade import D, money
 from pyspark.sql import functions as F
 
 from saldo.jobs import quality as QJ
 from saldo.operators.dedup import find_duplicates, keep_first
+from saldo.operators.merge import update_from
 from saldo.operators.storage import Warehouse
 from saldo.plans import quality as Q
 from saldo.schemas import ACCOUNTS, CLIENT_VERSIONS, EXCHANGE_RATES
@@ -148,3 +150,14 @@ def test_in_place_rewrites_touch_only_affected_dates(spark, odd):
     wh.overwrite(t.loan_holidays, "rd/loan_holidays", partition_by="effective_from_date")
     expected = rows_of(Q.delete_where(t.loan_holidays, F.col("loan_holiday_finish_flg")))
     assert rows_of(QJ.delete_where(spark, odd, warehouse=wh)) == expected
+
+
+def test_update_from_refuses_two_corrections_for_one_key(spark):
+    # made-up balances and corrections
+    days = spark.createDataFrame([(1, D(2018, 1, 2), money(1), money(2)), (1, D(2018, 1, 2), money(1), money(2))], "account_rk bigint, effective_date date, account_in_sum decimal(23,8), account_out_sum decimal(23,8)")
+    one = spark.createDataFrame([(1, D(2018, 1, 2), money(5))], "account_rk bigint, effective_date date, account_in_sum decimal(23,8)")
+    fixed = update_from(days, one, ["account_rk", "effective_date"], "account_in_sum").collect()
+    assert [r.account_in_sum for r in fixed] == [money(5), money(5)]
+    two = one.unionByName(spark.createDataFrame([(1, D(2018, 1, 2), money(6))], one.schema))
+    with pytest.raises(Exception, match="more than one correction"):
+        update_from(days, two, ["account_rk", "effective_date"], "account_in_sum").collect()
