@@ -31,7 +31,7 @@ from saldo.functions.columns import (
     to_rub,
 )
 from saldo.operators.temporal import effective_segments, expand_days, match_segment
-from saldo.plans.turnover import rate_segments
+from saldo.plans.turnover import ACCOUNT_TURNOVER_DAY_COMPAT_SQL, rate_segments
 
 BALANCE_COLUMNS = ["on_date", "account_rk", "balance_out", "balance_out_rub"]
 def _zero():
@@ -444,3 +444,29 @@ JOIN ver ON ver.account_rk = bal.account_rk AND ver.on_date = bal.on_date
 GROUP BY bal.on_date, cur.currency_rk, ver.char_type
 """
 )
+
+
+# DuckDB statement for account_balance_day_compat on 2018-01-01: every account
+# version joined to the snapshot (only when valid that day) and to the legacy
+# turnover rows of the day.
+ACCOUNT_BALANCE_DAY_COMPAT_SQL = (
+    "WITH seed AS ("
+    + OPENING_BALANCES_SEED_SQL
+    + "), turn AS ("
+    + ACCOUNT_TURNOVER_DAY_COMPAT_SQL.replace("DATE '2018-01-15'", "DATE '2018-01-01'")
+    + """)
+SELECT DATE '2018-01-01' AS on_date, a.account_rk,
+       CAST(CASE a.char_type
+            WHEN 'А' THEN COALESCE(s.balance_out, 0) + COALESCE(t.debet_amount, 0) - COALESCE(t.credit_amount, 0)
+            WHEN 'П' THEN COALESCE(s.balance_out, 0) + COALESCE(t.credit_amount, 0) - COALESCE(t.debet_amount, 0)
+            END AS DECIMAL(23,8)) AS balance_out,
+       CAST(CASE a.char_type
+            WHEN 'А' THEN COALESCE(s.balance_out_rub, 0) + COALESCE(t.debet_amount_rub, 0) - COALESCE(t.credit_amount_rub, 0)
+            WHEN 'П' THEN COALESCE(s.balance_out_rub, 0) + COALESCE(t.credit_amount_rub, 0) - COALESCE(t.debet_amount_rub, 0)
+            END AS DECIMAL(23,8)) AS balance_out_rub
+FROM accounts a
+LEFT JOIN seed s ON s.account_rk = a.account_rk
+     AND DATE '2018-01-01' BETWEEN a.data_actual_date AND a.data_actual_end_date
+LEFT JOIN turn t ON t.account_rk = a.account_rk
+"""
+)

@@ -228,15 +228,9 @@ def _report_select(io: str, tt: str, oo: str) -> str:
     return ",\n       ".join(cols)
 
 
-# DuckDB statement stating what ledger_report returns for report date
-# 2018-02-01 (period 2018-01-01..2018-01-31, opening day 2017-12-31): the
-# recursive roll-forward, then separate opening, turnover and closing
-# aggregates joined on the report line, as the legacy report is shaped.
-LEDGER_REPORT_SQL = (
-    "WITH RECURSIVE "
-    + BALANCE_ROLL_FORWARD_CTES
-    + """,
-mart AS (
+# The marts of the report for 2018-02-01 in DuckDB: rouble balances with the
+# snapshot day, and the period's rouble turnover.
+_REPORT_MART_CTES = """mart AS (
     SELECT on_date, account_rk, CAST(br AS DECIMAL(23,8)) AS rub FROM bal
     UNION ALL
     SELECT DATE '2017-12-31', account_rk, bal_rub FROM seed
@@ -244,7 +238,18 @@ mart AS (
     SELECT account_rk, CAST(ROUND(db * rate, 8) AS DECIMAL(23,8)) AS deb,
            CAST(ROUND(cr * rate, 8) AS DECIMAL(23,8)) AS cre
     FROM t WHERE on_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-31'
-), acc AS (
+)"""
+
+# DuckDB statement stating what ledger_report returns for report date
+# 2018-02-01 (period 2018-01-01..2018-01-31, opening day 2017-12-31): the
+# recursive roll-forward, then separate opening, turnover and closing
+# aggregates joined on the report line, as the legacy report is shaped.
+LEDGER_REPORT_SQL = (
+    "WITH RECURSIVE "
+    + BALANCE_ROLL_FORWARD_CTES
+    + ",\n"
+    + _REPORT_MART_CTES
+    + """, acc AS (
     SELECT account_rk, arg_max(account_number, data_actual_date) AS num,
            arg_max(char_type, data_actual_date) AS ch, arg_max(currency_code, data_actual_date) AS code
     FROM accounts WHERE data_actual_date <= DATE '2018-01-31' GROUP BY account_rk
@@ -286,3 +291,45 @@ FROM io JOIN oo ON oo.chapter IS NOT DISTINCT FROM io.chapter AND oo.la = io.la
 LEFT JOIN tt ON tt.chapter IS NOT DISTINCT FROM io.chapter AND tt.la = io.la AND tt.ch IS NOT DISTINCT FROM io.ch
 """
 )
+
+
+# DuckDB statement for ledger_report_compat on 2018-02-01: every account
+# version counts, totals per prefix, headers from every ledger version.
+LEDGER_REPORT_COMPAT_SQL = (
+    "WITH RECURSIVE "
+    + BALANCE_ROLL_FORWARD_CTES
+    + ",\n"
+    + _REPORT_MART_CTES
+    + """, v AS (
+    SELECT account_rk, substr(account_number, 1, 5) AS la, char_type AS ch,
+           CASE WHEN currency_code IN ('810', '643') THEN 'RUB' WHEN currency_code IS NOT NULL THEN 'VAL' END AS cls
+    FROM accounts
+), io AS (
+    SELECT la, """
+    + _measure_sql("b", "rub")
+    + """
+    FROM v JOIN mart ON mart.account_rk = v.account_rk AND mart.on_date = DATE '2017-12-31' GROUP BY la
+), oo AS (
+    SELECT la, """
+    + _measure_sql("b", "rub")
+    + """
+    FROM v JOIN mart ON mart.account_rk = v.account_rk AND mart.on_date = DATE '2018-01-31' GROUP BY la
+), tt AS (
+    SELECT la, """
+    + _measure_sql("deb", "deb")
+    + ", "
+    + _measure_sql("cre", "cre")
+    + """
+    FROM v JOIN trn ON trn.account_rk = v.account_rk GROUP BY la
+), hdr AS (
+    SELECT DISTINCT l.chapter, v.la, v.ch
+    FROM v JOIN ledger_accounts l ON l.ledger_account = TRY_CAST(v.la AS INTEGER)
+)
+SELECT DATE '2018-01-01' AS FROM_DATE, DATE '2018-01-31' AS TO_DATE,
+       hdr.chapter AS CHAPTER, hdr.la AS LEDGER_ACCOUNT, hdr.ch AS CHARACTERISTIC,
+       """
+    + _report_select("io.b", "tt", "oo.b")
+    + """
+FROM hdr JOIN io ON io.la = hdr.la JOIN oo ON oo.la = hdr.la LEFT JOIN tt ON tt.la = hdr.la
+"""
+)
