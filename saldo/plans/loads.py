@@ -126,3 +126,56 @@ def infer_column_types(df: DataFrame, columns: list[str], date_format: str = "yy
         else:
             types[c] = next((t for t in candidates if flags[f"{c}__{t}"] == 1), "string")
     return types
+
+
+# DuckDB statements for the balance feed: lines split on ';' (this feed holds
+# no quoted fields), fields matched to each file's header by name, day-first
+# dates, rejected lines left out, the last accepted line per key upserted.
+_BALANCE_FEED_CTES = """bl AS (
+    SELECT file_name, delivered_at, line_no, string_split(decode(line), ';') AS f
+    FROM feed_lines WHERE file_name LIKE 'ft_balance_f/%'
+), bh AS (
+    SELECT file_name, list_transform(f, lambda x: lower(trim(x))) AS hd FROM bl WHERE line_no = 1
+), br AS (
+    SELECT l.file_name, l.delivered_at, l.line_no, len(l.f) = len(h.hd) AS shape_ok,
+           NULLIF(NULLIF(l.f[list_position(h.hd, 'on_date')], ''), 'NA') AS s_on_date,
+           NULLIF(NULLIF(l.f[list_position(h.hd, 'account_rk')], ''), 'NA') AS s_account_rk,
+           NULLIF(NULLIF(l.f[list_position(h.hd, 'currency_rk')], ''), 'NA') AS s_currency_rk,
+           NULLIF(NULLIF(l.f[list_position(h.hd, 'balance_out')], ''), 'NA') AS s_balance_out
+    FROM bl l JOIN bh h ON h.file_name = l.file_name WHERE l.line_no > 1
+), typed AS (
+    SELECT *, CAST(try_strptime(s_on_date, '%d.%m.%Y') AS DATE) AS on_date,
+           TRY_CAST(s_account_rk AS BIGINT) AS account_rk, TRY_CAST(s_currency_rk AS BIGINT) AS currency_rk,
+           TRY_CAST(s_balance_out AS DECIMAL(23,8)) AS balance_out
+    FROM br
+)"""
+
+CSV_SCAN_TYPED_SQL = (
+    "WITH "
+    + _BALANCE_FEED_CTES
+    + """
+SELECT file_name, line_no, on_date, account_rk, currency_rk, balance_out FROM typed
+"""
+)
+
+LOAD_BALANCES_SQL = (
+    "WITH "
+    + _BALANCE_FEED_CTES
+    + """, ok AS (
+    SELECT * FROM typed
+    WHERE shape_ok AND on_date IS NOT NULL AND account_rk IS NOT NULL
+      AND (s_currency_rk IS NULL OR currency_rk IS NOT NULL)
+      AND (s_balance_out IS NULL OR balance_out IS NOT NULL)
+), last AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY on_date, account_rk
+                                     ORDER BY delivered_at DESC, file_name DESC, line_no DESC) AS rn
+        FROM ok
+    ) WHERE rn = 1
+)
+SELECT on_date, account_rk, currency_rk, balance_out FROM last
+UNION ALL
+SELECT b.on_date, b.account_rk, b.currency_rk, b.balance_out FROM opening_balances b
+WHERE NOT EXISTS (SELECT 1 FROM last WHERE last.on_date = b.on_date AND last.account_rk = b.account_rk)
+"""
+)
