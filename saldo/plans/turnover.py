@@ -274,3 +274,10 @@ FROM d FULL OUTER JOIN c ON c.on_date = d.on_date AND c.account_rk = d.account_r
 WHERE d.credit_amount IS DISTINCT FROM c.cc OR d.debet_amount IS DISTINCT FROM c.cd
 """
 )
+
+
+# DuckDB statement for the turnover with no date limits (what the streaming
+# turnover mart holds once every posting has arrived).
+ACCOUNT_TURNOVER_ALL_SQL = ACCOUNT_TURNOVER_RANGE_SQL.replace(
+    " WHERE oper_date BETWEEN DATE '2018-01-01' AND DATE '2018-03-31'", ""
+)
