@@ -78,13 +78,15 @@ def _rewrite(name, plan, table, spark, source_dir, warehouse, columns, date_col,
 
     The first run writes the whole table from its source.  Later runs rewrite
     only the dates ``affected`` reports (a list bounded by the calendar); the
-    plan may read the whole table, e.g. to see neighbouring days.
+    plan may read the whole table, e.g. to see neighbouring days.  Without a
+    ``date_col`` the table is a dimension rewritten whole each time.
     """
     t, wh, log = setup(spark, source_dir, name, warehouse)
     with log.run(name):
         existing = wh.read(table)
-        if existing is None:
-            result = wh.overwrite(plan(t.read(table.split("/")[-1])), table, partition_by=date_col)
+        if existing is None or date_col is None:
+            source = t.read(table.split("/")[-1]) if existing is None else existing
+            result = wh.overwrite(plan(source), table, partition_by=date_col)
         else:
             days = [r[0] for r in affected(existing).select(date_col).distinct().collect()]
             wh.replace_days(plan(existing), table, date_col, days, reads_target=True)
@@ -124,15 +126,15 @@ def _dedup_clients(df: DataFrame) -> DataFrame:
     return keep_first(df, CLIENT_KEY, CLIENT_ORDER, null_key_passes=["effective_from_date"])
 
 
-def _duplicate_dates(df: DataFrame) -> DataFrame:
-    return _find_duplicates(df, CLIENT_KEY).where(F.col("effective_from_date").isNotNull())
-
-
 def remove_duplicates(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep one client version per key; rewrites the dates holding duplicates."""
+    """Keep one client version per key; rewrites the client table.
+
+    Version start dates are nearly as many as the clients, so the client
+    dimension is not partitioned by them and is rewritten whole.
+    """
     return _rewrite(
         "remove_duplicates", _dedup_clients, "dm/client_versions", spark, source_dir, warehouse, CLIENT_VERSIONS.names,
-        "effective_from_date", _duplicate_dates,
+        None, None,
     )
 
 

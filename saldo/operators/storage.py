@@ -56,11 +56,15 @@ class Warehouse:
     def overwrite(self, df: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
         """Replace the whole table with ``df`` (staged first); return the table."""
         staged = self.stage(df, table)
-        writer = staged.write.mode("overwrite")
         if partition_by:
-            # A full refresh must drop every old partition, not only rewritten ones.
-            writer = writer.option("partitionOverwriteMode", "static").partitionBy(partition_by)
-        writer.parquet(self.path(table))
+            # A full refresh must drop every old partition, not only rewritten
+            # ones; rebalancing by the partition column keeps one or a few
+            # files per value.
+            staged.hint("rebalance", partition_by).write.mode("overwrite").option(
+                "partitionOverwriteMode", "static"
+            ).partitionBy(partition_by).parquet(self.path(table))
+        else:
+            staged.write.mode("overwrite").parquet(self.path(table))
         return staged
 
     def append(self, df: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:

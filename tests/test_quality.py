@@ -144,7 +144,7 @@ def test_in_place_rewrites_touch_only_affected_dates(spark, odd):
     expected = rows_of(Q.repair_openings(t.account_days))
     assert rows_of(QJ.repair_openings(spark, odd, warehouse=wh)) == expected
     assert rows_of(QJ.repair_openings(spark, odd, warehouse=wh)) == expected
-    wh.overwrite(t.client_versions, "dm/client_versions", partition_by="effective_from_date")
+    wh.overwrite(t.client_versions, "dm/client_versions")
     kept = keep_first(t.client_versions, ["client_rk", "effective_from_date"], QJ.CLIENT_ORDER, ["effective_from_date"])
     assert rows_of(QJ.client_deduplication(spark, odd, warehouse=wh)) == rows_of(kept)
     wh.overwrite(t.loan_holidays, "rd/loan_holidays", partition_by="effective_from_date")
