@@ -31,6 +31,7 @@ def effective_segments(
     payload: Sequence[str],
     open_end: bool = False,
     tie_break: Sequence[str] = (),
+    within: tuple[dt.date | str, dt.date | str] | None = None,
 ) -> DataFrame:
     """Disjoint validity segments per key with the winning row's payload.
 
@@ -41,7 +42,10 @@ def effective_segments(
 
     Returns ``keys..., seg_start, seg_end, payload...``; days outside every
     segment have no valid row.  Work is proportional to the dimension, not to
-    the facts that will be matched against it.
+    the facts that will be matched against it.  With ``within`` only rows
+    overlapping that window of days are considered: the segments are then
+    exact for days inside the window, which is all a caller matching facts of
+    that window needs, and the filter reaches the dimension's scan.
     """
     keys = list(keys)
     # least() skips NULLs, so the NULL test comes first: a NULL end stays NULL
@@ -58,6 +62,9 @@ def effective_segments(
         )
         .where(F.col("_vs").isNotNull() & F.col("_ve").isNotNull() & (F.col("_vs") <= F.col("_ve")))
     )
+    if within is not None:
+        lo, hi = as_date(within[0]), as_date(within[1])
+        valid = valid.where((F.col("_vs") <= F.lit(hi)) & (F.col("_ve") >= F.lit(lo)))
     bounds = (
         valid.select(*keys, F.col("_vs").alias("_b"))
         .unionByName(valid.select(*keys, F.date_add("_ve", 1).alias("_b")))

@@ -47,7 +47,10 @@ def seed_balances(opening_balances: DataFrame, rates: DataFrame, seed_date: dt.d
     """
     seed = opening_balances.where(F.col("on_date") == F.lit(as_date(seed_date)))
     # Rates are bounded by currencies x rate intervals, whatever the data volume.
-    rated = match_segment(seed, rate_segments(rates), [("currency_rk", "currency_rk")], "on_date", prefix="r_", broadcast=True)
+    day = as_date(seed_date)
+    rated = match_segment(
+        seed, rate_segments(rates, (day, day)), [("currency_rk", "currency_rk")], "on_date", prefix="r_", broadcast=True
+    )
     return rated.select(
         "on_date",
         "account_rk",
@@ -59,7 +62,9 @@ def seed_balances(opening_balances: DataFrame, rates: DataFrame, seed_date: dt.d
 def valid_account_days(accounts: DataFrame, start: dt.date | str, end: dt.date | str, payload=("char_type",)) -> DataFrame:
     """One row per account and day of start..end on which a version is valid,
     with the attributes of the valid version with the latest start."""
-    segs = effective_segments(accounts, ["account_rk"], "data_actual_date", "data_actual_end_date", list(payload))
+    segs = effective_segments(
+        accounts, ["account_rk"], "data_actual_date", "data_actual_end_date", list(payload), within=(start, end)
+    )
     return expand_days(segs, start, end)
 
 

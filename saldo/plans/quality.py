@@ -169,7 +169,7 @@ def version_profile(sources: dict[str, DataFrame]) -> DataFrame:
 
 def daily_rate_calendar(rates: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """The rate applying to each currency on each day of start..end."""
-    days = expand_days(rate_segments(rates), start, end)
+    days = expand_days(rate_segments(rates, (start, end)), start, end)
     return days.select("on_date", "currency_rk", "reduced_cource")
 
 
@@ -182,6 +182,7 @@ def valid_account_days(accounts: DataFrame, start: dt.date | str, end: dt.date |
         "data_actual_date",
         "data_actual_end_date",
         ["char_type", "currency_rk", "currency_code", "account_number"],
+        within=(start, end),
     )
     days = expand_days(segs, start, end)
     return days.select(

@@ -73,18 +73,24 @@ def leg_totals(legs: DataFrame) -> DataFrame:
     )
 
 
-def account_currency_segments(accounts: DataFrame, payload: tuple[str, ...] = ("currency_rk",)) -> DataFrame:
+def account_currency_segments(
+    accounts: DataFrame, payload: tuple[str, ...] = ("currency_rk",), within=None
+) -> DataFrame:
     """Disjoint validity segments of account versions (latest start wins)."""
-    return effective_segments(accounts, ["account_rk"], "data_actual_date", "data_actual_end_date", list(payload))
+    return effective_segments(
+        accounts, ["account_rk"], "data_actual_date", "data_actual_end_date", list(payload), within=within
+    )
 
 
-def rate_segments(rates: DataFrame) -> DataFrame:
+def rate_segments(rates: DataFrame, within=None) -> DataFrame:
     """Disjoint validity segments of exchange rates per currency.
 
     A NULL interval end never matches; on overlaps the latest start wins, and a
     NULL rate on the winning row stays NULL (it converts at 1).
     """
-    return effective_segments(rates, ["currency_rk"], "data_actual_date", "data_actual_end_date", ["reduced_cource"])
+    return effective_segments(
+        rates, ["currency_rk"], "data_actual_date", "data_actual_end_date", ["reduced_cource"], within=within
+    )
 
 
 def turnover(
@@ -103,10 +109,13 @@ def turnover(
     if start is not None and end is not None and as_date(start) > as_date(end):
         return postings.sparkSession.createDataFrame([], _turnover_schema())
     totals = leg_totals(posting_legs(postings, start, end))
-    with_ccy = match_segment(totals, account_currency_segments(accounts), [("account_rk", "account_rk")], "on_date", prefix="a_")
+    # Only versions and rates overlapping the range can apply to its days.
+    within = (start, end) if start is not None and end is not None else None
+    segs = account_currency_segments(accounts, within=within)
+    with_ccy = match_segment(totals, segs, [("account_rk", "account_rk")], "on_date", prefix="a_")
     # Rates are bounded by currencies x rate intervals, whatever the data volume.
     with_rate = match_segment(
-        with_ccy, rate_segments(rates), [("a_currency_rk", "currency_rk")], "on_date", prefix="r_", broadcast=True
+        with_ccy, rate_segments(rates, within), [("a_currency_rk", "currency_rk")], "on_date", prefix="r_", broadcast=True
     )
     credit = F.coalesce(F.col("credit_sum"), F.lit(0).cast(MONEY))
     debet = F.coalesce(F.col("debet_sum"), F.lit(0).cast(MONEY))
