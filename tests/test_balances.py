@@ -112,3 +112,13 @@ def test_currency_positions_match_duckdb(spark, odd):
     detailed = B.balance_range_detailed(turnover, t.accounts, seed, "2018-01-01", "2018-03-31")
     got = rows_of(B.currency_positions(detailed))
     assert got == rows_of_sql(duck(odd), B.CURRENCY_POSITIONS_SQL)
+
+
+def test_plan_does_not_grow_with_the_number_of_days(spark, sf001):
+    t = Tables(spark, sf001)
+
+    def operators(end):
+        plan = explain(_range(t, "2018-01-01", end))
+        return sum(1 for line in plan.splitlines() if line.startswith("("))
+
+    assert operators("2018-01-05") == operators("2018-03-31")
