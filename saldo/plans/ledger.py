@@ -228,68 +228,72 @@ def _report_select(io: str, tt: str, oo: str) -> str:
     return ",\n       ".join(cols)
 
 
-# The marts of the report for 2018-02-01 in DuckDB: rouble balances with the
-# snapshot day, and the period's rouble turnover.
-_REPORT_MART_CTES = """mart AS (
+def _report_mart_ctes(report_date: str) -> str:
+    """DuckDB CTEs of the report marts: rouble balances with the snapshot day,
+    and the period's rouble turnover."""
+    from_date, to_date, _ = month_period(report_date)
+    return f"""mart AS (
     SELECT on_date, account_rk, CAST(br AS DECIMAL(23,8)) AS rub FROM bal
     UNION ALL
     SELECT DATE '2017-12-31', account_rk, bal_rub FROM seed
 ), trn AS (
     SELECT account_rk, CAST(ROUND(db * rate, 8) AS DECIMAL(23,8)) AS deb,
            CAST(ROUND(cr * rate, 8) AS DECIMAL(23,8)) AS cre
-    FROM t WHERE on_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-31'
+    FROM t WHERE on_date BETWEEN DATE '{from_date}' AND DATE '{to_date}'
 )"""
 
-# DuckDB statement stating what ledger_report returns for report date
-# 2018-02-01 (period 2018-01-01..2018-01-31, opening day 2017-12-31): the
-# recursive roll-forward, then separate opening, turnover and closing
-# aggregates joined on the report line, as the legacy report is shaped.
-LEDGER_REPORT_SQL = (
-    "WITH RECURSIVE "
-    + BALANCE_ROLL_FORWARD_CTES
-    + ",\n"
-    + _REPORT_MART_CTES
-    + """, acc AS (
+
+def ledger_report_sql(report_date: str) -> str:
+    """DuckDB statement stating what ledger_report returns for a report date
+    in 2018-02-01..2018-04-01: the recursive roll-forward over the quarter,
+    then separate opening, turnover and closing aggregates joined on the
+    report line, as the legacy report is shaped."""
+    from_date, to_date, opening_day = month_period(report_date)
+    return (
+        "WITH RECURSIVE "
+        + BALANCE_ROLL_FORWARD_CTES
+        + ",\n"
+        + _report_mart_ctes(report_date)
+        + f""", acc AS (
     SELECT account_rk, arg_max(account_number, data_actual_date) AS num,
            arg_max(char_type, data_actual_date) AS ch, arg_max(currency_code, data_actual_date) AS code
-    FROM accounts WHERE data_actual_date <= DATE '2018-01-31' GROUP BY account_rk
+    FROM accounts WHERE data_actual_date <= DATE '{to_date}' GROUP BY account_rk
 ), led AS (
     SELECT ledger_account, arg_max(chapter, start_date) AS chapter FROM ledger_accounts
-    WHERE start_date <= DATE '2018-01-31' AND COALESCE(end_date, DATE '9999-12-31') >= DATE '2018-01-31'
+    WHERE start_date <= DATE '{to_date}' AND COALESCE(end_date, DATE '9999-12-31') >= DATE '{to_date}'
     GROUP BY ledger_account
 ), asg AS (
     SELECT acc.account_rk, substr(num, 1, 5) AS la, ch, led.chapter,
            CASE WHEN code IN ('810', '643') THEN 'RUB' WHEN code IS NOT NULL THEN 'VAL' END AS cls
     FROM acc JOIN led ON TRY_CAST(substr(num, 1, 5) AS INTEGER) = led.ledger_account
 ), io AS (
-    SELECT chapter, la, ch, """
-    + _measure_sql("b", "rub")
-    + """
-    FROM asg JOIN mart ON mart.account_rk = asg.account_rk AND mart.on_date = DATE '2017-12-31'
+    SELECT chapter, la, ch, {_measure_sql("b", "rub")}
+    FROM asg JOIN mart ON mart.account_rk = asg.account_rk AND mart.on_date = DATE '{opening_day}'
     GROUP BY chapter, la, ch
 ), oo AS (
-    SELECT chapter, la, ch, """
-    + _measure_sql("b", "rub")
-    + """
-    FROM asg JOIN mart ON mart.account_rk = asg.account_rk AND mart.on_date = DATE '2018-01-31'
+    SELECT chapter, la, ch, {_measure_sql("b", "rub")}
+    FROM asg JOIN mart ON mart.account_rk = asg.account_rk AND mart.on_date = DATE '{to_date}'
     GROUP BY chapter, la, ch
 ), tt AS (
-    SELECT chapter, la, ch, """
-    + _measure_sql("deb", "deb")
-    + ", "
-    + _measure_sql("cre", "cre")
-    + """
+    SELECT chapter, la, ch, {_measure_sql("deb", "deb")}, {_measure_sql("cre", "cre")}
     FROM asg JOIN trn ON trn.account_rk = asg.account_rk
     GROUP BY chapter, la, ch
 )
-SELECT DATE '2018-01-01' AS FROM_DATE, DATE '2018-01-31' AS TO_DATE,
+SELECT DATE '{from_date}' AS FROM_DATE, DATE '{to_date}' AS TO_DATE,
        io.chapter AS CHAPTER, io.la AS LEDGER_ACCOUNT, io.ch AS CHARACTERISTIC,
-       """
-    + _report_select("io.b", "tt", "oo.b")
-    + """
+       {_report_select("io.b", "tt", "oo.b")}
 FROM io JOIN oo ON oo.chapter IS NOT DISTINCT FROM io.chapter AND oo.la = io.la AND oo.ch IS NOT DISTINCT FROM io.ch
 LEFT JOIN tt ON tt.chapter IS NOT DISTINCT FROM io.chapter AND tt.la = io.la AND tt.ch IS NOT DISTINCT FROM io.ch
 """
+    )
+
+
+# DuckDB statement for ledger_report on 2018-02-01.
+LEDGER_REPORT_SQL = ledger_report_sql("2018-02-01")
+
+# DuckDB statement for quarterly_ledger_reports: the three monthly reports.
+QUARTERLY_LEDGER_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({ledger_report_sql(r)})" for r in ("2018-02-01", "2018-03-01", "2018-04-01")
 )
 
 
@@ -299,7 +303,7 @@ LEDGER_REPORT_COMPAT_SQL = (
     "WITH RECURSIVE "
     + BALANCE_ROLL_FORWARD_CTES
     + ",\n"
-    + _REPORT_MART_CTES
+    + _report_mart_ctes("2018-02-01")
     + """, v AS (
     SELECT account_rk, substr(account_number, 1, 5) AS la, char_type AS ch,
            CASE WHEN currency_code IN ('810', '643') THEN 'RUB' WHEN currency_code IS NOT NULL THEN 'VAL' END AS cls

@@ -86,3 +86,12 @@ def test_classes_add_up_and_drill_down_sums_to_report(spark, sf001):
         (F.col("bi") != F.col("BALANCE_IN_TOTAL")) | (F.col("td") != F.col("TURN_DEB_TOTAL")) | (F.col("bo") != F.col("BALANCE_OUT_TOTAL"))
     )
     assert bad.count() == 0
+
+
+def test_march_and_april_reports_match_duckdb(spark, odd):
+    t = Tables(spark, odd)
+    turnover, balances = _marts(t.postings, t.accounts, t.exchange_rates, t.opening_balances, "2018-03-31")
+    con = duck(odd)
+    for r in ("2018-03-01", "2018-04-01"):
+        got = rows_of(L.ledger_report(balances, turnover, t.accounts, t.ledger_accounts, r))
+        assert got == rows_of_sql(con, L.ledger_report_sql(r))
