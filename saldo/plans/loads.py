@@ -179,3 +179,78 @@ SELECT b.on_date, b.account_rk, b.currency_rk, b.balance_out FROM opening_balanc
 WHERE NOT EXISTS (SELECT 1 FROM last WHERE last.on_date = b.on_date AND last.account_rk = b.account_rk)
 """
 )
+
+
+def _feed_checked_ctes(prefix: str, columns: list[tuple[str, str]], required: list[str], max_length: dict, date_format: str) -> str:
+    """DuckDB CTEs parsing a ';' feed whose fields are never quoted: split,
+    matched to each file's header by name, typed, and given a rejection
+    reason (``fq``)."""
+
+    def typed(c: str, t: str) -> str:
+        if t == "date":
+            return f"CAST(try_strptime(s_{c}, '{date_format}') AS DATE) AS {c}"
+        if t == "string":
+            return f"s_{c} AS {c}"
+        return f"TRY_CAST(s_{c} AS {t}) AS {c}"
+
+    raw = ",\n           ".join(f"NULLIF(NULLIF(l.f[list_position(h.hd, '{c}')], ''), 'NA') AS s_{c}" for c, _ in columns)
+    bad = " OR ".join(f"(s_{c} IS NOT NULL AND {c} IS NULL)" for c, _ in columns)
+    missing = " OR ".join(f"{c} IS NULL" for c in required) or "FALSE"
+    too_long = " OR ".join(f"COALESCE(length(s_{c}) > {n}, FALSE)" for c, n in max_length.items()) or "FALSE"
+    return f"""fl AS (
+    SELECT file_name, delivered_at, line_no, string_split(decode(line), ';') AS f
+    FROM feed_lines WHERE file_name LIKE '{prefix}/%'
+), fh AS (
+    SELECT file_name, list_transform(f, lambda x: lower(trim(x))) AS hd FROM fl WHERE line_no = 1
+), fr AS (
+    SELECT l.file_name, l.delivered_at, l.line_no, len(l.f) = len(h.hd) AS shape_ok,
+           {raw}
+    FROM fl l JOIN fh h ON h.file_name = l.file_name WHERE l.line_no > 1
+), ft AS (
+    SELECT *, {", ".join(typed(c, t) for c, t in columns)} FROM fr
+), fq AS (
+    SELECT *, CASE WHEN NOT shape_ok OR {bad} THEN 'bad_value'
+                   WHEN {missing} THEN 'missing_required'
+                   WHEN {too_long} THEN 'too_long' END AS reason
+    FROM ft
+)"""
+
+
+def _upsert_sql(spec: FD.FeedSpec, date_format: str) -> str:
+    t = spec.table
+    cols = ", ".join(t.names)
+    key_part = ", ".join(t.key)
+    key_match = " AND ".join(f"last.{k} = x.{k}" for k in t.key)
+    return (
+        "WITH "
+        + _feed_checked_ctes(spec.prefix, list(t.columns), list(t.required), dict(t.max_length), date_format)
+        + f""", last AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY {key_part}
+                                     ORDER BY delivered_at DESC, file_name DESC, line_no DESC) AS rn
+        FROM fq WHERE reason IS NULL
+    ) WHERE rn = 1
+)
+SELECT {cols} FROM last
+UNION ALL
+SELECT {", ".join("x." + c for c in t.names)} FROM {t.name} x WHERE NOT EXISTS (SELECT 1 FROM last WHERE {key_match})
+"""
+    )
+
+
+# DuckDB statements for the account and rate loads (upsert on the key, last
+# accepted line wins) and for the posting refresh from the newest delivery day.
+LOAD_ACCOUNTS_SQL = _upsert_sql(FD.ACCOUNT_FEED, "%Y-%m-%d")
+LOAD_EXCHANGE_RATES_SQL = _upsert_sql(FD.RATE_FEED, "%Y-%m-%d")
+LOAD_POSTINGS_SQL = (
+    "WITH "
+    + _feed_checked_ctes(
+        FD.POSTING_FEED.prefix, list(FD.POSTING_FEED.table.columns), list(FD.POSTING_FEED.table.required), {}, "%d-%m-%Y"
+    )
+    + """, newest AS (
+    SELECT max(CAST(delivered_at AS DATE)) AS d FROM feed_lines WHERE file_name LIKE 'ft_posting_f/%'
+)
+SELECT oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount
+FROM fq, newest WHERE reason IS NULL AND CAST(delivered_at AS DATE) = newest.d
+"""
+)
