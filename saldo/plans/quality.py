@@ -16,7 +16,7 @@ from saldo.functions.columns import ASSET_SIDE, LIABILITY_SIDE, MONEY, ledger_pr
 from saldo.operators.merge import update_from
 from saldo.operators.temporal import effective_segments, expand_days
 from saldo.plans.turnover import posting_legs, rate_segments
-from saldo.schemas import TableSpec
+from saldo.schemas import ACCOUNTS, EXCHANGE_RATES, LEDGER_ACCOUNTS, OPENING_BALANCES, POSTINGS, TableSpec
 
 
 def unknown_posting_accounts(postings: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -487,3 +487,23 @@ WHERE NOT EXISTS (SELECT 1 FROM accounts a WHERE a.account_rk = b.account_rk
 DELETE_WHERE_SQL = """
 SELECT * FROM loan_holidays WHERE loan_holiday_finish_flg IS NOT TRUE
 """
+
+
+def _check_constraints_sql(specs: list[TableSpec]) -> str:
+    parts = []
+    for spec in specs:
+        for c in spec.required:
+            parts.append(f"SELECT '{spec.name}' AS table_name, 'not_null:{c}' AS rule, count(*) FILTER (WHERE {c} IS NULL) AS violations FROM {spec.name}")
+        for c, n in spec.max_length.items():
+            parts.append(f"SELECT '{spec.name}', 'max_length:{c}', count(*) FILTER (WHERE length({c}) > {n}) FROM {spec.name}")
+        if spec.key:
+            key = ", ".join(spec.key)
+            parts.append(
+                f"SELECT '{spec.name}', 'primary_key', CAST(COALESCE(sum(n), 0) AS BIGINT) "
+                f"FROM (SELECT count(*) AS n FROM {spec.name} GROUP BY {key} HAVING count(*) > 1)"
+            )
+    return "\nUNION ALL\n".join(parts) + "\n"
+
+
+# DuckDB statement for check_constraints over the five detail tables.
+CHECK_CONSTRAINTS_SQL = _check_constraints_sql([ACCOUNTS, OPENING_BALANCES, POSTINGS, EXCHANGE_RATES, LEDGER_ACCOUNTS])
