@@ -166,3 +166,10 @@ def csv_scan_encoded(spark: SparkSession, source_dir: str, warehouse: Warehouse
 
 def _all_text(spec: TableSpec) -> TableSpec:
     return TableSpec(spec.name, tuple((c, "string") for c, _ in spec.columns))
+
+
+def posting_feed_drift(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Postings that differ between the postings table and the newest
+    delivered posting feed, with the side holding the surplus copies."""
+    t = setup(spark, source_dir, "posting_feed_drift", warehouse)[0]
+    return LD.posting_feed_drift(t.postings, t.feed_lines)

@@ -254,3 +254,62 @@ SELECT oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amou
 FROM fq, newest WHERE reason IS NULL AND CAST(delivered_at AS DATE) = newest.d
 """
 )
+
+
+POSTING_COLUMNS = ["oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount"]
+
+
+def posting_feed_drift(postings: DataFrame, feed_lines: DataFrame) -> DataFrame:
+    """Postings that differ between the postings table and its newest
+    delivered feed, as a multiset: one row per distinct posting whose number
+    of copies differs, with the side holding the surplus and its size.
+
+    Both sides are reduced to counts per distinct posting (partial
+    aggregation absorbs heavily repeated rows) before one null-safe full
+    outer join.
+    """
+    feed = refresh_postings(feed_lines).table
+    t = postings.groupBy(*POSTING_COLUMNS).agg(F.count(F.lit(1)).alias("_t"))
+    f = feed.groupBy(*POSTING_COLUMNS).agg(F.count(F.lit(1)).alias("_f")).select(
+        *[F.col(c).alias(f"f_{c}") for c in POSTING_COLUMNS], "_f"
+    )
+    cond = None
+    for c in POSTING_COLUMNS:
+        e = t[c].eqNullSafe(f[f"f_{c}"])
+        cond = e if cond is None else cond & e
+    both = t.join(f, cond, "full")
+    diff = F.coalesce("_t", F.lit(0)) - F.coalesce("_f", F.lit(0))
+    return both.where(diff != 0).select(
+        F.when(diff > 0, F.lit("table_only")).otherwise(F.lit("feed_only")).alias("side"),
+        *[F.coalesce(F.col(c), F.col(f"f_{c}")).alias(c) for c in POSTING_COLUMNS],
+        F.abs(diff).alias("copies"),
+    )
+
+
+# DuckDB statement for posting_feed_drift, built on the posting load statement.
+POSTING_FEED_DRIFT_SQL = (
+    "WITH feed AS ("
+    + LOAD_POSTINGS_SQL
+    + """), t AS (
+    SELECT oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount, count(*) AS n
+    FROM postings GROUP BY ALL
+), f AS (
+    SELECT oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount, count(*) AS n
+    FROM feed GROUP BY ALL
+)
+SELECT CASE WHEN COALESCE(t.n, 0) > COALESCE(f.n, 0) THEN 'table_only' ELSE 'feed_only' END AS side,
+       COALESCE(t.oper_date, f.oper_date) AS oper_date,
+       COALESCE(t.credit_account_rk, f.credit_account_rk) AS credit_account_rk,
+       COALESCE(t.debet_account_rk, f.debet_account_rk) AS debet_account_rk,
+       COALESCE(t.credit_amount, f.credit_amount) AS credit_amount,
+       COALESCE(t.debet_amount, f.debet_amount) AS debet_amount,
+       abs(COALESCE(t.n, 0) - COALESCE(f.n, 0)) AS copies
+FROM t FULL OUTER JOIN f
+  ON t.oper_date IS NOT DISTINCT FROM f.oper_date
+ AND t.credit_account_rk IS NOT DISTINCT FROM f.credit_account_rk
+ AND t.debet_account_rk IS NOT DISTINCT FROM f.debet_account_rk
+ AND t.credit_amount IS NOT DISTINCT FROM f.credit_amount
+ AND t.debet_amount IS NOT DISTINCT FROM f.debet_amount
+WHERE COALESCE(t.n, 0) <> COALESCE(f.n, 0)
+"""
+)

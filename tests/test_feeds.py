@@ -150,3 +150,14 @@ def test_load_job_rerun_rewrites_only_touched_days_and_changes_nothing(spark, sf
     expected = rows_of(LD.upsert_feed(t.feed_lines, FD.ACCOUNT_FEED, t.accounts).table)
     assert rows_of(load_accounts(spark, sf001, warehouse=wh)) == expected
     assert rows_of(load_accounts(spark, sf001, warehouse=wh)) == expected
+
+
+def test_posting_feed_drift_counts_copies_both_ways(spark):
+    header = "OPER_DATE;CREDIT_ACCOUNT_RK;DEBET_ACCOUNT_RK;CREDIT_AMOUNT;DEBET_AMOUNT"
+    # made-up delivery and table
+    lines = feed(spark, {"ft_posting_f/1.csv": (T1, [header, "9-1-2018;1;2;5;5", "10-1-2018;3;4;;7"], "utf-8")})
+    table = spark.createDataFrame(
+        [(D(2018, 1, 9), 1, 2, money(5), money(5))] * 3, "oper_date date, credit_account_rk bigint, debet_account_rk bigint, credit_amount decimal(23,8), debet_amount decimal(23,8)"
+    )
+    got = sorted((r.side, r.oper_date.day, r.copies) for r in LD.posting_feed_drift(table, lines).collect())
+    assert got == [("feed_only", 10, 1), ("table_only", 9, 2)]
