@@ -181,10 +181,14 @@ WHERE NOT EXISTS (SELECT 1 FROM last WHERE last.on_date = b.on_date AND last.acc
 )
 
 
+# One field of a ';' line, quoted or not (the same rule as the Spark parser).
+_FIELD_PATTERN = r'("(?:[^"]|"")*"|[^;"]*)'
+
+
 def _feed_checked_ctes(prefix: str, columns: list[tuple[str, str]], required: list[str], max_length: dict, date_format: str) -> str:
-    """DuckDB CTEs parsing a ';' feed whose fields are never quoted: split,
-    matched to each file's header by name, typed, and given a rejection
-    reason (``fq``)."""
+    """DuckDB CTEs parsing a ';' feed: fields found by a regular expression
+    (quoted fields may hold ';' and doubled quotes), matched to each file's
+    header by name, typed, and given a rejection reason (``fq``)."""
 
     def typed(c: str, t: str) -> str:
         if t == "date":
@@ -198,14 +202,21 @@ def _feed_checked_ctes(prefix: str, columns: list[tuple[str, str]], required: li
     missing = " OR ".join(f"{c} IS NULL" for c in required) or "FALSE"
     too_long = " OR ".join(f"COALESCE(length(s_{c}) > {n}, FALSE)" for c, n in max_length.items()) or "FALSE"
     return f"""fl AS (
-    SELECT file_name, delivered_at, line_no, string_split(decode(line), ';') AS f
+    SELECT file_name, delivered_at, line_no, ';' || decode(line) AS txt
     FROM feed_lines WHERE file_name LIKE '{prefix}/%'
+), fs AS (
+    SELECT file_name, delivered_at, line_no,
+           list_transform(regexp_extract_all(txt, ';{_FIELD_PATTERN}', 1),
+                          lambda x: CASE WHEN starts_with(x, '"') THEN replace(substr(x, 2, length(x) - 2), '""', '"')
+                                         ELSE x END) AS f,
+           regexp_full_match(txt, '(?:;{_FIELD_PATTERN})+') AS well_formed
+    FROM fl
 ), fh AS (
-    SELECT file_name, list_transform(f, lambda x: lower(trim(x))) AS hd FROM fl WHERE line_no = 1
+    SELECT file_name, list_transform(f, lambda x: lower(trim(x))) AS hd FROM fs WHERE line_no = 1
 ), fr AS (
-    SELECT l.file_name, l.delivered_at, l.line_no, len(l.f) = len(h.hd) AS shape_ok,
+    SELECT l.file_name, l.delivered_at, l.line_no, l.well_formed AND len(l.f) = len(h.hd) AS shape_ok,
            {raw}
-    FROM fl l JOIN fh h ON h.file_name = l.file_name WHERE l.line_no > 1
+    FROM fs l JOIN fh h ON h.file_name = l.file_name WHERE l.line_no > 1
 ), ft AS (
     SELECT *, {", ".join(typed(c, t) for c, t in columns)} FROM fr
 ), fq AS (
@@ -216,7 +227,7 @@ def _feed_checked_ctes(prefix: str, columns: list[tuple[str, str]], required: li
 )"""
 
 
-def _upsert_sql(spec: FD.FeedSpec, date_format: str) -> str:
+def _upsert_sql(spec: FD.FeedSpec, date_format: str, empty_target: bool = False) -> str:
     t = spec.table
     cols = ", ".join(t.names)
     key_part = ", ".join(t.key)
@@ -232,9 +243,14 @@ def _upsert_sql(spec: FD.FeedSpec, date_format: str) -> str:
     ) WHERE rn = 1
 )
 SELECT {cols} FROM last
-UNION ALL
+"""
+        + (
+            ""
+            if empty_target
+            else f"""UNION ALL
 SELECT {", ".join("x." + c for c in t.names)} FROM {t.name} x WHERE NOT EXISTS (SELECT 1 FROM last WHERE {key_match})
 """
+        )
     )
 
 
@@ -242,6 +258,8 @@ SELECT {", ".join("x." + c for c in t.names)} FROM {t.name} x WHERE NOT EXISTS (
 # accepted line wins) and for the posting refresh from the newest delivery day.
 LOAD_ACCOUNTS_SQL = _upsert_sql(FD.ACCOUNT_FEED, "%Y-%m-%d")
 LOAD_EXCHANGE_RATES_SQL = _upsert_sql(FD.RATE_FEED, "%Y-%m-%d")
+LOAD_LEDGER_ACCOUNTS_SQL = _upsert_sql(FD.LEDGER_FEED, "%Y-%m-%d")
+LOAD_CURRENCIES_SQL = _upsert_sql(FD.CURRENCY_FEED, "%Y-%m-%d", empty_target=True)
 LOAD_POSTINGS_SQL = (
     "WITH "
     + _feed_checked_ctes(
@@ -313,3 +331,20 @@ FROM t FULL OUTER JOIN f
 WHERE COALESCE(t.n, 0) <> COALESCE(f.n, 0)
 """
 )
+
+
+# DuckDB statement for feed_quarantine: every rejected line of the six detail
+# feeds, each feed parsed by the statement above with its date format.
+FEED_QUARANTINE_SQL = "\nUNION ALL\n".join(
+    "SELECT * FROM (WITH "
+    + _feed_checked_ctes(spec.prefix, list(spec.table.columns), list(spec.table.required), dict(spec.table.max_length), fmt)
+    + "\nSELECT file_name, line_no, reason FROM fq WHERE reason IS NOT NULL)"
+    for spec, fmt in (
+        (FD.BALANCE_FEED, "%d.%m.%Y"),
+        (FD.POSTING_FEED, "%d-%m-%Y"),
+        (FD.ACCOUNT_FEED, "%Y-%m-%d"),
+        (FD.CURRENCY_FEED, "%Y-%m-%d"),
+        (FD.RATE_FEED, "%Y-%m-%d"),
+        (FD.LEDGER_FEED, "%Y-%m-%d"),
+    )
+)
