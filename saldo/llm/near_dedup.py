@@ -8,8 +8,9 @@ that share 80 % of their shingles miss each other about once in a million.
 
 Pairs that meet are confirmed on their full shingle sets.  Documents with
 equal sets are one class and are compared once.  Under a key, every class is
-compared with one hub first, not with all others; only classes that this
-leaves in different components are then compared with each other.
+compared with one hub first, not with all others.  Classes that this leaves in
+different components are then compared in blocks of bounded size, and a block
+reports no more links than it has members.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ from saldo.operators.storage import Warehouse
 
 CHUNKS, CHUNK = 8, 4
 SEEDS = mix(np.arange(1, CHUNKS * CHUNK + 1, dtype=np.uint64)) | np.uint64(1)
-# Four bits of each minimum form a sketch.  Sketches of sets that share 80 % of
-# their members differ in 13 bits, and in more than this about once in 100,000.
-SKETCH_LIMIT = 38
+# Members of a block, and shingles that are compared at a time.
+BLOCK = 500
+SLAB = 4096
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +52,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(batch: pa.RecordBatch, width: int) -> dict:
-    """Per text: set size, a 128-bit digest of the set, index keys and sketch."""
+    """Per text: set size, a 128-bit digest of the set and index keys."""
     hashes, begins = shingle_sets(batch.column("text"), width)
     sizes = np.diff(begins)
     full = np.flatnonzero(sizes)
@@ -69,9 +70,6 @@ def signatures(batch: pa.RecordBatch, width: int) -> dict:
         for j in range(i // CHUNK * CHUNK, (i // CHUNK + 1) * CHUNK):
             if j != i:
                 keys[:, i] = keys[:, i] << np.uint64(16) | rows[:, j]
-    sketch = np.zeros((len(full), 2), np.uint64)
-    for i in range(len(SEEDS)):
-        sketch[:, i % 2] = sketch[:, i % 2] << np.uint64(4) | rows[:, i] & np.uint64(15)
 
     def per_text(values: np.ndarray) -> pa.Array:
         out = np.zeros(len(sizes), values.dtype)
@@ -84,8 +82,6 @@ def signatures(batch: pa.RecordBatch, width: int) -> dict:
         "set_a": per_text(digest[:, 0]),
         "set_b": per_text(digest[:, 1]),
         "keys": pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64).ravel())),
-        "sketch_a": per_text(sketch[:, 0].view(np.int64)),
-        "sketch_b": per_text(sketch[:, 1].view(np.int64)),
     }
 
 
@@ -120,30 +116,31 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """
     store = Warehouse.for_run(docs.sparkSession, "near")
     docs = docs.select("doc_id", "text")
-    added = "n_shingles long, set_a long, set_b long, keys array<bigint>, sketch_a long, sketch_b long"
+    added = "n_shingles long, set_a long, set_b long, keys array<bigint>"
     signed = store.stage(add_columns(docs, added, lambda batch: signatures(batch, width), keep=["doc_id"]), "signed")
 
     named = signed.where("n_shingles > 0 and doc_id is not null")
     classes = store.stage(
         named.groupBy("set_a", "set_b").agg(
             F.min("doc_id").alias("leader"),
-            F.count(F.lit(1)).alias("copies"),
-            *[F.first(c).alias(c) for c in ("keys", "sketch_a", "sketch_b")],
+            F.first("keys").alias("keys"),
         ),
         "classes",
     )
-    # A hub is the class with most copies, then the smallest id: edited copies
-    # are closer to what they were made from than to each other.
-    index = classes.select(F.explode("keys").alias("key"), "leader", "copies")
-    hubs = index.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(-F.col("copies"), "leader")).alias("hub"))
-    met = store.stage(index.join(hubs.where("n > 1").select("key", F.col("hub.leader").alias("hub")), "key").select("key", "leader", "hub"), "met")
+    index = classes.select(F.explode("keys").alias("key"), "leader")
+    shared = index.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = store.stage(index.join(shared, "key"), "met")
+    # A hub is the class that meets most others: the text that edited copies
+    # were made from, as each edit costs a copy some of its keys.
+    degrees = met.groupBy("leader").agg(F.sum("n").alias("degree"))
+    hubs = met.join(degrees, "leader").groupBy("key").agg(F.min(F.struct(-F.col("degree"), "leader"))["leader"].alias("hub"))
+    met = store.stage(met.join(hubs, "key").select("key", "leader", "hub"), "hubs")
     spokes = store.stage(ordered_pairs(met.where("leader != hub"), "leader", "hub"), "spokes")
     compared = met.select(F.col("leader").alias("doc_id")).distinct()
     texts = store.stage(docs.join(compared, "doc_id", "left_semi"), "texts")
     links = store.stage(confirm(spokes, texts, width, percent), "confirmed")
 
-    labels = components(links, store)
-    links = links.union(confirm(across(met, classes, labels, store).join(spokes, ["a", "b"], "left_anti"), texts, width, percent))
+    links = links.union(store.stage(links_across(met, components(links, store), texts, width, percent), "across"))
     # Rows of one document with different texts lead different classes.
     joined = signed.join(classes.select("set_a", "set_b", "leader"), ["set_a", "set_b"], "left").select("doc_id", "n_shingles", "leader")
     labels = components(links.union(named_twice(joined)), store)
@@ -174,20 +171,49 @@ def ordered_pairs(df: DataFrame, one: str, two: str) -> DataFrame:
     return df.select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b")).distinct()
 
 
-def across(met: DataFrame, classes: DataFrame, labels: DataFrame, store: Warehouse) -> DataFrame:
-    """Pairs that share a key, lie in different components and have close
-    sketches.  At least one of the two is outside the hub's component, so only
-    such classes are joined with the others under their key."""
-    named = classes.join(labels, F.col("leader") == F.col("node"), "left").select(
-        "leader", F.coalesce("component", "leader").alias("component"), "sketch_a", "sketch_b"
-    )
-    members = met.join(named, "leader")
-    split = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    members = store.stage(members.join(split.select("key"), "key", "left_semi"), "split")
-    hubs = members.where("leader = hub").select("key", F.col("component").alias("home"))
-    outside = members.join(hubs, "key").where("component != home").select(
-        "key", F.col("leader").alias("other"), F.col("component").alias("other_component"), F.col("sketch_a").alias("other_a"), F.col("sketch_b").alias("other_b")
+def links_across(met: DataFrame, labels: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between classes that share a hub but not a component."""
+    members = met.select("hub", "leader").distinct().join(labels, F.col("leader") == F.col("node"), "left")
+    members = members.select("hub", "leader", F.coalesce("component", "leader").alias("component"))
+    # Two members are the hub and a class that was compared with it.
+    groups = (
+        members.groupBy("hub")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("n > 2 and low != high")
+        .select("hub", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     )
-    apart = F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("other_a"))) + F.bit_count(F.col("sketch_b").bitwiseXOR(F.col("other_b")))
-    close = members.join(outside, "key").where((F.col("component") != F.col("other_component")) & (apart <= SKETCH_LIMIT))
-    return ordered_pairs(close, "leader", "other")
+    # Every two blocks of a hub meet in one group.
+    mine = F.pmod(F.xxhash64("leader"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda y: (y != F.col("mine")) | (F.col("blocks") == 1))
+    placed = members.join(groups, "hub").withColumn("mine", mine).withColumn("other", F.explode(others))
+    placed = placed.select("hub", F.least("mine", "other").alias("one"), F.greatest("mine", "other").alias("two"), F.col("leader").alias("doc_id"), "component")
+    kind = met.schema["leader"].dataType.simpleString()
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, at = group.column("doc_id"), spanning_links(group, width, percent)
+        return pa.table({"a": ids.take(pa.array(at)), "b": ids}).filter(pa.array(at != np.arange(len(at))))
+
+    return placed.join(texts, "doc_id").groupBy("hub", "one", "two").applyInArrow(compare, f"a {kind}, b {kind}")
+
+
+def spanning_links(group: pa.Table, width: int, percent: int) -> np.ndarray:
+    """For each row the first row that it can reach over links."""
+    hashes, begins = shingle_sets(group.column("text"), width)
+    owners, sizes = text_of_word(begins), np.diff(begins)
+    _, column, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    shared = counts > 1
+    column, owners = (np.cumsum(shared) - 1)[column[shared[column]]], owners[shared[column]]
+    order = np.argsort(column, kind="stable")
+    column, owners = column[order], owners[order]
+    common = np.zeros((len(sizes), len(sizes)), np.float32)
+    for low in range(0, int(shared.sum()), SLAB):
+        lo, hi = np.searchsorted(column, [low, low + SLAB])
+        held = np.zeros((len(sizes), SLAB), np.float32)
+        held[owners[lo:hi], column[lo:hi] - low] = 1
+        common += held @ held.T
+    _, component = np.unique(group.column("component").to_numpy(), return_inverse=True)
+    linked = (100 * common >= percent * (sizes[:, None] + sizes - common)) | (component[:, None] == component)
+    first, before = np.arange(len(sizes)), None
+    while before is None or (first != before).any():
+        before, first = first, np.where(linked, first, len(sizes)).min(axis=1)
+    return first
