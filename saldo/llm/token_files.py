@@ -9,6 +9,7 @@ before each, so any document of the corpus is found by its number.
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -24,16 +25,17 @@ from saldo.llm.texts import slices
 from saldo.operators.storage import Warehouse
 
 # Pieces of text whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_200_000
 SHARD_BYTES = 32 << 20
 
 
 class Encoder:
     """A byte-level BPE tokenizer that encodes each piece of text once.
 
-    Such a tokenizer never joins a single space between two other characters
-    to what stands before it, so a text can be cut before these spaces and
-    the pieces' ids put together.  Pieces repeat a lot; words are few.
+    Such a tokenizer splits texts into words before it merges bytes, always
+    before a single space.  So a text can be cut there and the pieces' ids put
+    together.  Most pieces were seen before, or differ from one that was only
+    by what ``CUT`` separates.
     """
 
     def __init__(self, path: str, end: int, dtype: str):
@@ -44,38 +46,31 @@ class Encoder:
         self.dtype = dtype
         self.known: dict[str, bytes] = {}
 
-    def learn(self, pieces: list[str]) -> None:
-        if len(self.known) > REMEMBERED:
+    def learn(self, pieces: set[str]) -> None:
+        """Encode what is new in the pieces, then put them together."""
+        if len(self.known) + len(pieces) > REMEMBERED:
             self.known.clear()
-        for lo in range(0, len(pieces), 2000):
-            some = pieces[lo : lo + 2000]
-            for piece, made in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[piece] = np.array(made.ids, self.dtype).tobytes()
+        parts = {piece: CUT.split(piece) for piece in pieces if piece not in self.known}
+        new = list({part for cut in parts.values() for part in cut if part not in self.known})
+        for lo in range(0, len(new), 2000):
+            some = new[lo : lo + 2000]
+            for part, made in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[part] = np.array(made.ids, self.dtype).tobytes()
+        self.known |= {piece: b"".join(map(self.known.__getitem__, cut)) for piece, cut in parts.items() if len(cut) > 1}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text and the end id, as bytes."""
-        cut = [pieces(text or "") for text in texts]
-        new = {piece for text in cut for piece in text}
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-        self.learn([piece for piece in new if piece not in self.known])
+        cut = [[text] if BLANK_RUN.search(text) else text.replace(" ", "\0 ").split("\0") for text in (t or "" for t in texts)]
+        self.learn({piece for text in cut for piece in text})
         get = self.known.__getitem__
         return [b"".join(map(get, text)) + self.end for text in cut]
 
 
-def pieces(text: str) -> list[str]:
-    """Cut a text before each single space that stands between two characters
-    that are not white space."""
-    words = text.split(" ")
-    cut = words[:1]
-    for word in words[1:]:
-        # A space belongs to a run of white space if either neighbour is
-        # white space or missing; then nothing is cut there.
-        if word and not word[0].isspace() and cut[-1] and not cut[-1][-1].isspace():
-            cut.append(" " + word)
-        else:
-            cut[-1] += " " + word
-    return cut
+# Texts with runs of white space, whose last space goes to the word after it.
+BLANK_RUN = re.compile(r"\s\s|\0")
+# Between a letter or number and a full stop, comma or line feed after it, before
+# a line feed after these, after a line feed, and before a single space.
+CUT = re.compile(r"(?<=[^\W\d_])(?=[.,\n])|(?<=[.,])(?=\n)|(?<=\n)(?=\S)|(?<=\S)(?= \S)")
 
 
 @lru_cache(maxsize=1)
@@ -87,7 +82,7 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
 
 
-def write_tokens(docs: DataFrame, tokenizer: str, end: int, folder: str, dtype: str = "<u4") -> DataFrame:
+def write_tokens(docs: DataFrame, tokenizer: str, end: int, folder: str, dtype: str = "<u2") -> DataFrame:
     """Encode ``docs`` (``doc_id``, ``text``) and write the ids below ``folder``,
     a shared folder, in ascending order of ``doc_id``, NULL first.
 
@@ -97,6 +92,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end: int, folder: str, dtype:
     ``end``; NULL and empty texts have only that.  Rows with equal ``doc_id`` are
     documents of their own, ordered by text.  Without rows there is no shard.
     A task that is run again writes new files; the table names those that count.
+    Ids above 65,535 need ``dtype`` ``<u4`` and are refused without it.
     """
     store = Warehouse(docs.sparkSession, folder)
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -153,7 +149,7 @@ def map_file(system: fs.FileSystem, path: str, dtype: str) -> np.ndarray:
         return np.frombuffer(file.read(), dtype)
 
 
-def read_tokens(shards: DataFrame, folder: str, dtype: str = "<u4") -> DataFrame:
+def read_tokens(shards: DataFrame, folder: str, dtype: str = "<u2") -> DataFrame:
     """Read the files back: per document ``doc_id``, ``start`` (ids of all
     documents before it), ``n_tokens`` and ``ids_crc32``, the checksum of its
     ids as 32-bit integers."""
