@@ -42,6 +42,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.end = np.array([end], dtype).tobytes()
         self.dtype = dtype
         self.known: dict[str, bytes] = {}
@@ -51,7 +52,13 @@ class Encoder:
         if len(self.known) + len(pieces) > REMEMBERED:
             self.known.clear()
         parts = {piece: CUT.split(piece) for piece in pieces if piece not in self.known}
-        new = list({part for cut in parts.values() for part in cut if part not in self.known})
+        new = []
+        for part in {part for cut in parts.values() for part in cut if part not in self.known}:
+            if WORD.fullmatch(part):  # needs no splitting, so the merges alone do
+                made = self.model.tokenize(part.encode().decode("latin-1").translate(VISIBLE))
+                self.known[part] = np.array([token.id for token in made], self.dtype).tobytes()
+            else:
+                new.append(part)
         for lo in range(0, len(new), 2000):
             some = new[lo : lo + 2000]
             for part, made in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
@@ -66,6 +73,11 @@ class Encoder:
         return [b"".join(map(get, text)) + self.end for text in cut]
 
 
+WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# Byte-level vocabularies write each byte as a visible character: itself where
+# Latin-1 has one for it, else the next free one from 256 on.
+HIDDEN = [*range(33), *range(127, 161), 173]
+VISIBLE = {byte: 256 + i for i, byte in enumerate(HIDDEN)}
 # Texts with runs of white space, whose last space goes to the word after it.
 BLANK_RUN = re.compile(r"\s\s|\0")
 # Between a letter or number and a full stop, comma or line feed after it, before
