@@ -43,7 +43,8 @@ class Warehouse:
         try:
             return self.spark.read.parquet(self.path(table))
         except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            # A table whose every slice was empty has a folder but no files.
+            if any(x in str(exc) for x in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA")):
                 return None
             raise
 
@@ -138,4 +139,4 @@ class Warehouse:
             empty.write.mode("overwrite").parquet(f"{self.path(table)}/{date_col}={day.isoformat()}")
         if cached:
             new_rows.unpersist()
-        return self.spark.read.parquet(self.path(table)).where(in_slice)
+        return self.spark.read.schema(new_rows.schema).parquet(self.path(table)).where(in_slice)

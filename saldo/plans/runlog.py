@@ -41,7 +41,7 @@ class RunLog:
         try:
             yield run_id
         except Exception as exc:
-            self.event(run_id, job, "error", "ERROR", f"{type(exc).__name__}: {exc}"[:4000])
+            self.event(run_id, job, "error", "ERROR", f"{type(exc).__name__}: {exc}")
             raise
         self.event(run_id, job, "end", "INFO", f"{job} finished")
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 # Settings that change results or make the plans scale; all can be set on a
@@ -11,6 +9,8 @@ from pyspark.sql import SparkSession
 SESSION_SETTINGS = {
     # cp1251 / cp1252 feeds need Java's full charset list.
     "spark.sql.legacy.javaCharsets": "true",
+    # A byte that a feed's charset lacks becomes U+FFFD instead of failing the job.
+    "spark.sql.legacy.codingErrorAction": "true",
     # Runtime re-planning: coalesces small shuffles, converts joins whose
     # measured side is small into broadcasts and splits skewed partitions.
     "spark.sql.adaptive.enabled": "true",
@@ -30,19 +30,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
-
-    Written tables, staged results and streaming checkpoints live below it.
-    On a cluster ``spark.checkpoint.dir`` must point at shared storage; only
-    when it is unset (a local session) is a private folder created.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="saldo-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir()
-    return root.rstrip("/")
+    """The shared folder for written tables, staged results and streaming
+    checkpoints: ``spark.checkpoint.dir``, or the SQL warehouse without it.
+    On a cluster either must name shared storage."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+CSV_OPTIONS |= {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Stands for a quoted empty field while reading; an unquoted one is NULL.
+EMPTY = "\x00"
 
 
 def write_single_csv(df: DataFrame, folder: str) -> None:
@@ -29,9 +32,10 @@ def write_single_csv(df: DataFrame, folder: str) -> None:
 def read_csv_typed(spark: SparkSession, folder: str, schema_ddl: str) -> DataFrame:
     """Read an export back as text, then cast each column by name to the
     given types (an explicit schema would bind by position instead)."""
-    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("inferSchema", "false").csv(folder)
+    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("inferSchema", "false").option("emptyValue", EMPTY).csv(folder)
     cols = []
     for part in schema_ddl.split(", "):
         name, type_name = part.split(" ", 1)
-        cols.append(F.col(f"`{name}`").cast(type_name).alias(name))
+        text = F.when(F.col(f"`{name}`") == EMPTY, "").otherwise(F.col(f"`{name}`"))
+        cols.append(text.cast(type_name).alias(name))
     return raw.select(*cols)

@@ -92,7 +92,8 @@ def decode_line(line: Column, charset: str) -> Column:
 
 def _field_pattern(sep: str) -> str:
     s = re.escape(sep)
-    return f'{s}("(?:[^"]|"")*"|[^{s}"]*)'
+    # Possessive quantifiers: a long quoted field must not cost stack.
+    return f'{s}("(?:[^"]++|"")*+"|[^{s}"]*+)'
 
 
 def split_fields(text: Column, sep: str) -> tuple[Column, Column]:
@@ -108,7 +109,7 @@ def split_fields(text: Column, sep: str) -> tuple[Column, Column]:
             x.startswith('"'), F.regexp_replace(F.substring(x, F.lit(2), F.length(x) - 2), '""', '"')
         ).otherwise(x),
     )
-    well_formed = prefixed.rlike(f"^(?:{pattern})+$")
+    well_formed = prefixed.rlike(f"^(?:{pattern})++$")
     return fields, well_formed
 
 
@@ -157,6 +158,8 @@ def parse_feed(feed_lines: DataFrame, spec: FeedSpec, null_tokens=NULL_TOKENS) -
         cols.append(value.alias(name))
         cols.append(present.alias(f"present_{name}"))
         bad.append(raw.isNotNull() & value.isNull())
+        if spec.charset != "UTF-8":  # a byte that the charset lacks
+            bad.append(raw.contains("\ufffd"))
         if name in spec.table.required:
             missing.append(value.isNull())
         if name in spec.table.max_length:
