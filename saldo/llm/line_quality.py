@@ -71,8 +71,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     duplicates = bind(lines, lambda a: F.size(a) - F.size(F.array_distinct(a)))
     symbols = F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))
+    # Generated rather than projected: a filter on a count stays above the
+    # generator, so the optimizer cannot compute the counts a second time.
     return (
-        docs.withColumn("_counts", counts)
+        docs.select("*", F.explode(F.array(counts)).alias("_counts"))
         .withColumns({"n_symbols": symbols.cast("long"), "n_dup_lines": duplicates.cast("long")})
         .withColumns({c: F.col(f"_counts.{c}") for c in ("n_words", "word_chars", "n_repeat_words")})
         .drop("_counts")
