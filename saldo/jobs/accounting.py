@@ -91,7 +91,8 @@ def opening_balances_seed(
     return ordered(staged, B.BALANCE_COLUMNS)
 
 
-def _balances(t, start, end) -> DataFrame:
+def rolled_balances(t, start, end) -> DataFrame:
+    """Daily balances from the snapshot of the day before ``start``."""
     start, end = as_date(start), as_date(end)
     turnover = T.turnover(t.postings, t.accounts, t.exchange_rates, start, end)
     seed = B.seed_balances(t.opening_balances, t.exchange_rates, start - ONE_DAY)
@@ -109,7 +110,7 @@ def account_balance_range(
     the range into the balance mart."""
     t, wh, log = setup(spark, source_dir, "account_balance_range", warehouse)
     with log.run("account_balance_range", f"{start_date}..{end_date}"):
-        staged = wh.replace_dates(_balances(t, start_date, end_date), BALANCE_MART, "on_date", start_date, end_date)
+        staged = wh.replace_dates(rolled_balances(t, start_date, end_date), BALANCE_MART, "on_date", start_date, end_date)
     return ordered(staged, B.BALANCE_COLUMNS)
 
 
@@ -139,7 +140,7 @@ def account_balance_day(
         if prev is None and day == start:
             prev = B.seed_balances(t.opening_balances, t.exchange_rates, start - ONE_DAY)
         elif prev is None:
-            prev = _balances(t, start, day - ONE_DAY).where(F.col("on_date") == F.lit(day - ONE_DAY))
+            prev = rolled_balances(t, start, day - ONE_DAY).where(F.col("on_date") == F.lit(day - ONE_DAY))
         turnover_day = T.turnover(t.postings, t.accounts, t.exchange_rates, day, day)
         df = B.balance_step(day, prev, turnover_day, t.accounts)
         staged = wh.replace_dates(df, BALANCE_MART, "on_date", day, day)

@@ -108,10 +108,24 @@ def turnover(
     """
     if start is not None and end is not None and as_date(start) > as_date(end):
         return postings.sparkSession.createDataFrame([], _turnover_schema())
+    return turnover_detailed(postings, accounts, rates, start, end, ("currency_rk",)).select(*TURNOVER_COLUMNS)
+
+
+def turnover_detailed(
+    postings: DataFrame,
+    accounts: DataFrame,
+    rates: DataFrame,
+    start: dt.date | str | None = None,
+    end: dt.date | str | None = None,
+    attributes: tuple[str, ...] = ("currency_rk", "currency_code"),
+) -> DataFrame:
+    """:func:`turnover` with ``attributes`` of the account version valid that
+    day (``currency_rk`` among them) and the rate found, ``reduced_cource``,
+    NULL where the amounts were converted at 1 for want of one."""
     totals = leg_totals(posting_legs(postings, start, end))
     # Only versions and rates overlapping the range can apply to its days.
     within = (start, end) if start is not None and end is not None else None
-    segs = account_currency_segments(accounts, within=within)
+    segs = account_currency_segments(accounts, attributes, within=within)
     with_ccy = match_segment(totals, segs, [("account_rk", "account_rk")], "on_date", prefix="a_")
     # Rates are bounded by currencies x rate intervals, whatever the data volume.
     with_rate = match_segment(
@@ -127,6 +141,8 @@ def turnover(
         to_rub(credit, rate).alias("credit_amount_rub"),
         money(debet).alias("debet_amount"),
         to_rub(debet, rate).alias("debet_amount_rub"),
+        *[F.col(f"a_{c}").alias(c) for c in attributes],
+        rate.alias("reduced_cource"),
     )
 
 
