@@ -21,6 +21,7 @@ from saldo.operators.storage import Warehouse
 from saldo.plans import balances as B
 from saldo.plans import ledger as L
 from saldo.plans import turnover as T
+from saldo.plans.runlog import RunLog
 
 ONE_DAY = dt.timedelta(days=1)
 
@@ -304,6 +305,12 @@ def month_end_ledger_report(
 ) -> DataFrame:
     """Month-end close: turnover mart, seeded balance mart, then Form 101."""
     t, wh, log = setup(spark, source_dir, "month_end_ledger_report", warehouse)
+    return close_month(t, wh, log, report_date)
+
+
+def close_month(t, wh: Warehouse, log: RunLog, report_date: dt.date | str) -> DataFrame:
+    """Fill the marts and the report from ``t``, which has the detail tables
+    as attributes; returns the report rows."""
     _, to_date, _ = month_period(report_date)
     start = QUARTER_START
     with log.run("month_end_ledger_report:turnover", f"{start}..{to_date}"):

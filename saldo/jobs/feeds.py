@@ -24,16 +24,16 @@ DETAIL_TARGETS = {
 }
 
 
-def _load(t, wh: Warehouse, spec: FD.FeedSpec) -> LD.LoadResult:
+def load_detail(t, wh: Warehouse, spec: FD.FeedSpec, feed_lines: DataFrame) -> LD.LoadResult:
     """Run one detail load and write its table and quarantine."""
     source_name, table = DETAIL_TARGETS[spec.prefix]
     if spec is FD.POSTING_FEED:
-        result = LD.refresh_postings(t.feed_lines)
+        result = LD.refresh_postings(feed_lines)
     elif spec is FD.CURRENCY_FEED:
         # The currency table starts empty and is filled from its feed alone.
-        result = LD.upsert_feed(t.feed_lines, spec, wh.read(table))
+        result = LD.upsert_feed(feed_lines, spec, wh.read(table))
     else:
-        result = LD.upsert_feed(t.feed_lines, spec, current_table(wh, table, t.read(source_name)))
+        result = LD.upsert_feed(feed_lines, spec, current_table(wh, table, t.read(source_name)))
     result.rejected = wh.overwrite(result.rejected, f"logs/quarantine/{spec.prefix}")
     result.table = ordered(wh.overwrite(result.table, table), spec.table.names)
     return result
@@ -42,7 +42,7 @@ def _load(t, wh: Warehouse, spec: FD.FeedSpec) -> LD.LoadResult:
 def _load_job(name: str, spec: FD.FeedSpec, spark, source_dir, warehouse) -> DataFrame:
     t, wh, log = setup(spark, source_dir, name, warehouse)
     with log.run(name, spec.prefix):
-        result = _load(t, wh, spec)
+        result = load_detail(t, wh, spec, t.feed_lines)
     return result.table
 
 
@@ -89,7 +89,7 @@ def nightly_feed_load(spark: SparkSession, source_dir: str, warehouse: Warehouse
         target = DETAIL_TARGETS[spec.prefix][0]
         try:
             with log.run(f"nightly_feed_load:{target}", spec.prefix):
-                result = _load(t, wh, spec)
+                result = load_detail(t, wh, spec, t.feed_lines)
                 # Quarantine and table counts come from their written copies.
                 read = result.lines.agg(F.count(F.lit(1))).first()[0]
                 summary.append((target, read, result.rejected.count(), result.table.count()))
@@ -111,9 +111,15 @@ def append_deal_feed(spark: SparkSession, source_dir: str, warehouse: Warehouse
     """Append the cp1251 deal feed to the deal source by column name."""
     t, wh, log = setup(spark, source_dir, "append_deal_feed", warehouse)
     with log.run("append_deal_feed"):
-        result = LD.append_feed(t.feed_lines, FD.DEAL_FEED, current_table(wh, "rd/deal_versions", t.deal_versions))
-        staged = wh.overwrite(result.table, "rd/deal_versions")
-    return ordered(staged, FD.DEAL_FEED.table.names)
+        table = append_deals(t, wh)
+    return ordered(table, FD.DEAL_FEED.table.names)
+
+
+def append_deals(t, wh: Warehouse) -> DataFrame:
+    """Append the deal feed; returns the whole table."""
+    deals = wh.start(t.deal_versions, "rd/deal_versions")
+    wh.append(LD.append_feed(t.feed_lines, FD.DEAL_FEED, deals).added, "rd/deal_versions")
+    return wh.read("rd/deal_versions")
 
 
 def append_new_product_dates(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -121,10 +127,15 @@ def append_new_product_dates(spark: SparkSession, source_dir: str, warehouse: Wa
     source lacks."""
     t, wh, log = setup(spark, source_dir, "append_new_product_dates", warehouse)
     with log.run("append_new_product_dates"):
-        target = current_table(wh, "rd/products", t.products)
-        result = LD.append_feed_new_dates(t.feed_lines, FD.PRODUCT_FEED, target, "effective_from_date")
-        staged = wh.overwrite(result.table, "rd/products")
-    return ordered(staged, FD.PRODUCT_FEED.table.names)
+        table = append_products(t, wh)
+    return ordered(table, FD.PRODUCT_FEED.table.names)
+
+
+def append_products(t, wh: Warehouse) -> DataFrame:
+    """Append the product feed's new dates; returns the whole table."""
+    products = wh.start(t.products, "rd/products")
+    wh.append(LD.append_feed_new_dates(t.feed_lines, FD.PRODUCT_FEED, products, "effective_from_date").added, "rd/products")
+    return wh.read("rd/products")
 
 
 def append_new_currency_codes(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

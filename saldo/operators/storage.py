@@ -68,6 +68,14 @@ class Warehouse:
             staged.write.mode("overwrite").parquet(self.path(table))
         return staged
 
+    def start(self, df: DataFrame, table: str) -> DataFrame:
+        """The table, first written from ``df`` if the warehouse lacks it."""
+        current = self.read(table)
+        if current is None:
+            df.write.mode("overwrite").parquet(self.path(table))
+            current = self.spark.read.schema(df.schema).parquet(self.path(table))
+        return current
+
     def append(self, df: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
         """Append ``df``; return the appended rows."""
         staged = self.stage(df, table)

@@ -20,12 +20,13 @@ from saldo.sources.tables import conform
 
 @dataclass
 class LoadResult:
-    """The table after the load, the quarantined lines and the number of
-    data lines the load applied."""
+    """The table after the load, the quarantined lines, the data lines the
+    load applied and, for appends, the added rows alone."""
 
     table: DataFrame
     rejected: DataFrame
     lines: DataFrame
+    added: DataFrame | None = None
 
 
 def upsert_feed(feed_lines: DataFrame, spec: FD.FeedSpec, target: DataFrame | None) -> LoadResult:
@@ -83,7 +84,7 @@ def append_feed(feed_lines: DataFrame, spec: FD.FeedSpec, target: DataFrame) ->
     """Append every accepted feed line by column name, with no duplicate check."""
     parsed = FD.parse_feed(feed_lines, spec)
     rows = FD.accepted(parsed, spec).select(*spec.table.names)
-    return LoadResult(conform(target, spec.table).unionByName(rows), FD.rejected(parsed), parsed)
+    return LoadResult(conform(target, spec.table).unionByName(rows), FD.rejected(parsed), parsed, rows)
 
 
 def append_feed_new_dates(feed_lines: DataFrame, spec: FD.FeedSpec, target: DataFrame, date_col: str) -> LoadResult:
@@ -91,7 +92,8 @@ def append_feed_new_dates(feed_lines: DataFrame, spec: FD.FeedSpec, target: Data
     parsed = FD.parse_feed(feed_lines, spec)
     rows = FD.accepted(parsed, spec).select(*spec.table.names)
     target = conform(target, spec.table)
-    return LoadResult(target.unionByName(append_new_dates(target, rows, date_col)), FD.rejected(parsed), parsed)
+    added = append_new_dates(target, rows, date_col)
+    return LoadResult(target.unionByName(added), FD.rejected(parsed), parsed, added)
 
 
 def quarantine(feed_lines: DataFrame, specs=FD.DETAIL_FEEDS) -> DataFrame:
