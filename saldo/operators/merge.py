@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -61,14 +61,12 @@ def first_seen_rows(incoming: DataFrame, code: str, file_order: Sequence[str]) -
     some earlier file carried it.  Copies within one file all stay; a NULL
     code matches nothing and is always kept.
     """
-    files = incoming.select(*file_order).distinct()
-    # The ranking runs over one row per file, not over the rows.
-    ranked = files.withColumn("_file_rank", F.row_number().over(Window.orderBy(*file_order)))
-    rows = incoming.join(ranked, list(file_order))
-    first = rows.where(F.col(code).isNotNull()).groupBy(code).agg(F.min("_file_rank").alias("_first_rank"))
-    rows = rows.join(first, code, "left")
-    keep = (F.col("_file_rank") == 1) | F.col(code).isNull() | (F.col("_file_rank") == F.col("_first_rank"))
-    return rows.where(keep).drop("_file_rank", "_first_rank")
+    file = F.struct(*file_order)
+    first_file = incoming.agg(F.min(file).alias("_first_file"))
+    holders = incoming.where(F.col(code).isNotNull()).groupBy(code).agg(F.min(file).alias("_first_holder"))
+    rows = incoming.join(holders, code, "left").join(F.broadcast(first_file))  # one row
+    keep = F.col(code).isNull() | (file == F.col("_first_file")) | (file == F.col("_first_holder"))
+    return rows.where(keep).select(*incoming.columns)
 
 
 def update_from(df: DataFrame, corrections: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

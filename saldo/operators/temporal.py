@@ -13,14 +13,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.columns import as_date, day_series
 
-# Stand-in end for open intervals; one day short of the last date so that
-# "end + 1 day" stays representable.
-OPEN_END = dt.date(9999, 12, 30)
+# Stand-in end for open intervals.  The day after it is no Python date, but
+# Spark can compare it, and it never leaves the plan.
+OPEN_END = dt.date(9999, 12, 31)
 
 
 def effective_segments(
@@ -48,10 +48,8 @@ def effective_segments(
     that window needs, and the filter reaches the dimension's scan.
     """
     keys = list(keys)
-    # least() skips NULLs, so the NULL test comes first: a NULL end stays NULL
-    # (never valid) unless open ends are asked for.
+    # A NULL end is never valid unless open ends are asked for.
     end_col = F.coalesce(F.col(end), F.lit(OPEN_END)) if open_end else F.col(end)
-    end_col = F.when(end_col.isNotNull(), F.least(end_col, F.lit(OPEN_END)))
     valid = (
         versions.select(
             *keys,
@@ -125,9 +123,3 @@ def expand_days(
         F.explode(day_series(F.greatest("seg_start", s), F.least("seg_end", e))).alias(day_col),
         *[c for c in segments.columns if c not in ("seg_start", "seg_end")],
     )
-
-
-def valid_on(start: str, end: str, day: Column, open_end: bool = False) -> Column:
-    """``start <= day <= end``; a NULL end is open only when asked."""
-    e = F.coalesce(F.col(end), F.lit(OPEN_END)) if open_end else F.col(end)
-    return (F.col(start) <= day) & (e >= day)

@@ -104,7 +104,7 @@ def account_assignment(accounts: DataFrame, ledger: DataFrame, report_date: dt.d
     return latest.join(chart, F.expr("try_cast(LEDGER_ACCOUNT AS INT)") == F.col("_chart_account")).drop("_chart_account")
 
 
-def _class_sums(cls_col: str, has_turn_zero: bool = True) -> list:
+def _class_sums(cls_col: str) -> list:
     out = []
     for m in MEASURES:
         src = F.col(_MEASURE_SOURCE[m])
