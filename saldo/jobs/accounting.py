@@ -94,10 +94,7 @@ def opening_balances_seed(
 
 def rolled_balances(t, start, end) -> DataFrame:
     """Daily balances from the snapshot of the day before ``start``."""
-    start, end = as_date(start), as_date(end)
-    turnover = T.turnover(t.postings, t.accounts, t.exchange_rates, start, end)
-    seed = B.seed_balances(t.opening_balances, t.exchange_rates, start - ONE_DAY)
-    return B.balance_range(turnover, t.accounts, seed, start, end)
+    return B.roll_forward(t.postings, t.accounts, t.exchange_rates, t.opening_balances, start, end).select(*B.BALANCE_COLUMNS)
 
 
 def account_balance_range(
@@ -181,14 +178,17 @@ def account_balance_range_compat(
     return ordered(staged, B.BALANCE_COLUMNS)
 
 
-def report_marts(t, wh: Warehouse, to_date: dt.date, balances_from: dt.date = QUARTER_START):
-    """Staged turnover and balance marts (snapshot day included) covering
-    ``balances_from`` .. ``to_date``; both are read by the report, so they are
-    written once instead of recomputed."""
+def report_marts(t, wh: Warehouse, report_dates, balances_from: dt.date = QUARTER_START):
+    """Staged turnover from ``balances_from`` on, and the balances of the days
+    that the reports of ``report_dates`` open and close with; both are read by
+    the report, so they are written once instead of recomputed."""
+    periods = [month_period(r) for r in report_dates]
+    to_date = max(p[1] for p in periods)
+    days = [day for p in periods for day in p[1:]]
     turnover = wh.stage(T.turnover(t.postings, t.accounts, t.exchange_rates, balances_from, to_date), "report_turnover")
     seed = B.seed_balances(t.opening_balances, t.exchange_rates, balances_from - ONE_DAY)
     balances = B.balance_range(turnover, t.accounts, seed, balances_from, to_date)
-    balances = wh.stage(seed.unionByName(balances), "report_balances")
+    balances = wh.stage(seed.unionByName(balances).where(F.col("on_date").isin(days)), "report_balances")
     return turnover, balances
 
 
@@ -196,7 +196,7 @@ def _report_job(name, plan, spark, source_dir, report_date, warehouse, write=Tru
     t, wh, log = setup(spark, source_dir, name, warehouse)
     _, to_date, _ = month_period(report_date)
     with log.run(name, str(report_date)):
-        turnover, balances = report_marts(t, wh, to_date)
+        turnover, balances = report_marts(t, wh, [report_date])
         df = plan(balances, turnover, t.accounts, t.ledger_accounts, report_date)
         if write:
             staged = wh.replace_dates(df, REPORT_MART, "TO_DATE", to_date, to_date)
@@ -264,11 +264,13 @@ def turnover_mode_audit(
 ) -> DataFrame:
     """Account-days where the legacy turnover differs from the correct one."""
     t, wh, log = setup(spark, source_dir, "turnover_mode_audit", warehouse)
-    d = T.turnover(t.postings, t.accounts, t.exchange_rates, start_date, end_date).select(
+    # Both modes start from the same totals.
+    totals = wh.stage(T.leg_totals(T.posting_legs(t.postings, start_date, end_date)), "leg_totals")
+    d = T.converted_totals(totals, t.accounts, t.exchange_rates, (start_date, end_date)).select(
         "on_date", "account_rk", F.col("credit_amount").alias("default_credit"), F.col("debet_amount").alias("default_debet")
     )
     c = (
-        T.turnover_compat(t.postings, t.opening_balances, t.exchange_rates, start_date, end_date)
+        T.converted_totals_compat(totals, t.opening_balances, t.exchange_rates)
         .groupBy("on_date", "account_rk")
         .agg(
             F.sum("credit_amount").cast(MONEY).alias("compat_credit"),
@@ -318,19 +320,11 @@ def close_month(t, wh: Warehouse, log: RunLog, report_date: dt.date | str) -> Da
             T.turnover(t.postings, t.accounts, t.exchange_rates, start, to_date), TURNOVER_MART, "on_date", start, to_date
         )
     with log.run("month_end_ledger_report:balances", f"{start - ONE_DAY}..{to_date}"):
-        seed = wh.replace_dates(
-            B.seed_balances(t.opening_balances, t.exchange_rates, SNAPSHOT_DATE), BALANCE_MART, "on_date", SNAPSHOT_DATE, SNAPSHOT_DATE
-        )
-        balances = wh.replace_dates(
-            B.balance_range(turnover, t.accounts, seed, start, to_date),
-            BALANCE_MART,
-            "on_date",
-            start,
-            to_date,
-            reads_target=True,
-        )
+        seed = B.seed_balances(t.opening_balances, t.exchange_rates, SNAPSHOT_DATE)
+        balances = seed.unionByName(B.balance_range(turnover, t.accounts, seed, start, to_date))
+        balances = wh.replace_dates(balances, BALANCE_MART, "on_date", SNAPSHOT_DATE, to_date)
     with log.run("month_end_ledger_report:report", str(report_date)):
-        report = L.ledger_report(seed.unionByName(balances), turnover, t.accounts, t.ledger_accounts, report_date)
+        report = L.ledger_report(balances, turnover, t.accounts, t.ledger_accounts, report_date)
         staged = wh.replace_dates(report, REPORT_MART, "TO_DATE", to_date, to_date)
     return ordered(staged, L.REPORT_COLUMNS)
 
@@ -364,7 +358,7 @@ def quarterly_ledger_reports(
     t, wh, log = setup(spark, source_dir, "quarterly_ledger_reports", warehouse)
     ends = [month_period(r)[1] for r in report_dates]
     with log.run("quarterly_ledger_reports", ",".join(map(str, report_dates))):
-        turnover, balances = report_marts(t, wh, max(ends))
+        turnover, balances = report_marts(t, wh, report_dates)
         reports = None
         for r in report_dates:
             one = L.ledger_report(balances, turnover, t.accounts, t.ledger_accounts, r)
@@ -385,8 +379,6 @@ def currency_positions(
     t, wh, log = setup(spark, source_dir, "currency_positions", warehouse)
     start, end = as_date(start_date), as_date(end_date)
     with log.run("currency_positions", f"{start}..{end}"):
-        turnover = T.turnover(t.postings, t.accounts, t.exchange_rates, start, end)
-        seed = B.seed_balances(t.opening_balances, t.exchange_rates, start - ONE_DAY)
-        detailed = B.balance_range_detailed(turnover, t.accounts, seed, start, end)
+        detailed = B.roll_forward(t.postings, t.accounts, t.exchange_rates, t.opening_balances, start, end)
         staged = wh.replace_dates(B.currency_positions(detailed), "dm/currency_positions", "on_date", start, end)
     return ordered(staged, ["on_date", "currency_rk", "char_type", "accounts", "balance_out", "balance_out_rub"])

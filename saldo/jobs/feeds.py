@@ -3,40 +3,65 @@ the nightly load that runs them all."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.jobs.common import current_table, ordered, setup
+from saldo.jobs.common import ordered, setup
 from saldo.operators.storage import Warehouse
 from saldo.plans import loads as LD
 from saldo.plans.marts import DICTIONARY_COLUMNS, currency_dictionary
 from saldo.schemas import TableSpec
 from saldo.sources import feeds as FD
 
-# Warehouse tables the loads write, per feed.
+# Per feed: the source table, the warehouse table its load writes and the date
+# that partitions it.  Rates, currencies and the ledger chart are small.
 DETAIL_TARGETS = {
-    "ft_balance_f": ("opening_balances", "ds/opening_balances"),
-    "ft_posting_f": ("postings", "ds/postings"),
-    "md_account_d": ("accounts", "ds/accounts"),
-    "md_currency_d": ("currencies", "ds/currencies"),
-    "md_exchange_rate_d": ("exchange_rates", "ds/exchange_rates"),
-    "md_ledger_account_s": ("ledger_accounts", "ds/ledger_accounts"),
+    "ft_balance_f": ("opening_balances", "ds/opening_balances", "on_date"),
+    "ft_posting_f": ("postings", "ds/postings", None),
+    "md_account_d": ("accounts", "ds/accounts", "data_actual_date"),
+    "md_currency_d": ("currencies", "ds/currencies", None),
+    "md_exchange_rate_d": ("exchange_rates", "ds/exchange_rates", None),
+    "md_ledger_account_s": ("ledger_accounts", "ds/ledger_accounts", None),
 }
 
 
 def load_detail(t, wh: Warehouse, spec: FD.FeedSpec, feed_lines: DataFrame) -> LD.LoadResult:
-    """Run one detail load and write its table and quarantine."""
-    source_name, table = DETAIL_TARGETS[spec.prefix]
+    """Parse a feed once, write its quarantine and load its table."""
+    source_name, table, date_col = DETAIL_TARGETS[spec.prefix]
+    if spec is FD.POSTING_FEED:
+        feed_lines = LD.newest_delivery(feed_lines, spec)
+    parsed = wh.stage(FD.parse_feed(feed_lines, spec), f"parsed/{spec.prefix}")
+    rejected = wh.write(FD.rejected(parsed), f"logs/quarantine/{spec.prefix}")
     if spec is FD.POSTING_FEED:
-        result = LD.refresh_postings(feed_lines)
+        loaded = wh.write(FD.accepted(parsed, spec).select(*spec.table.names), table)
     elif spec is FD.CURRENCY_FEED:
         # The currency table starts empty and is filled from its feed alone.
-        result = LD.upsert_feed(feed_lines, spec, wh.read(table))
+        loaded = upsert_table(wh, parsed, spec, table, wh.spark.createDataFrame([], spec.table.ddl))
     else:
-        result = LD.upsert_feed(feed_lines, spec, current_table(wh, table, t.read(source_name)))
-    result.rejected = wh.overwrite(result.rejected, f"logs/quarantine/{spec.prefix}")
-    result.table = ordered(wh.overwrite(result.table, table), spec.table.names)
-    return result
+        loaded = upsert_table(wh, parsed, spec, table, t.read(source_name), date_col)
+    return LD.LoadResult(ordered(loaded, spec.table.names), rejected, parsed)
+
+
+def upsert_table(
+    wh: Warehouse, parsed: DataFrame, spec: FD.FeedSpec, table: str, source: DataFrame, date_col: str | None = None
+) -> DataFrame:
+    """Upsert parsed lines into a warehouse table, which starts from ``source``.
+
+    A table partitioned by ``date_col`` keeps the files of all dates that no
+    accepted line has.  The list of dates is bounded by the calendar.
+    """
+    current = wh.read(table)
+    if current is None:
+        return wh.write(LD.upsert_lines(parsed, spec, source), table, date_col)
+    if date_col is None:
+        return wh.overwrite(LD.upsert_lines(parsed, spec, current), table)
+    days = [r[0] for r in FD.accepted(parsed, spec).select(date_col).distinct().collect()]
+    touched = current.where(F.col(date_col).isin(days))
+    wh.replace_days(LD.upsert_lines(parsed, spec, touched), table, date_col, days, reads_target=True)
+    return wh.read(table)
 
 
 def _load_job(name: str, spec: FD.FeedSpec, spark, source_dir, warehouse) -> DataFrame:
@@ -77,24 +102,27 @@ def load_ledger_accounts(spark: SparkSession, source_dir: str, warehouse: Wareho
 
 
 def nightly_feed_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """The nightly load: the six detail feeds into their tables, each load
-    independent (one failing does not stop the others) and logged.
+    """The nightly load: the six detail feeds into their tables side by side,
+    each load independent (one failing does not stop the others) and logged.
 
     Returns one row per target with the data lines the load applied, the
     lines it rejected and the target's rows afterwards.
     """
     t, wh, log = setup(spark, source_dir, "nightly_feed_load", warehouse)
-    summary = []
-    for spec in FD.DETAIL_FEEDS:
+
+    def load(spec: FD.FeedSpec) -> tuple:
         target = DETAIL_TARGETS[spec.prefix][0]
         try:
             with log.run(f"nightly_feed_load:{target}", spec.prefix):
                 result = load_detail(t, wh, spec, t.feed_lines)
-                # Quarantine and table counts come from their written copies.
-                read = result.lines.agg(F.count(F.lit(1))).first()[0]
-                summary.append((target, read, result.rejected.count(), result.table.count()))
+                return target, result.lines.count(), result.rejected.count(), result.table.count()
         except Exception:  # the run log holds the error; the other loads go on
-            summary.append((target, None, None, None))
+            return target, None, None, None
+
+    with ThreadPoolExecutor(len(FD.DETAIL_FEEDS)) as pool:
+        # Wrapped one by one, as each thread needs its own copy of Spark's job properties.
+        loads = [pool.submit(inheritable_thread_target(wh.spark)(load), spec) for spec in FD.DETAIL_FEEDS]
+        summary = [done.result() for done in loads]
     schema = "target string, lines_read bigint, lines_rejected bigint, rows_after bigint"
     return spark.createDataFrame(summary, schema)
 
@@ -103,7 +131,7 @@ def feed_quarantine(spark: SparkSession, source_dir: str, warehouse: Warehouse |
     """Every delivered detail-feed line the loads reject, with the reason."""
     t, wh, log = setup(spark, source_dir, "feed_quarantine", warehouse)
     with log.run("feed_quarantine"):
-        staged = wh.overwrite(LD.quarantine(t.feed_lines), "logs/quarantine/all")
+        staged = wh.write(LD.quarantine(t.feed_lines), "logs/quarantine/all")
     return ordered(staged, ["file_name", "line_no", "reason"])
 
 

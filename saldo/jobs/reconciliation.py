@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saldo.functions.columns import month_period
 from saldo.jobs.accounting import report_marts, rolled_balances
 from saldo.jobs.common import QUARTER_END, QUARTER_START, setup
 from saldo.operators.storage import Warehouse
@@ -48,6 +47,6 @@ def ledger_balance_reconciliation(
     their closing balance."""
     t, wh, log = setup(spark, source_dir, "ledger_balance_reconciliation", warehouse)
     with log.run("ledger_balance_reconciliation", str(report_date)):
-        turnover, balances = report_marts(t, wh, month_period(report_date)[1])
+        turnover, balances = report_marts(t, wh, [report_date])
         found = wh.stage(R.ledger_balance_reconciliation(balances, turnover, t.accounts, report_date), "ledger_balance_reconciliation")
     return found

@@ -3,8 +3,8 @@
 Tables are Parquet folders below one root, which must be shared storage on a
 cluster (see :func:`saldo.session.shared_root`).  Parquet has no MERGE,
 UPDATE or DELETE, and overwriting a folder while reading from it destroys the
-data, so every rewrite first stages its result under a fresh name and then
-overwrites the target from the staged copy.  The staged copy also cuts the
+data, so a rewrite that reads its target first stages the result under a fresh
+name and then overwrites the target from the staged copy.  The staged copy also cuts the
 plan's lineage: a lost executor recomputes from it, not from the raw inputs.
 """
 
@@ -54,18 +54,25 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def overwrite(self, df: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
-        """Replace the whole table with ``df`` (staged first); return the table."""
-        staged = self.stage(df, table)
+    def write(self, df: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
+        """Replace the whole table with ``df``, which must not read it; return
+        the table."""
         if partition_by:
             # A full refresh must drop every old partition, not only rewritten
             # ones; rebalancing by the partition column keeps one or a few
             # files per value.
-            staged.hint("rebalance", partition_by).write.mode("overwrite").option(
+            df.hint("rebalance", partition_by).write.mode("overwrite").option(
                 "partitionOverwriteMode", "static"
             ).partitionBy(partition_by).parquet(self.path(table))
         else:
-            staged.write.mode("overwrite").parquet(self.path(table))
+            df.write.mode("overwrite").parquet(self.path(table))
+        return self.spark.read.schema(df.schema).parquet(self.path(table))
+
+    def overwrite(self, df: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
+        """Replace the whole table with ``df``, which may read it and is staged
+        first; return the staged rows."""
+        staged = self.stage(df, table)
+        self.write(staged, table, partition_by)
         return staged
 
     def start(self, df: DataFrame, table: str) -> DataFrame:

@@ -63,11 +63,9 @@ def effective_segments(
     if within is not None:
         lo, hi = as_date(within[0]), as_date(within[1])
         valid = valid.where((F.col("_vs") <= F.lit(hi)) & (F.col("_ve") >= F.lit(lo)))
-    bounds = (
-        valid.select(*keys, F.col("_vs").alias("_b"))
-        .unionByName(valid.select(*keys, F.date_add("_ve", 1).alias("_b")))
-        .distinct()
-    )
+    # Partitioned by key once, for the distinct bounds, the window and the join.
+    valid = valid.repartition(*keys)
+    bounds = valid.select(*keys, F.explode(F.array("_vs", F.date_add("_ve", 1))).alias("_b")).distinct()
     w = Window.partitionBy(*keys).orderBy("_b")
     segments = bounds.withColumn("_nb", F.lead("_b").over(w)).where(F.col("_nb").isNotNull())
     segments = segments.select(*keys, F.col("_b").alias("seg_start"), F.date_sub("_nb", 1).alias("seg_end"))

@@ -31,25 +31,26 @@ from saldo.functions.columns import (
     to_rub,
 )
 from saldo.operators.temporal import effective_segments, expand_days, match_segment
-from saldo.plans.turnover import ACCOUNT_TURNOVER_DAY_COMPAT_SQL, rate_segments
+from saldo.plans.turnover import ACCOUNT_TURNOVER_DAY_COMPAT_SQL, leg_totals, posting_legs, rate_segments
 
 BALANCE_COLUMNS = ["on_date", "account_rk", "balance_out", "balance_out_rub"]
 def _zero():
     return F.lit(0).cast(MONEY)
 
 
-def seed_balances(opening_balances: DataFrame, rates: DataFrame, seed_date: dt.date | str) -> DataFrame:
+def seed_balances(opening_balances: DataFrame, rates: DataFrame, seed_date: dt.date | str, within=None) -> DataFrame:
     """Snapshot rows of ``seed_date`` with rouble values.
 
     The rate is the one valid on the snapshot date for the row's currency
     (latest start if several, a NULL end never matching); no rate, a NULL rate
-    or a NULL currency converts at 1.  A NULL balance stays NULL.
+    or a NULL currency converts at 1.  A NULL balance stays NULL.  ``within``
+    widens the days of the rates, to share them with another match.
     """
     seed = opening_balances.where(F.col("on_date") == F.lit(as_date(seed_date)))
     # Rates are bounded by currencies x rate intervals, whatever the data volume.
     day = as_date(seed_date)
     rated = match_segment(
-        seed, rate_segments(rates, (day, day)), [("currency_rk", "currency_rk")], "on_date", prefix="r_", broadcast=True
+        seed, rate_segments(rates, within or (day, day)), [("currency_rk", "currency_rk")], "on_date", prefix="r_", broadcast=True
     )
     return rated.select(
         "on_date",
@@ -174,7 +175,11 @@ def _day_rows(grid: DataFrame, turnover: DataFrame, seed: DataFrame, start: dt.d
         )
         .where(F.col("_valid") == 1)
     )
-    return merged.withColumn(
+    return merged
+
+
+def _with_movements(days: DataFrame) -> DataFrame:
+    return days.withColumn(
         "mov", signed_movement("char_type", F.coalesce("t_db", _zero()), F.coalesce("t_cr", _zero()))
     ).withColumn("mov_rub", signed_movement("char_type", F.coalesce("t_db_rub", _zero()), F.coalesce("t_cr_rub", _zero())))
 
@@ -206,10 +211,49 @@ def balance_range_detailed(
     ``currency_rk`` kept on each row."""
     start, end = as_date(start), as_date(end)
     grid = valid_account_days(accounts, start, end, payload=("char_type", "currency_rk"))
-    rows = _day_rows(grid, turnover.where(F.col("on_date").between(start, end)), seed, start)
+    rows = _with_movements(_day_rows(grid, turnover.where(F.col("on_date").between(start, end)), seed, start))
     return _chain(rows, start, ["account_rk"], None).select(*BALANCE_COLUMNS, "char_type", "currency_rk")
 
 
+def roll_forward(
+    postings: DataFrame,
+    accounts: DataFrame,
+    rates: DataFrame,
+    opening_balances: DataFrame,
+    start: dt.date | str,
+    end: dt.date | str,
+) -> DataFrame:
+    """:func:`balance_range_detailed` straight from postings and snapshots.
+
+    The account version valid on a day gives its side and the currency of its
+    turnover, so versions are matched once, and amounts are converted after
+    turnover and versions have met.
+    """
+    start, end = as_date(start), as_date(end)
+    eve = start - dt.timedelta(days=1)
+    seed = seed_balances(opening_balances, rates, eve, within=(eve, end))
+    grid = valid_account_days(accounts, start, end, payload=("char_type", "currency_rk"))
+    totals = leg_totals(posting_legs(postings, start, end)).select(
+        "on_date",
+        "account_rk",
+        F.col("credit_sum").alias("credit_amount"),
+        F.col("debet_sum").alias("debet_amount"),
+        F.lit(None).cast(MONEY).alias("credit_amount_rub"),
+        F.lit(None).cast(MONEY).alias("debet_amount_rub"),
+    )
+    days = match_segment(
+        _day_rows(grid, totals, seed, start),
+        rate_segments(rates, (eve, end)),
+        [("currency_rk", "currency_rk")],
+        "on_date",
+        prefix="r_",
+        broadcast=True,
+    )
+    for amount in ("t_cr", "t_db"):
+        days = days.withColumn(f"{amount}_rub", to_rub(F.coalesce(amount, _zero()), "r_reduced_cource"))
+    return _chain(_with_movements(days), start, ["account_rk"], None).select(*BALANCE_COLUMNS, "char_type", "currency_rk")
+
+
 def balance_step(
     day: dt.date | str,
     previous: DataFrame,

@@ -29,38 +29,15 @@ class LoadResult:
     added: DataFrame | None = None
 
 
-def upsert_feed(feed_lines: DataFrame, spec: FD.FeedSpec, target: DataFrame | None) -> LoadResult:
-    """Parse, validate and upsert every file of the feed into ``target``
-    (an empty table when None) on the table's key."""
-    parsed = FD.parse_feed(feed_lines, spec)
-    good = FD.accepted(parsed, spec)
-    spark = feed_lines.sparkSession
-    if target is None:
-        target = spark.createDataFrame([], spec.table.ddl)
-    merged = upsert(conform(target, spec.table), good, spec.table.key, FD.ORDER_COLUMNS, spec.table.names)
-    return LoadResult(merged, FD.rejected(parsed), parsed)
-
-
-def key_date_column(spec: FD.FeedSpec) -> str:
-    """The date column of the table key; detail tables are partitioned by it."""
-    types = dict(spec.table.columns)
-    return next(c for c in spec.table.key if types[c] == "date")
+def upsert_lines(parsed: DataFrame, spec: FD.FeedSpec, target: DataFrame) -> DataFrame:
+    """``target`` with the accepted ones of the parsed lines upserted on its key."""
+    return upsert(conform(target, spec.table), FD.accepted(parsed, spec), spec.table.key, FD.ORDER_COLUMNS, spec.table.names)
 
 
-def upsert_feed_days(feed_lines: DataFrame, spec: FD.FeedSpec, target: DataFrame) -> tuple[LoadResult, list]:
-    """Like :func:`upsert_feed`, restricted to the key dates the feed touches.
-
-    Returns the merged rows of those dates only, plus the dates, so that a
-    date-partitioned table rewrites just those partitions.  The list of dates
-    is bounded by the calendar, not by the data.
-    """
-    date_col = key_date_column(spec)
+def upsert_feed(feed_lines: DataFrame, spec: FD.FeedSpec, target: DataFrame) -> LoadResult:
+    """Parse, validate and upsert every file of the feed into ``target``."""
     parsed = FD.parse_feed(feed_lines, spec)
-    good = FD.accepted(parsed, spec)
-    days = [r[0] for r in good.select(date_col).distinct().collect()]
-    touched = conform(target, spec.table).where(F.col(date_col).isin(days))
-    merged = upsert(touched, good, spec.table.key, FD.ORDER_COLUMNS, spec.table.names)
-    return LoadResult(merged, FD.rejected(parsed), parsed), days
+    return LoadResult(upsert_lines(parsed, spec, target), FD.rejected(parsed), parsed)
 
 
 def newest_delivery(feed_lines: DataFrame, spec: FD.FeedSpec) -> DataFrame:

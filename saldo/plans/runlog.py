@@ -7,6 +7,7 @@ a run that died keeps its start event with no end.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 from contextlib import contextmanager
 
@@ -26,12 +27,15 @@ class RunLog:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        # Spark cannot commit two appends to one folder at the same time.
+        self.appending = threading.Lock()
 
     def event(self, run_id: str, job: str, event: str, level: str, message: str) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         row = [(run_id, job, event, level, message, now)]
         df = self.warehouse.spark.createDataFrame(row, EVENT_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(self.warehouse.path(EVENTS_TABLE))
+        with self.appending:
+            df.coalesce(1).write.mode("append").parquet(self.warehouse.path(EVENTS_TABLE))
 
     @contextmanager
     def run(self, job: str, message: str = ""):

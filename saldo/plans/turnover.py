@@ -122,9 +122,15 @@ def turnover_detailed(
     """:func:`turnover` with ``attributes`` of the account version valid that
     day (``currency_rk`` among them) and the rate found, ``reduced_cource``,
     NULL where the amounts were converted at 1 for want of one."""
-    totals = leg_totals(posting_legs(postings, start, end))
     # Only versions and rates overlapping the range can apply to its days.
     within = (start, end) if start is not None and end is not None else None
+    return converted_totals(leg_totals(posting_legs(postings, start, end)), accounts, rates, within, attributes)
+
+
+def converted_totals(
+    totals: DataFrame, accounts: DataFrame, rates: DataFrame, within=None, attributes: tuple[str, ...] = ("currency_rk",)
+) -> DataFrame:
+    """Turnover from the totals of :func:`leg_totals`, whose days lie ``within``."""
     segs = account_currency_segments(accounts, attributes, within=within)
     with_ccy = match_segment(totals, segs, [("account_rk", "account_rk")], "on_date", prefix="a_")
     # Rates are bounded by currencies x rate intervals, whatever the data volume.
@@ -163,8 +169,14 @@ def turnover_compat(
     """
     if start is not None and end is not None and as_date(start) > as_date(end):
         return postings.sparkSession.createDataFrame([], _turnover_schema())
-    totals = leg_totals(posting_legs(postings, start, end)).where((F.col("n_credit") >= 1) & (F.col("n_debet") >= 1))
-    snapshot = opening_balances.select("account_rk", F.col("currency_rk").alias("s_currency_rk"))
+    return converted_totals_compat(leg_totals(posting_legs(postings, start, end)), opening_balances, rates)
+
+
+def converted_totals_compat(totals: DataFrame, opening_balances: DataFrame, rates: DataFrame) -> DataFrame:
+    """The legacy turnover from the totals of :func:`leg_totals`."""
+    totals = totals.where((F.col("n_credit") >= 1) & (F.col("n_debet") >= 1))
+    # Snapshots of many days mostly repeat an account's currency.
+    snapshot = opening_balances.groupBy("account_rk", F.col("currency_rk").alias("s_currency_rk")).agg(F.count(F.lit(1)).alias("copies"))
     paired = totals.join(snapshot, "account_rk")
     r = rates.select(
         F.col("currency_rk").alias("r_currency_rk"),
@@ -177,7 +189,7 @@ def turnover_compat(
     with_rate = paired.join(F.broadcast(r), cond, "left")
     rate = F.coalesce(F.col("r_rate"), F.lit(1).cast("decimal(14,8)"))
     grouped = with_rate.groupBy("on_date", "account_rk", "credit_sum", "n_credit", "debet_sum", "n_debet", rate.alias("rate")).agg(
-        F.count(F.lit(1)).alias("pairs")
+        F.sum("copies").alias("pairs")
     )
     credit = times_count(times_count("credit_sum", "n_debet"), "pairs")
     debet = times_count(times_count("debet_sum", "n_credit"), "pairs")

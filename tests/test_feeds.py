@@ -11,12 +11,13 @@ import tempfile
 from conftest import rows_of
 from handmade import D, money
 
-from saldo.jobs.feeds import load_accounts, load_balances
+from saldo.jobs.feeds import load_accounts, load_balances, nightly_feed_load
 from saldo.operators.merge import append_new_dates
 from saldo.operators.storage import Warehouse
 from saldo.plans import loads as LD
 from saldo.plans.marts import currency_dictionary
-from saldo.schemas import FEED_LINES, OPENING_BALANCES, PRODUCTS
+from saldo.plans.runlog import RunLog
+from saldo.schemas import ACCOUNTS, FEED_LINES, LEDGER_ACCOUNTS, OPENING_BALANCES, PRODUCTS
 from saldo.sources import feeds as FD
 from saldo.sources.tables import Tables
 
@@ -141,7 +142,7 @@ def test_insert_if_absent_blocks_whole_dates(spark):
     assert append_new_dates(target.unionByName(new), incoming, "effective_from_date").count() == 0
 
 
-def test_load_job_rerun_rewrites_only_touched_days_and_changes_nothing(spark, sf001):
+def test_load_job_rerun_changes_nothing(spark, sf001):
     t = Tables(spark, sf001)
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="saldo-wh-"))
     expected = rows_of(LD.upsert_feed(t.feed_lines, FD.BALANCE_FEED, t.opening_balances).table)
@@ -161,3 +162,54 @@ def test_posting_feed_drift_counts_copies_both_ways(spark):
     )
     got = sorted((r.side, r.oper_date.day, r.copies) for r in LD.posting_feed_drift(table, lines).collect())
     assert got == [("feed_only", 10, 1), ("table_only", 9, 2)]
+
+
+def delivered(spark, folder, tables, files):
+    """A source folder with the given tables and feed lines."""
+    for spec, rows in tables:
+        spark.createDataFrame(rows, spec.ddl).write.parquet(f"{folder}/{spec.name}.parquet")
+    made = {f"{spec.prefix}/1.csv": (T1, [";".join(spec.table.names), *lines], spec.charset) for spec, lines in files}
+    feed(spark, made).write.parquet(f"{folder}/feed_lines.parquet")
+
+
+def test_second_load_keeps_the_files_of_untouched_dates(spark, tmp_path):
+    old, new = D(2017, 12, 31), D(2018, 1, 31)
+    balances = [(old, 1, 34, money(1)), (new, 1, 34, money(2))]
+    delivered(spark, tmp_path / "in", [(OPENING_BALANCES, balances)], [(FD.BALANCE_FEED, ["31.12.2017;1;34;5", "31.12.2017;2;34;6"])])
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+
+    def load():
+        rows = rows_of(load_balances(spark, str(tmp_path / "in"), warehouse=wh))
+        assert rows == sorted([(old, 1, 34, money(5)), (old, 2, 34, money(6)), (new, 1, 34, money(2))], key=repr)
+        files = wh.read("ds/opening_balances").inputFiles()
+        return {f for f in files if str(old) in f}, {f for f in files if str(new) in f}
+
+    (touched, kept), (touched_again, kept_again) = load(), load()
+    assert kept and kept == kept_again
+    assert touched and touched.isdisjoint(touched_again)
+
+
+def test_nightly_load_finishes_the_other_loads_when_one_fails(spark, tmp_path):
+    # The rate table is missing, so the load of rates fails.
+    tables = [(OPENING_BALANCES, [(D(2017, 12, 31), 9, 34, money(1))]), (ACCOUNTS, []), (LEDGER_ACCOUNTS, [])]
+    files = [
+        (FD.BALANCE_FEED, ["31.12.2017;1;34;10.5", "31.12.2017;2;34;x"]),
+        (FD.POSTING_FEED, ["9-1-2018;1;2;5;5", "9-1-2018;1;2;5;5"]),
+        (FD.ACCOUNT_FEED, ["2018-01-01;2018-12-31;1;30110810300000000001;А;34;643"]),
+        (FD.CURRENCY_FEED, ["34;2018-01-01;;643;RUB", "34;2018-01-01;;643;RUR"]),
+        (FD.RATE_FEED, ["2018-01-01;2018-12-31;34;1.5;643"]),
+        (FD.LEDGER_FEED, ["А;Name;1;Section;Sub;301;Ledger;30110;Name;А;2018-01-01;"]),
+    ]
+    delivered(spark, tmp_path / "in", tables, files)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    got = {tuple(r) for r in nightly_feed_load(spark, str(tmp_path / "in"), warehouse=wh).collect()}
+    assert got == {
+        ("opening_balances", 2, 1, 2),
+        ("postings", 2, 0, 2),
+        ("accounts", 1, 0, 1),
+        ("currencies", 2, 0, 1),
+        ("exchange_rates", None, None, None),
+        ("ledger_accounts", 1, 0, 1),
+    }
+    events = [r.event for r in RunLog(wh).events().collect()]
+    assert (events.count("start"), events.count("end"), events.count("error")) == (6, 5, 1)
