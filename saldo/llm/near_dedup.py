@@ -8,9 +8,9 @@ that share 80 % of their shingles miss each other about once in a million.
 
 Pairs that meet are confirmed on their full shingle sets.  Documents with
 equal sets are one class and are compared once.  Under a key, every class is
-compared with one hub first, not with all others.  Classes that this leaves in
-different components are then compared in blocks of bounded size, and a block
-reports no more links than it has members.
+compared with one hub first, not with all others.  Classes that this leaves
+outside the hub's component are then compared with all classes of the hub, in
+blocks of bounded size, and a block reports no more links than it has members.
 """
 
 from __future__ import annotations
@@ -175,17 +175,25 @@ def links_across(met: DataFrame, labels: DataFrame, texts: DataFrame, width: int
     """Links between classes that share a hub but not a component."""
     members = met.select("hub", "leader").distinct().join(labels, F.col("leader") == F.col("node"), "left")
     members = members.select("hub", "leader", F.coalesce("component", "leader").alias("component"))
-    # Two members are the hub and a class that was compared with it.
+    # Members in the hub's own component are linked already: they are compared
+    # with the others, but not with each other.  Two members are the hub and a
+    # class that was compared with it.
+    own = members.where("hub = leader").select("hub", F.col("component").alias("main"))
+    members = members.join(own, "hub").withColumn("apart", F.col("component") != F.col("main"))
+    apart = F.count(F.when(F.col("apart"), 1))
     groups = (
         members.groupBy("hub")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("n > 2 and low != high")
-        .select("hub", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+        .agg(F.count(F.lit(1)).alias("n"), apart.alias("n_apart"))
+        .where("n > 2 and n_apart > 0")
+        .select("hub", *[F.ceil(n / BLOCK).cast("int").alias(name) for n, name in ((F.col("n_apart"), "few"), (F.col("n") - F.col("n_apart"), "many"))])
     )
-    # Every two blocks of a hub meet in one group.
-    mine = F.pmod(F.xxhash64("leader"), F.col("blocks")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda y: (y != F.col("mine")) | (F.col("blocks") == 1))
-    placed = members.join(groups, "hub").withColumn("mine", mine).withColumn("other", F.explode(others))
+    # Blocks are numbered from 0, those of the hub's component last.  Every block
+    # of the others meets every block in one group.
+    placed = members.join(groups, "hub")
+    mine = F.when(F.col("apart"), F.pmod(F.xxhash64("leader"), F.col("few"))).otherwise(F.col("few") + F.pmod(F.xxhash64("leader"), F.col("many"))).cast("int")
+    last = F.when(F.col("apart"), F.col("few") + F.col("many")).otherwise(F.col("few")) - 1
+    others = F.filter(F.sequence(F.lit(0), last), lambda y: y != F.col("mine"))
+    placed = placed.withColumn("mine", mine).withColumn("other", F.explode(others))
     placed = placed.select("hub", F.least("mine", "other").alias("one"), F.greatest("mine", "other").alias("two"), F.col("leader").alias("doc_id"), "component")
     kind = met.schema["leader"].dataType.simpleString()
 
