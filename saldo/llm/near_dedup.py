@@ -178,18 +178,20 @@ def links_across(met: DataFrame, labels: DataFrame, texts: DataFrame, width: int
     # Members in the hub's own component are linked already: they are compared
     # with the others, but not with each other.  Two members are the hub and a
     # class that was compared with it.
-    own = members.where("hub = leader").select("hub", F.col("component").alias("main"))
-    members = members.join(own, "hub").withColumn("apart", F.col("component") != F.col("main"))
-    apart = F.count(F.when(F.col("apart"), 1))
+    parts = members.groupBy("hub", "component").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("hub") == F.col("leader")).alias("own"))
     groups = (
-        members.groupBy("hub")
-        .agg(F.count(F.lit(1)).alias("n"), apart.alias("n_apart"))
-        .where("n > 2 and n_apart > 0")
-        .select("hub", *[F.ceil(n / BLOCK).cast("int").alias(name) for n, name in ((F.col("n_apart"), "few"), (F.col("n") - F.col("n_apart"), "many"))])
+        parts.groupBy("hub")
+        .agg(
+            F.max(F.when(F.col("own"), F.col("component"))).alias("main"),
+            F.sum(F.when(F.col("own"), F.col("n"))).alias("n_main"),
+            F.sum(F.when(~F.col("own"), F.col("n"))).alias("n_apart"),
+        )
+        .where("n_apart > 0 and n_main + n_apart > 2")
+        .select("hub", "main", *[F.ceil(F.col(n) / BLOCK).cast("int").alias(name) for n, name in (("n_apart", "few"), ("n_main", "many"))])
     )
     # Blocks are numbered from 0, those of the hub's component last.  Every block
     # of the others meets every block in one group.
-    placed = members.join(groups, "hub")
+    placed = members.join(groups, "hub").withColumn("apart", F.col("component") != F.col("main"))
     mine = F.when(F.col("apart"), F.pmod(F.xxhash64("leader"), F.col("few"))).otherwise(F.col("few") + F.pmod(F.xxhash64("leader"), F.col("many"))).cast("int")
     last = F.when(F.col("apart"), F.col("few") + F.col("many")).otherwise(F.col("few")) - 1
     others = F.filter(F.sequence(F.lit(0), last), lambda y: y != F.col("mine"))
