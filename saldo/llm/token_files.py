@@ -67,7 +67,7 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text and the end id, as bytes."""
-        cut = [[text] if BLANK_RUN.search(text) else text.replace(" ", "\0 ").split("\0") for text in (t or "" for t in texts)]
+        cut = [CUT.split(text) if BLANK_RUN.search(text) else text.replace(" ", "\0 ").split("\0") for text in (t or "" for t in texts)]
         self.learn({piece for text in cut for piece in text})
         get = self.known.__getitem__
         return [b"".join(map(get, text)) + self.end for text in cut]
@@ -81,8 +81,10 @@ VISIBLE = {byte: 256 + i for i, byte in enumerate(HIDDEN)}
 # Texts with runs of white space, whose last space goes to the word after it.
 BLANK_RUN = re.compile(r"\s\s|\0")
 # Between a letter or number and a full stop, comma or line feed after it, before
-# a line feed after these, after a line feed, and before a single space.
-CUT = re.compile(r"(?<=[^\W\d_])(?=[.,\n])|(?<=[.,])(?=\n)|(?<=\n)(?=\S)|(?<=\S)(?= \S)")
+# a line feed after these, after a line feed that ends a line with text, and before
+# a single space.  Longer white space keeps what follows it: its last character
+# may be a token of its own only there.
+CUT = re.compile(r"(?<=[^\W\d_])(?=[.,\n])|(?<=[.,])(?=\n)|(?<=\S\n)(?=\S)|(?<=\S)(?= \S)")
 
 
 @lru_cache(maxsize=1)
