@@ -5,9 +5,8 @@ counted per host.  Lines above the limits are boilerplate: they are removed,
 and a document left with little else is rejected.
 
 Copies of one document must not make its lines look like boilerplate.  So
-documents are told apart by the lowest hash among their other lines, which
-copies and most edited copies share, and a line is boilerplate only if at
-least half of the documents that hold it differ.
+documents with the same set of lines count once.  An edited copy is a document
+of its own: lines cannot tell it from a page that is mostly template.
 """
 
 from __future__ import annotations
@@ -91,15 +90,13 @@ def frequent_lines(lines: DataFrame, max_documents: int) -> DataFrame:
     """Host and hash of the lines that more than ``max_documents`` different
     documents of one host hold.  ``lines`` has ``host`` and ``hashes``, a
     document's line hashes."""
-    lowest = F.slice(F.array_sort("hashes"), 1, 2)
-    held = lines.select("host", lowest.alias("lowest"), F.explode("hashes").alias("line"))
-    other = F.when(F.get("lowest", F.lit(0)) == F.col("line"), F.get("lowest", F.lit(1))).otherwise(F.get("lowest", F.lit(0)))
+    held = lines.select("host", F.xxhash64(F.array_sort("hashes")).alias("document"), F.explode("hashes").alias("line"))
     return (
-        held.groupBy("host", "line", other.alias("other"))
-        .agg(F.count(F.lit(1)).alias("holders"))
+        held.groupBy("host", "line", "document")
+        .count()
         .groupBy("host", "line")
-        .agg(F.count(F.lit(1)).alias("documents"), F.sum("holders").alias("holders"))
-        .where((F.col("documents") > max_documents) & (F.col("documents") * 2 >= F.col("holders")))
+        .agg(F.count(F.lit(1)).alias("documents"))
+        .where(F.col("documents") > max_documents)
         .select("host", "line")
     )
 
