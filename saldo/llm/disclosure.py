@@ -1,10 +1,10 @@
 """Personal data, and the terms that give it away.
 
-E-mail and IP addresses, card and phone numbers are found by their form.  What
-stands next to them can reveal them too: a nickname that hardly ever occurs
-without one phone number discloses the number wherever it is written.  So
-terms near each value are counted over the corpus.  If a term leaves at most
-one bit of doubt which value it goes with, it is generalised; with almost no
+E-mail and IP addresses, card and phone numbers are found by their form.  Other
+words can reveal them too: a nickname that hardly ever occurs in a document
+without one phone number discloses the number wherever it is written.  So the
+documents that hold a term and a value are counted, and those that hold the
+term.  If a term leaves at most one bit of doubt which value it goes with, it is generalised; with almost no
 doubt left, it is removed.
 """
 
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -86,50 +85,59 @@ def hashed(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hash_words(pa.array(texts, pa.string()), NOT_ALPHANUMERIC, lower=True)
 
 
-def neighbours(batch: pa.RecordBatch, reach: int) -> dict:
-    """The terms within ``reach`` words of each value, with the value's hash."""
-    texts = batch.column("text").to_pylist()
-    near = [[] for _ in texts]
-    for i, text in enumerate(texts):
+def values_and_terms(batch: pa.RecordBatch) -> dict:
+    """Hashes of the different values in each text and, if there are any, of the
+    different terms outside them."""
+    values, terms = [], []
+    for text in batch.column("text").to_pylist():
         spans = personal_data(text or "")
-        if not spans:
-            continue
-        terms = [m.span() for m in TERM.finditer(text)]
-        begins, words = [a for a, _ in terms], hashed([text])[0].view(np.int64).tolist()
-        names = hashed([re.sub(r"\W+", "", f"{kind}{text[a:b]}") for kind, a, b in spans])[0].view(np.int64).tolist()
-        for (_, a, b), name in zip(spans, names):
-            first, last = bisect_left(begins, a), bisect_left(begins, b)
-            for at in [*range(max(0, first - reach), first), *range(last, min(len(terms), last + reach))]:
-                lo, hi = terms[at]
-                if hi - lo > 2 and not text[lo:hi].isdigit() and not any(lo < e and s < hi for _, s, e in spans):
-                    near[i].append({"term": words[at], "value": name})
-    return {"near": near}
-
-
-def disclosing_terms(docs: DataFrame, reach: int, min_texts: int, doubt: float, store: Warehouse) -> DataFrame:
+        values.append(np.unique(hashed([re.sub(r"\W+", "", f"{kind}{text[a:b]}") for kind, a, b in spans])[0].view(np.int64)).tolist() if spans else [])
+        terms.append([])
+        if spans:
+            begins, ends = np.sort([a for _, a, _ in spans]), np.sort([b for *_, b in spans])
+            places = [m.span() for m in TERM.finditer(text)]
+            lo, hi = np.array(places, np.int64).reshape(-1, 2).T
+            free = np.searchsorted(begins, hi) == np.searchsorted(ends, lo, side="right")
+            free &= [b - a > 2 and not text[a:b].isdigit() for a, b in places]
+            terms[-1] = np.unique(hashed([text])[0].view(np.int64)[free]).tolist()
+    return {"values": values, "terms": terms}
+
+
+def disclosing_terms(docs: DataFrame, min_texts: int, doubt: float, store: Warehouse) -> DataFrame:
     """``term`` (hash) and ``doubt``: the bits missing to tell the value that the
-    term goes with, for terms seen beside it in ``min_texts`` different texts."""
+    term goes with, for terms that share ``min_texts`` different texts with it."""
     texts = docs.select("text", F.xxhash64("text").alias("digest"))
-    near = add_columns(texts, "near array<struct<term:bigint,value:bigint>>", lambda b: neighbours(b, reach), keep=["digest"])
-    beside = (
-        near.select("digest", F.inline("near"))
-        .groupBy("term", "value", "digest")
-        .agg(F.count(F.lit(1)).alias("n"))
+    held = add_columns(texts, "values array<bigint>, terms array<bigint>", values_and_terms, keep=["digest"]).where(F.size("values") > 0)
+    held = held.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.first("values").alias("values"), F.first("terms").alias("terms"))
+    held = store.stage(held, "held")
+    # Rarer values cannot share enough texts with any term.
+    owned = held.select("digest", F.explode("values").alias("value"))
+    common = owned.groupBy("value").count().where(F.col("count") >= min_texts).select("value")
+    named = owned.join(common, "value").groupBy("digest").agg(F.collect_list("value").alias("named"))
+    # A row without value counts the term itself.
+    any_value = F.array(F.lit(None).cast("long"))
+    together = (
+        held.join(named, "digest")
+        .select("n", "named", F.explode("terms").alias("term"))
+        .select("n", "term", F.explode(F.concat(any_value, "named")).alias("value"))
         .groupBy("term", "value")
         .agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n"))
-        .where(F.col("texts") >= min_texts)
         .groupBy("term")
-        .agg(F.max("n").alias("n"))
+        .agg(
+            F.max(F.when(F.col("value").isNotNull() & (F.col("texts") >= min_texts), F.col("n"))).alias("n"),
+            F.max(F.when(F.col("value").isNull(), F.col("n"))).alias("least"),
+        )
+        .where(F.log2(F.col("least") / F.col("n")) <= doubt)
+        .select("term", "n")
     )
-    beside = store.stage(beside, "beside")
+    together = store.stage(together, "together")
     counted = None
-    for some in groups(beside, TERMS_PER_PASS):
+    for some in groups(together, TERMS_PER_PASS):
         rows = some.toPandas().sort_values("term", key=lambda t: t.to_numpy(np.int64).view(np.uint64))
-        rows["total"] = count_in(docs, rows["term"].to_numpy(np.int64).view(np.uint64))
+        rows["total"] = count_in(docs, rows["term"].to_numpy(np.int64).view(np.uint64), once=True)
         part = store.stage(docs.sparkSession.createDataFrame(rows[["term", "n", "total"]], "term long, n long, total long"), "counted")
         counted = part if counted is None else counted.union(part)
-    # A term between two mentions of a value is beside it twice.
-    return counted.withColumn("doubt", F.greatest(F.lit(0.0), F.log2(F.col("total") / F.col("n")))).where(F.col("doubt") <= doubt).select("term", "doubt")
+    return counted.withColumn("doubt", F.log2(F.col("total") / F.col("n"))).where(F.col("doubt") <= doubt).select("term", "doubt")
 
 
 def groups(rows: DataFrame, size: int) -> list[DataFrame]:
@@ -140,7 +148,6 @@ def groups(rows: DataFrame, size: int) -> list[DataFrame]:
 
 def find_personal_data(
     docs: DataFrame,
-    reach: int = 5,
     min_texts: int = 3,
     doubt: float = 1.0,
     remove_below: float = 0.2,
@@ -156,7 +163,7 @@ def find_personal_data(
     (``keep`` names those to keep).
     """
     store = Warehouse.for_run(docs.sparkSession, "disclosure")
-    terms = store.stage(disclosing_terms(docs, reach, min_texts, doubt, store), "terms")
+    terms = store.stage(disclosing_terms(docs, min_texts, doubt, store), "terms")
     kept = [c for c in (keep or docs.columns) if c != "spans"]
     marked = docs.select(*dict.fromkeys([*kept, "text"]))
 

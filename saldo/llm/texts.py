@@ -161,15 +161,20 @@ def find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at, found
 
 
-def count_in(docs: DataFrame, vocabulary: np.ndarray, between: bytes = NOT_ALPHANUMERIC, lower: bool = True) -> np.ndarray:
-    """How often each word hash of the sorted ``vocabulary`` stands in ``docs``."""
+def count_in(docs: DataFrame, vocabulary: np.ndarray, between: bytes = NOT_ALPHANUMERIC, lower: bool = True, once: bool = False) -> np.ndarray:
+    """How often each word hash of the sorted ``vocabulary`` stands in ``docs``;
+    with ``once``, in how many rows."""
 
     def count(batches):
         total = np.zeros(len(vocabulary), np.int64)
         for batch in batches:
             for piece in slices(batch, "text"):
-                at, found = find(vocabulary, hash_words(piece.column("text"), between, lower)[0])
-                total += np.bincount(at[found], minlength=len(vocabulary))
+                words, firsts = hash_words(piece.column("text"), between, lower)
+                at, found = find(vocabulary, words)
+                at = at[found]
+                if once:
+                    at = np.unique(text_of_word(firsts)[found] * len(vocabulary) + at) % max(1, len(vocabulary))
+                total += np.bincount(at, minlength=len(vocabulary))
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["at", "n"])
 
