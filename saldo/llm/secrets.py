@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
@@ -22,12 +23,23 @@ KINDS = ("assign", "access", "hex", "novel")
 ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-# Words that announce a secret, and the string that follows within a few words.
+# Words that announce a secret, and the strings that start within a few words
+# before or after them: whole, then the values and plain parts inside them, as a
+# secret in a long link is lost among known characters.
 SENSITIVE = re.compile(r"key|secret|token|passw|pwd|credential|auth|bearer|signature|private", re.I | re.A)
-STRING = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
-AHEAD = 80
+PART = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+STRINGS = (re.compile(r"\S{12,}"), re.compile(r"""(?<=[=:"'])[^\s"']{12,}"""), PART)
+REACH = 80
 AROUND = 400
 IDENTIFIERS = 4000
+# Stands before short surroundings, so that the compressor knows how often letters
+# occur; without that, ordinary words cost as much as random ones.
+PROSE = (
+    "It was late in the evening when they came back from the harbour, and nobody in the house had expected visitors. "
+    "The kitchen was warm, a kettle stood on the stove, and somebody had left a book about journeys to distant islands "
+    "open on the table. Quietly, the younger of the two put down both bags, took off a wet jacket and began to explain "
+    "what had happened since the bridge was closed: first the delay, then the long way round, and finally the storm. "
+)
 
 
 def known_forms(text: str) -> list[tuple[str, int, int]]:
@@ -45,23 +57,37 @@ class Novelty:
         self.compressor = zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False)
 
     def of(self, text: str, begin: int, end: int) -> float:
-        around = (text[max(0, begin - AROUND) : begin] + text[end : end + AROUND]).encode()
+        around = (PROSE + text[max(0, begin - AROUND) : begin] + text[end : end + AROUND]).encode()
         string = text[begin:end].encode()
         return (len(self.compressor.compress(around + b" " + string)) - len(self.compressor.compress(around))) / len(string)
 
 
+def announced(text: str) -> Iterator[tuple[int, int]]:
+    """Begin and end of the strings near sensitive words, whole ones first."""
+    words = [m.span() for m in SENSITIVE.finditer(text)]
+    for form in STRINGS if words else ():
+        at = 0
+        for m in form.finditer(text):
+            while at < len(words) and words[at][1] + REACH <= m.start():
+                at += 1
+            if at == len(words):
+                break
+            if words[at][0] - REACH <= m.start():
+                yield m.span()
+    # What follows a word within the same string.
+    free = 0
+    for _, end in words:
+        if end >= free and (m := PART.match(text, end)):
+            free = m.end()
+            yield m.span()
+
+
 def find_in(text: str, novelty: Novelty, threshold: float) -> list[tuple[str, int, int]]:
     """Kind, begin and end (code points) of each secret, by begin."""
     found = known_forms(text)
-    free = 0
-    for word in SENSITIVE.finditer(text):
-        for m in STRING.finditer(text, max(free, word.end()), word.end() + AHEAD):
-            begin, free = m.start(), m.end()
-            if free == word.end() + AHEAD:  # the string may go on
-                free = STRING.match(text, begin).end()
-            mixed = re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
-            if mixed and not any(begin < b and a < free for _, a, b in found) and novelty.of(text, begin, free) >= threshold:
-                found.append(("novel", begin, free))
+    for begin, end in dict.fromkeys(announced(text)):
+        if not any(begin < b and a < end for _, a, b in found) and novelty.of(text, begin, end) >= threshold:
+            found.append(("novel", begin, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
