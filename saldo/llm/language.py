@@ -25,18 +25,31 @@ from saldo.llm.texts import CODES, add_columns, mix, utf8
 FEATURES = 1 << 14
 LENGTHS = (1, 2, 3, 4)
 UNKNOWN = "und"
+# A long text holds nearly all features, whatever its language.  So texts are
+# scored in pieces of at most this many bytes.
+PIECE = 4096
 
 
-def presence(texts: pa.Array) -> np.ndarray:
+def pieces(begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut texts evenly: where each piece begins (one more entry than pieces),
+    and the index of its text."""
+    lengths = np.diff(begins)
+    parts = np.maximum(1, -(-lengths // PIECE))
+    text = np.repeat(np.arange(len(lengths)), parts)
+    part = np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts)
+    return np.append(begins[text] + lengths[text] * part // parts[text], begins[-1]), text
+
+
+def presence(flat: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """A row of 0 and 1 per text: which n-grams of its UTF-8 bytes it holds.
+    ``begins`` says where each text begins in ``flat``, and where the last ends.
     Digits, punctuation and blanks count as one blank; A-Z equals a-z."""
-    flat, begins = utf8(texts)
     codes = CODES.copy()
     codes[[b for b in range(128) if not chr(b).isalpha()]] = CODES[32]
     codes[65:91] = codes[97:123]
     code = codes[flat]
-    text = np.repeat(np.arange(len(texts)), np.diff(begins))
-    rows = np.zeros((len(texts), FEATURES), np.float32)
+    text = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
+    rows = np.zeros((len(begins) - 1, FEATURES), np.float32)
     gram = np.zeros(len(code), np.uint64)
     for length in range(1, max(LENGTHS) + 1):
         n = len(code) - length + 1
@@ -61,10 +74,21 @@ class LanguageModel:
     offset: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """Per text and language, a probability."""
-        values = (normalised(presence(texts)) @ self.weights + self.offset) * 8
-        values = np.exp(values - values.max(axis=1, keepdims=True))
-        return values / values.sum(axis=1, keepdims=True)
+        """Per text and language, a probability: the mean over the text's pieces,
+        weighted by the n-grams that each holds."""
+        flat, begins = utf8(texts)
+        borders, text = pieces(begins)
+        total, weight = np.zeros((len(texts), len(self.languages))), np.zeros((len(texts), 1))
+        # A bounded number of pieces at a time, as each needs a row of features.
+        for lo in range(0, len(text), 256):
+            some = borders[lo : lo + 257]
+            rows = presence(flat[some[0] : some[-1]], some - some[0])
+            values = (normalised(rows) @ self.weights + self.offset) * 8
+            values = np.exp(values - values.max(axis=1, keepdims=True))
+            held = rows.sum(axis=1, keepdims=True)
+            np.add.at(total, text[lo : lo + 256], held * values / values.sum(axis=1, keepdims=True))
+            np.add.at(weight, text[lo : lo + 256], held)
+        return total / np.maximum(weight, 1)
 
 
 def fit(rows: np.ndarray, labels: list[str], landmarks: int = 300, ridge: float = 1e-3) -> LanguageModel:
@@ -104,7 +128,12 @@ def train(docs: DataFrame, per_language: int = 500, seed: int = 7) -> LanguageMo
     shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
 
     def pack(batch: pa.RecordBatch) -> dict:
-        return {"grams": [row.tobytes() for row in np.packbits(presence(batch.column("text")).astype(bool), axis=1)]}
+        flat, begins = utf8(batch.column("text"))
+        borders, text = pieces(begins)
+        # The model learns from texts as long as those it scores: one piece of each.
+        first = np.searchsorted(text, np.arange(len(begins) - 1))
+        rows = (presence(flat[a:b], np.array([0, b - a]))[0] for a, b in zip(borders[first], borders[first + 1]))
+        return {"grams": [np.packbits(row.astype(bool)).tobytes() for row in rows]}
 
     chosen = add_columns(labelled.withColumn("place", place).where(F.col("place") < shares[F.col("lang")]), "grams binary", pack, keep=["lang", "place"])
     sample = chosen.toPandas().sort_values(["place", "lang"])
@@ -126,9 +155,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, keep: list[str] | Non
         model, known = shared.value, batch.column("_letters").to_numpy(zero_copy_only=False)
         if model is None:
             return {"lang_pred": [UNKNOWN] * len(known), "score": [0.0] * len(known)}
-        # A bounded number of texts at a time, as each needs a row of features.
-        parts = [model.scores(batch.column("text").slice(at, 256)) for at in range(0, len(known), 256)]
-        scores = np.concatenate(parts)
+        scores = model.scores(batch.column("text"))
         best = scores.argmax(axis=1)
         return {
             "lang_pred": [model.languages[b] if k else UNKNOWN for b, k in zip(best, known)],
