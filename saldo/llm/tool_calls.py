@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from saldo.llm.texts import add_columns
 from saldo.operators.storage import Warehouse
 
-TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict}
+TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
 PARSED = "calls array<struct<id:string,name:string,uses:array<string>,fault:string,json:string>>, result_id string, message string"
 
 
@@ -37,23 +37,45 @@ def fault_in(arguments: object, schema: dict | None) -> str | None:
         return "unknown tool"
     if not isinstance(arguments, dict):
         return "arguments are not an object"
-    fields = schema.get("properties", {})
-    for name in sorted({*arguments, *schema.get("required", [])}):
-        if name not in arguments:
-            return f"missing: {name}"
-        if name not in fields:
-            return f"unknown: {name}"
-        value, wanted = arguments[name], fields[name]
-        if isinstance(value, dict) and set(value) == {"result_of"}:
-            continue  # known only when the call is made
-        kind = wanted.get("type")
-        if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind != "boolean"):
-            return f"not of type {kind}: {name}"
-        if "enum" in wanted and value not in wanted["enum"]:
-            return f"not allowed: {name}"
+    return fault_in_fields(arguments, {"properties": {}} | schema, "")
+
+
+def fault_in_fields(value: dict, schema: dict, path: str) -> str | None:
+    """The first fault in an object's fields; without ``properties`` it may have any."""
+    fields = schema.get("properties")
+    for name in sorted({*value, *schema.get("required", [])}):
+        if name not in value:
+            return f"missing: {path}{name}"
+        if fields is not None and name not in fields:
+            return f"unknown: {path}{name}"
+        if fault := fields and fault_in_value(value[name], fields[name], f"{path}{name}"):
+            return fault
     return None
 
 
+def fault_in_value(value: object, schema: dict, path: str) -> str | None:
+    if isinstance(value, dict) and set(value) == {"result_of"}:
+        return None  # known only when the call is made
+    kinds = schema.get("type") or []
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(isinstance(value, TYPES[kind]) and (kind == "boolean" or not isinstance(value, bool)) for kind in kinds):
+        return f"not of type {' or '.join(kinds)}: {path}"
+    if "enum" in schema and value not in schema["enum"]:
+        return f"not allowed: {path}"
+    if isinstance(value, dict):
+        return fault_in_fields(value, schema, f"{path}.")
+    if isinstance(value, list) and isinstance(schema.get("items"), dict):
+        return next(filter(None, (fault_in_value(v, schema["items"], f"{path}[{i}]") for i, v in enumerate(value))), None)
+    return None
+
+
+def results_used(value: object) -> list[str]:
+    """The ids of the calls whose results stand anywhere in the value."""
+    inner = value.values() if isinstance(value, dict) else value if isinstance(value, list) else []
+    own = [value["result_of"]] if isinstance(value, dict) and isinstance(value.get("result_of"), str) else []
+    return own + [used for v in inner for used in results_used(v)]
+
+
 def parse(role: str | None, text: str | None, schemas: dict) -> tuple[list[dict], str | None, str]:
     """A message's calls, the call that it answers, and its canonical JSON."""
     plain = canonical({"content": text, "role": role})
@@ -70,7 +92,7 @@ def parse(role: str | None, text: str | None, schemas: dict) -> tuple[list[dict]
     for call in calls:
         name, arguments = call.get("name"), call.get("arguments")
         values = arguments.values() if isinstance(arguments, dict) else []
-        uses = [v["result_of"] for v in values if isinstance(v, dict) and isinstance(v.get("result_of"), str)]
+        uses = [used for value in values for used in results_used(value)]
         fault = fault_in(arguments, schemas.get(name) if isinstance(name, str) else None)
         line = canonical({"arguments": arguments, "id": call["id"], "name": name, "role": role})
         made.append({"id": call["id"], "name": str(name), "uses": uses, "fault": fault, "json": line})
