@@ -8,7 +8,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.llm import decontamination, disclosure, language, line_quality, mixing, near_dedup, secrets, substring_dedup, token_files
+from saldo.llm import (
+    clusters,
+    decontamination,
+    disclosure,
+    language,
+    line_quality,
+    mixing,
+    near_dedup,
+    near_vectors,
+    secrets,
+    substring_dedup,
+    token_files,
+)
 from saldo.operators.storage import Warehouse
 
 
@@ -97,3 +109,15 @@ def disclosed_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds secrets."""
     return span_report(secrets.find_secrets(table(spark, folder, "documents"), keep=["doc_id"]), secrets.KINDS[:3])
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of nearly equal vectors that each vector belongs to."""
+    return near_vectors.near_vectors(table(spark, folder, "embeddings"), least=0.95)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's cluster out of 8, with a digest of the cluster's centroid."""
+    rows = clusters.cluster_vectors(table(spark, folder, "embeddings"), clusters=8, rounds=10, size=64)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    return rows.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)
