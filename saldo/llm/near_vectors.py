@@ -285,7 +285,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, column: str = "embeddi
             break
 
     groups = labelled.groupBy("component").agg(F.count("point").alias("members"), F.min("low").alias("component_id"))
-    members = labelled.join(groups.where("members > 1"), "component")
+    # Written, so that sums over a crowded component start where its rows lie.
+    members = store.stage(labelled.join(groups.where("members > 1"), "component"), "members")
     small, large = members.where(f"members <= {BLOCK}"), members.where(f"members > {BLOCK}")
     counts = count_small(small, least).union(count_large(large, least, store)).groupBy("point").agg(F.sum("links").alias("links"))
     known = labelled.join(groups, "component").join(counts, "point", "left")
