@@ -38,13 +38,12 @@ def col(c: str | Column) -> Column:
 
 def lit_date(d: dt.date | str) -> Column:
     """A date literal; strings are ISO dates."""
-    if isinstance(d, str):
-        d = dt.date.fromisoformat(d)
-    return F.lit(d)
+    return F.lit(as_date(d))
 
 
 def as_date(d: dt.date | str) -> dt.date:
-    return dt.date.fromisoformat(d) if isinstance(d, str) else d
+    """A date given as such, as 2018-01-31 or as 2018.01.31."""
+    return dt.date.fromisoformat(d.replace(".", "-")) if isinstance(d, str) else d
 
 
 def money(c: str | Column) -> Column:

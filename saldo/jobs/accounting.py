@@ -81,13 +81,14 @@ def account_turnover_day_compat(
 
 
 def opening_balances_seed(
-    spark: SparkSession, source_dir: str, seed_date="2017-12-31", warehouse: Warehouse | None = None
+    spark: SparkSession, source_dir: str, seed_date="2017-12-31", warehouse: Warehouse | None = None, rate_date=None
 ) -> DataFrame:
     """Seed the balance mart from the snapshot of ``seed_date`` with rouble
-    values; a rerun replaces the seed day instead of appending to it."""
+    values at the rates of ``rate_date`` (default: the same day); a rerun
+    replaces the seed day instead of appending to it."""
     t, wh, log = setup(spark, source_dir, "opening_balances_seed", warehouse)
     with log.run("opening_balances_seed", str(seed_date)):
-        df = B.seed_balances(t.opening_balances, t.exchange_rates, seed_date)
+        df = B.seed_balances(t.opening_balances, t.exchange_rates, seed_date, rate_date=rate_date)
         staged = wh.replace_dates(df, BALANCE_MART, "on_date", seed_date, seed_date)
     return ordered(staged, B.BALANCE_COLUMNS)
 

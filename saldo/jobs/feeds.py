@@ -3,18 +3,21 @@ the nightly load that runs them all."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.jobs.common import ordered, setup
+from saldo.jobs.common import current_table, ordered, setup
 from saldo.operators.storage import Warehouse
 from saldo.plans import loads as LD
 from saldo.plans.marts import DICTIONARY_COLUMNS, currency_dictionary
+from saldo.plans.runlog import RunLog
 from saldo.schemas import TableSpec
 from saldo.sources import feeds as FD
+from saldo.sources.tables import conform
 
 # Per feed: the source table, the warehouse table its load writes and the date
 # that partitions it.  Rates, currencies and the ledger chart are small.
@@ -28,12 +31,17 @@ DETAIL_TARGETS = {
 }
 
 
-def load_detail(t, wh: Warehouse, spec: FD.FeedSpec, feed_lines: DataFrame) -> LD.LoadResult:
-    """Parse a feed once, write its quarantine and load its table."""
+def load_detail(t, wh: Warehouse, spec: FD.FeedSpec, feed_lines: DataFrame, most_rejected: int | None = None) -> LD.LoadResult:
+    """Parse a feed once, write its quarantine and load its table.
+
+    Rejected lines are counted while the lines are parsed.  More than
+    ``most_rejected`` stop the load before its table is touched.
+    """
     source_name, table, date_col = DETAIL_TARGETS[spec.prefix]
     if spec is FD.POSTING_FEED:
         feed_lines = LD.newest_delivery(feed_lines, spec)
-    parsed = wh.stage(FD.parse_feed(feed_lines, spec), f"parsed/{spec.prefix}")
+    limits = None if most_rejected is None else {"rejected": (F.col("reason").isNotNull(), most_rejected)}
+    parsed = wh.write(FD.parse_feed(feed_lines, spec), f"parsed/{spec.prefix}", limits=limits)
     rejected = wh.write(FD.rejected(parsed), f"logs/quarantine/{spec.prefix}")
     if spec is FD.POSTING_FEED:
         loaded = wh.write(FD.accepted(parsed, spec).select(*spec.table.names), table)
@@ -57,48 +65,60 @@ def upsert_table(
     if current is None:
         return wh.write(LD.upsert_lines(parsed, spec, source), table, date_col)
     if date_col is None:
-        return wh.overwrite(LD.upsert_lines(parsed, spec, current), table)
+        return wh.write(LD.upsert_lines(parsed, spec, current), table)
     days = [r[0] for r in FD.accepted(parsed, spec).select(date_col).distinct().collect()]
     touched = current.where(F.col(date_col).isin(days))
-    wh.replace_days(LD.upsert_lines(parsed, spec, touched), table, date_col, days, reads_target=True)
+    wh.replace_days(LD.upsert_lines(parsed, spec, touched), table, date_col, days)
     return wh.read(table)
 
 
-def _load_job(name: str, spec: FD.FeedSpec, spark, source_dir, warehouse) -> DataFrame:
+def _load_job(name: str, spec: FD.FeedSpec, spark, source_dir, warehouse, most_rejected=None) -> DataFrame:
     t, wh, log = setup(spark, source_dir, name, warehouse)
     with log.run(name, spec.prefix):
-        result = load_detail(t, wh, spec, t.feed_lines)
+        result = load_detail(t, wh, spec, t.feed_lines, most_rejected)
     return result.table
 
 
-def load_balances(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def load_balances(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, most_rejected: int | None = None
+) -> DataFrame:
     """Upsert the balance snapshot feed into opening balances on (on_date, account_rk)."""
-    return _load_job("load_balances", FD.BALANCE_FEED, spark, source_dir, warehouse)
+    return _load_job("load_balances", FD.BALANCE_FEED, spark, source_dir, warehouse, most_rejected)
 
 
-def load_postings(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def load_postings(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, most_rejected: int | None = None
+) -> DataFrame:
     """Replace all postings with the newest delivered posting feed."""
-    return _load_job("load_postings", FD.POSTING_FEED, spark, source_dir, warehouse)
+    return _load_job("load_postings", FD.POSTING_FEED, spark, source_dir, warehouse, most_rejected)
 
 
-def load_accounts(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def load_accounts(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, most_rejected: int | None = None
+) -> DataFrame:
     """Upsert the account feed into account versions on (data_actual_date, account_rk)."""
-    return _load_job("load_accounts", FD.ACCOUNT_FEED, spark, source_dir, warehouse)
+    return _load_job("load_accounts", FD.ACCOUNT_FEED, spark, source_dir, warehouse, most_rejected)
 
 
-def load_currencies(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def load_currencies(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, most_rejected: int | None = None
+) -> DataFrame:
     """Load the cp1252 currency feed into the currency table by upsert."""
-    return _load_job("load_currencies", FD.CURRENCY_FEED, spark, source_dir, warehouse)
+    return _load_job("load_currencies", FD.CURRENCY_FEED, spark, source_dir, warehouse, most_rejected)
 
 
-def load_exchange_rates(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def load_exchange_rates(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, most_rejected: int | None = None
+) -> DataFrame:
     """Upsert the exchange rate feed on (data_actual_date, currency_rk)."""
-    return _load_job("load_exchange_rates", FD.RATE_FEED, spark, source_dir, warehouse)
+    return _load_job("load_exchange_rates", FD.RATE_FEED, spark, source_dir, warehouse, most_rejected)
 
 
-def load_ledger_accounts(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def load_ledger_accounts(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, most_rejected: int | None = None
+) -> DataFrame:
     """Upsert the ledger chart feed on (ledger_account, start_date)."""
-    return _load_job("load_ledger_accounts", FD.LEDGER_FEED, spark, source_dir, warehouse)
+    return _load_job("load_ledger_accounts", FD.LEDGER_FEED, spark, source_dir, warehouse, most_rejected)
 
 
 def nightly_feed_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -111,20 +131,58 @@ def nightly_feed_load(spark: SparkSession, source_dir: str, warehouse: Warehouse
     t, wh, log = setup(spark, source_dir, "nightly_feed_load", warehouse)
 
     def load(spec: FD.FeedSpec) -> tuple:
-        target = DETAIL_TARGETS[spec.prefix][0]
+        result = load_detail(t, wh, spec, t.feed_lines)
+        return result.lines.count(), result.rejected.count(), result.table.count()
+
+    summary = side_by_side(wh, log, "nightly_feed_load", load)
+    schema = "target string, lines_read bigint, lines_rejected bigint, rows_after bigint"
+    return spark.createDataFrame([(target, *(counts or (None,) * 3)) for target, counts in summary.items()], schema)
+
+
+def side_by_side(wh: Warehouse, log: RunLog, job: str, load: Callable[[FD.FeedSpec], tuple]) -> dict[str, tuple | None]:
+    """Run ``load`` for each detail feed at the same time: its result by target,
+    None where it failed."""
+
+    def run(spec: FD.FeedSpec) -> tuple | None:
         try:
-            with log.run(f"nightly_feed_load:{target}", spec.prefix):
-                result = load_detail(t, wh, spec, t.feed_lines)
-                return target, result.lines.count(), result.rejected.count(), result.table.count()
+            with log.run(f"{job}:{DETAIL_TARGETS[spec.prefix][0]}", spec.prefix):
+                return load(spec)
         except Exception:  # the run log holds the error; the other loads go on
-            return target, None, None, None
+            return None
 
     with ThreadPoolExecutor(len(FD.DETAIL_FEEDS)) as pool:
         # Wrapped one by one, as each thread needs its own copy of Spark's job properties.
-        loads = [pool.submit(inheritable_thread_target(wh.spark)(load), spec) for spec in FD.DETAIL_FEEDS]
-        summary = [done.result() for done in loads]
-    schema = "target string, lines_read bigint, lines_rejected bigint, rows_after bigint"
-    return spark.createDataFrame(summary, schema)
+        loads = {DETAIL_TARGETS[spec.prefix][0]: pool.submit(inheritable_thread_target(wh.spark)(run), spec) for spec in FD.DETAIL_FEEDS}
+        return {target: done.result() for target, done in loads.items()}
+
+
+def all_or_nothing_feed_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The nightly load without damaged deliveries: a file with a rejected line is
+    refused whole, before any of its lines reaches a table.  Posting files of one
+    day stand or fall together, as together they replace all postings; without any
+    the postings stay as they are.
+
+    Returns one row per target with the files loaded and refused and the target's
+    rows afterwards.  ``logs/refused_lines`` tells what was wrong.
+    """
+    name = "all_or_nothing_feed_load"
+    t, wh, log = setup(spark, source_dir, name, warehouse)
+    with log.run(f"{name}:check"):
+        faults = wh.write(LD.quarantine(t.feed_lines), "logs/refused_lines")
+
+    def load(spec: FD.FeedSpec) -> tuple:
+        lines = FD.feed_files(t.feed_lines, spec)
+        files = LD.checked_files(lines, faults, whole_days=spec is FD.POSTING_FEED)
+        files = wh.write(files, f"logs/checked_files/{spec.prefix}")
+        counts = files.agg(F.count(F.when(~F.col("refused"), 1)), F.count(F.when(F.col("refused"), 1))).first()
+        if spec is FD.POSTING_FEED and not counts[0]:
+            return *counts, current_table(wh, DETAIL_TARGETS[spec.prefix][1], t.postings).count()
+        good = lines.join(files.where("not refused").select("file_name"), "file_name", "left_semi")
+        return *counts, load_detail(t, wh, spec, good, most_rejected=0).table.count()
+
+    summary = side_by_side(wh, log, name, load)
+    schema = "target string, files_loaded bigint, files_refused bigint, rows_after bigint"
+    return spark.createDataFrame([(target, *(counts or (None,) * 3)) for target, counts in summary.items()], schema)
 
 
 def feed_quarantine(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -171,8 +229,14 @@ def append_new_currency_codes(spark: SparkSession, source_dir: str, warehouse: W
     (compared as integers) that earlier files lack."""
     t, wh, log = setup(spark, source_dir, "append_new_currency_codes", warehouse)
     with log.run("append_new_currency_codes"):
-        staged = wh.overwrite(currency_dictionary(t.feed_lines).select(*DICTIONARY_COLUMNS), "dm/dict_currency")
-    return ordered(staged, DICTIONARY_COLUMNS)
+        dictionary = top_up_dictionary(t, wh)
+    return ordered(dictionary, DICTIONARY_COLUMNS)
+
+
+def top_up_dictionary(t, wh: Warehouse) -> DataFrame:
+    """Append the currency codes that the stored dictionary lacks; returns all of it."""
+    wh.append(currency_dictionary(t.feed_lines, wh.read("dm/dict_currency")).select(*DICTIONARY_COLUMNS), "dm/dict_currency")
+    return conform(wh.read("dm/dict_currency"), FD.DICT_CURRENCY_FEED.table)
 
 
 def csv_scan_typed(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -86,10 +86,10 @@ def _rewrite(name, plan, table, spark, source_dir, warehouse, columns, date_col,
         existing = wh.read(table)
         if existing is None or date_col is None:
             source = t.read(table.split("/")[-1]) if existing is None else existing
-            result = wh.overwrite(plan(source), table, partition_by=date_col)
+            result = wh.write(plan(source), table, date_col)
         else:
             days = [r[0] for r in affected(existing).select(date_col).distinct().collect()]
-            wh.replace_days(plan(existing), table, date_col, days, reads_target=True)
+            wh.replace_days(plan(existing), table, date_col, days)
             result = wh.read(table)
     return ordered(result, columns)
 
@@ -143,7 +143,7 @@ def client_deduplication(spark: SparkSession, source_dir: str, warehouse: Wareho
     t, wh, log = setup(spark, source_dir, "client_deduplication", warehouse)
     with log.run("client_deduplication:report"):
         current = current_table(wh, "dm/client_versions", t.client_versions)
-        wh.overwrite(_find_duplicates(current, CLIENT_KEY), "dm/client_duplicates")
+        wh.write(_find_duplicates(current, CLIENT_KEY), "dm/client_duplicates")
     return remove_duplicates(spark, source_dir, warehouse=wh)
 
 

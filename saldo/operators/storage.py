@@ -1,33 +1,46 @@
-"""Writing tables: staging, full refresh, date-slice replacement and appends.
+"""Writing tables: full refresh, date-slice replacement and appends.
 
 Tables are Parquet folders below one root, which must be shared storage on a
-cluster (see :func:`saldo.session.shared_root`).  Parquet has no MERGE,
-UPDATE or DELETE, and overwriting a folder while reading from it destroys the
-data, so a rewrite that reads its target first stages the result under a fresh
-name and then overwrites the target from the staged copy.  The staged copy also cuts the
-plan's lineage: a lost executor recomputes from it, not from the raw inputs.
+cluster (see :func:`saldo.session.shared_root`).  Every replacement is written to
+a folder of its own.  Then a new list of the folders that make up the table is
+put in place with a single rename.  So a reader, or a job that was stopped at any
+point, finds the table as it was before or after a write, never in between; a
+write can read the table that it replaces; and a load that fails its checks
+leaves the table alone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
+from collections.abc import Callable
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from saldo.functions.columns import as_date
+from saldo.operators.files import SharedFiles
 from saldo.session import configure, shared_root
 
+# Lists of a table's folders, by number; the newest one counts.
+VERSIONS = "_versions"
+
+
+class LimitExceeded(ValueError):
+    """A load breaks more rules than it may; its table was not replaced."""
+
 
 class Warehouse:
-    """Parquet tables below ``root``; one writer at a time is assumed."""
+    """Parquet tables below ``root``; one writer at a time and table is assumed."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
+        self.files = SharedFiles(spark, self.root)
+        self.made: list[str] = []
 
     @classmethod
     def for_run(cls, spark: SparkSession, name: str = "run") -> "Warehouse":
@@ -38,8 +51,16 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def version(self, table: str) -> tuple[int, dict | None]:
+        """The number and content of the table's newest list of folders."""
+        names = self.files.names(f"{table}/{VERSIONS}")
+        return (int(names[-1][:8]), json.loads(self.files.read(f"{table}/{VERSIONS}/{names[-1]}"))) if names else (0, None)
+
     def read(self, table: str) -> DataFrame | None:
         """The table, or None when it has never been written."""
+        _, listed = self.version(table)
+        if listed is not None:
+            return self.read_parts(table, listed["parts"], StructType.fromJson(listed["schema"]))
         try:
             return self.spark.read.parquet(self.path(table))
         except AnalysisException as exc:
@@ -48,110 +69,97 @@ class Warehouse:
                 return None
             raise
 
+    def read_parts(self, table: str, parts: list[str], schema: StructType) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path(table))
+        return reader.parquet(*[f"{self.path(table)}/{part}" for part in parts]).select(*schema.names)
+
     def stage(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` under a new staging name and return the written rows."""
-        path = f"{self.root}/_staging/{name}/{uuid.uuid4().hex}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def write(self, df: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
-        """Replace the whole table with ``df``, which must not read it; return
-        the table."""
-        if partition_by:
-            # A full refresh must drop every old partition, not only rewritten
-            # ones; rebalancing by the partition column keeps one or a few
-            # files per value.
-            df.hint("rebalance", partition_by).write.mode("overwrite").option(
-                "partitionOverwriteMode", "static"
-            ).partitionBy(partition_by).parquet(self.path(table))
-        else:
-            df.write.mode("overwrite").parquet(self.path(table))
-        return self.spark.read.schema(df.schema).parquet(self.path(table))
-
-    def overwrite(self, df: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
-        """Replace the whole table with ``df``, which may read it and is staged
-        first; return the staged rows."""
-        staged = self.stage(df, table)
-        self.write(staged, table, partition_by)
-        return staged
+        """Write ``df`` under a new staging name and return the written rows.
+        This cuts the plan's lineage: a lost executor's work is repeated from here."""
+        place = f"_staging/{name}/{uuid.uuid4().hex}"
+        self.made.append(place)
+        df.write.mode("overwrite").parquet(self.path(place))
+        return self.spark.read.parquet(self.path(place))
+
+    def write(
+        self,
+        df: DataFrame,
+        table: str,
+        partition_by: str | list[str] | None = None,
+        replaced: Callable[[dict[str, str]], bool] | None = None,
+        limits: dict[str, tuple[Column, int]] | None = None,
+    ) -> DataFrame:
+        """Replace the table with ``df``, which may read it; return the rows written.
+
+        With ``replaced`` only the partitions go for whose values (as in their
+        folder names) it is true.  ``limits`` names rules, each with a condition
+        and how many rows may meet it.  They are counted while the rows are
+        written; beyond a limit the table stays as it was.
+        """
+        keys = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+        number, listed = self.version(table)
+        part = f"write={uuid.uuid4().hex}"
+        self.made.append(f"{table}/{part}")
+        schema, watched = df.schema, None
+        if limits:
+            watched = Observation()
+            df = df.observe(watched, *[F.count(F.when(broken, 1)).alias(rule) for rule, (broken, _) in limits.items()])
+        # Adaptive execution groups small partitions into one task and splits
+        # large ones, so files stay near the advisory size.
+        df = df.hint("rebalance", *keys) if keys else df
+        df.write.partitionBy(*keys).parquet(f"{self.path(table)}/{part}")
+        if watched is not None:
+            broken = {rule: n for rule, n in watched.get.items() if n > limits[rule][1]}
+            if broken:
+                raise LimitExceeded(f"{table} was not replaced, as too many rows break its rules: {broken}")
+        kept = self.left(table, listed["parts"], keys, replaced) if listed and replaced else []
+        new = [part] if not keys or self.files.names(f"{table}/{part}") else []
+        self.files.put(f"{table}/{VERSIONS}/{number + 1:08d}.json", json.dumps({"schema": schema.jsonValue(), "parts": kept + new}))
+        return self.read_parts(table, new, schema)
+
+    def left(self, table: str, parts: list[str], keys: list[str], replaced: Callable[[dict[str, str]], bool]) -> list[str]:
+        """The folders of ``parts`` without the replaced partitions."""
+        out = []
+        for part in parts:
+            inside = [part]
+            for _ in range(len(keys) - part.count("/")):
+                inside = [f"{folder}/{name}" for folder in inside for name in self.files.names(f"{table}/{folder}")]
+            kept = [p for p in inside if not replaced(dict(x.split("=", 1) for x in p.split("/")[1:]))]
+            out += [part] if len(kept) == len(inside) else kept
+        return out
 
     def start(self, df: DataFrame, table: str) -> DataFrame:
         """The table, first written from ``df`` if the warehouse lacks it."""
         current = self.read(table)
-        if current is None:
-            df.write.mode("overwrite").parquet(self.path(table))
-            current = self.spark.read.schema(df.schema).parquet(self.path(table))
-        return current
+        return self.write(df, table) if current is None else current
 
-    def append(self, df: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
-        """Append ``df``; return the appended rows."""
+    def append(self, df: DataFrame, table: str) -> DataFrame:
+        """Add the rows of ``df`` as new files, none if there are no rows; return them."""
         staged = self.stage(df, table)
-        writer = staged.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(self.path(table))
-        return staged
+        return staged if staged.isEmpty() else self.write(staged, table, replaced=lambda values: False)
 
-    def replace_dates(
-        self,
-        df: DataFrame,
-        table: str,
-        date_col: str,
-        start: dt.date | str,
-        end: dt.date | str,
-        reads_target: bool = False,
-    ) -> DataFrame:
-        """Replace the table's rows dated start..end with ``df``'s rows.
-
-        Dates that ``df`` leaves empty end with no rows; other dates are not
-        touched.  Returns the table's rows of the slice after the write.
-        ``reads_target`` must be set when ``df`` is computed from the table
-        itself: the rows are then staged before the table is rewritten.
-        """
+    def replace_dates(self, df: DataFrame, table: str, date_col: str, start: dt.date | str, end: dt.date | str) -> DataFrame:
+        """Replace the table's rows dated start..end with ``df``'s rows, all days at
+        once; return them.  Days that ``df`` leaves empty end with no rows, and other
+        days are not touched.  ``df`` may be computed from the table itself."""
         start, end = as_date(start), as_date(end)
-        in_slice = F.col(date_col).between(start, end)
-        return self._replace(df.where(in_slice), table, date_col, in_slice, reads_target)
+        inside = lambda values: start.isoformat() <= values[date_col] <= end.isoformat()
+        return self.write(df.where(F.col(date_col).between(start, end)), table, date_col, inside)
 
-    def replace_days(
-        self,
-        df: DataFrame,
-        table: str,
-        date_col: str,
-        days: list,
-        reads_target: bool = False,
-    ) -> DataFrame:
+    def replace_days(self, df: DataFrame, table: str, date_col: str, days: list) -> DataFrame:
         """Replace the table's rows on the listed days with ``df``'s rows."""
-        in_slice = F.col(date_col).isin([as_date(d) for d in days])
-        return self._replace(df.where(in_slice), table, date_col, in_slice, reads_target)
-
-    def _replace(self, new_rows, table, date_col, in_slice, reads_target) -> DataFrame:
-        current = self.read(table)
-        # Days of the slice holding rows now, taken before the overwrite
-        # removes the files the current listing points at.  The list is
-        # bounded by the number of days in the slice.
-        old_days = set()
-        if current is not None:
-            old_days = {r[0] for r in current.where(in_slice).select(date_col).distinct().collect()}
-        cached = False
-        if reads_target:
-            new_rows = self.stage(new_rows, table)
-        elif old_days:
-            # The new rows are needed twice (their days, then the write);
-            # keep them rather than compute the plan again.
-            new_rows = new_rows.persist(StorageLevel.MEMORY_AND_DISK)
-            cached = True
-        new_days = {r[0] for r in new_rows.select(date_col).distinct().collect()} if old_days else set()
-        # Rebalance by day: adaptive execution groups small days into one task
-        # and splits a large day over several, so files stay near the
-        # advisory size whatever the day's volume.
-        new_rows.hint("rebalance", date_col).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy(date_col).parquet(self.path(table))
-        cols = [c for c in new_rows.columns if c != date_col]
-        for day in sorted(old_days - new_days):
-            # An empty frame written over a day's partition leaves it empty.
-            empty = self.spark.createDataFrame([], new_rows.select(*cols).schema)
-            empty.write.mode("overwrite").parquet(f"{self.path(table)}/{date_col}={day.isoformat()}")
-        if cached:
-            new_rows.unpersist()
-        return self.spark.read.schema(new_rows.schema).parquet(self.path(table)).where(in_slice)
+        days = {as_date(day) for day in days}
+        names = {day.isoformat() for day in days}
+        return self.write(df.where(F.col(date_col).isin(*days)), table, date_col, lambda values: values[date_col] in names)
+
+    def clean(self) -> None:
+        """Delete what this object staged, and what it wrote for tables that have
+        been replaced since.  Call it when no result of the run is read any more."""
+        for place in self.made:
+            table, _, part = place.rpartition("/")
+            listed = self.version(table)[1] if part.startswith("write=") else None
+            if not any(p.startswith(part) for p in (listed or {"parts": []})["parts"]):
+                self.files.delete(place)
+        self.made = []

@@ -13,14 +13,17 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from saldo.functions.columns import as_date, day_series
 
 # Stand-in end for open intervals.  The day after it is no Python date, but
 # Spark can compare it, and it never leaves the plan.
 OPEN_END = dt.date(9999, 12, 31)
+# Versions of a key that are swept at a time.
+SWEPT = 100
 
 
 def effective_segments(
@@ -47,34 +50,56 @@ def effective_segments(
     exact for days inside the window, which is all a caller matching facts of
     that window needs, and the filter reaches the dimension's scan.
     """
-    keys = list(keys)
+    keys, payload = list(keys), list(payload)
     # A NULL end is never valid unless open ends are asked for.
     end_col = F.coalesce(F.col(end), F.lit(OPEN_END)) if open_end else F.col(end)
-    valid = (
-        versions.select(
-            *keys,
-            F.col(start).alias("_vs"),
-            end_col.alias("_ve"),
-            *[F.col(c) for c in tie_break if c not in payload],
-            *payload,
-        )
-        .where(F.col("_vs").isNotNull() & F.col("_ve").isNotNull() & (F.col("_vs") <= F.col("_ve")))
-    )
+    ties = [F.col(c).alias(f"tie_{i}") for i, c in enumerate(tie_break)]
+    row = F.struct(F.col(start).alias("start"), *ties, end_col.alias("end"), F.struct(*payload).alias("row"))
+    valid = versions.select(*keys, row.alias("_v")).where("_v.start <= _v.end")
     if within is not None:
         lo, hi = as_date(within[0]), as_date(within[1])
-        valid = valid.where((F.col("_vs") <= F.lit(hi)) & (F.col("_ve") >= F.lit(lo)))
-    # Partitioned by key once, for the distinct bounds, the window and the join.
-    valid = valid.repartition(*keys)
-    bounds = valid.select(*keys, F.explode(F.array("_vs", F.date_add("_ve", 1))).alias("_b")).distinct()
-    w = Window.partitionBy(*keys).orderBy("_b")
-    segments = bounds.withColumn("_nb", F.lead("_b").over(w)).where(F.col("_nb").isNotNull())
-    segments = segments.select(*keys, F.col("_b").alias("seg_start"), F.date_sub("_nb", 1).alias("seg_end"))
-    covered = segments.join(valid, keys).where((F.col("_vs") <= F.col("seg_start")) & (F.col("_ve") >= F.col("seg_start")))
-    order = F.struct(F.col("_vs"), *[F.col(c) for c in tie_break])
-    winner = covered.groupBy(*keys, "seg_start", "seg_end").agg(
-        F.max_by(F.struct(*[F.col(c) for c in payload]), order).alias("_w")
-    )
-    return winner.select(*keys, "seg_start", "seg_end", *[F.col("_w")[c].alias(c) for c in payload])
+        valid = valid.where((F.col("_v.start") <= F.lit(hi)) & (F.col("_v.end") >= F.lit(lo)))
+    kind = valid.schema["_v"].dataType
+    swept = valid.groupBy(*keys).agg(_sweep(F.sort_array(F.collect_list("_v")), kind).alias("_s"))
+    return swept.select(*keys, F.inline("_s")).select(*keys, "seg_start", "seg_end", *[F.col(f"row.{c}").alias(c) for c in payload])
+
+
+def _sweep(versions: Column, kind: StructType) -> Column:
+    """Segments of one key's versions, which are sorted by start.
+
+    One pass keeps the versions that can still win: the current winner first, then
+    those that outlast all before them.  Each start closes the segments before it.
+    Versions are swept in runs with a result of their own: adding to one long array
+    would copy it for every version.
+    """
+    segment = f"array<struct<seg_start:date,seg_end:date,row:{kind['row'].dataType.simpleString()}>>"
+
+    def closed(state: Column, until: Column) -> Column:
+        held = state["held"]
+        begins = lambda i: F.when(i == 0, state["since"]).otherwise(F.date_add(F.get(held, i - 1)["end"], 1))
+        segments = F.transform(
+            held, lambda v, i: F.struct(begins(i).alias("seg_start"), F.least(v["end"], F.date_sub(until, 1)).alias("seg_end"), v["row"].alias("row"))
+        )
+        return F.concat(state["done"], F.filter(segments, lambda s: s["seg_start"] <= s["seg_end"]))
+
+    def start(state: Column, version: Column) -> Column:
+        longer = F.filter(state["held"], lambda v: v["end"] > version["end"])
+        return F.struct(
+            version["start"].alias("since"), F.concat(F.array(version), longer).alias("held"), closed(state, version["start"]).alias("done")
+        )
+
+    def run(states: Column, versions: Column) -> Column:
+        last = F.element_at(states, -1)
+        return F.concat(states, F.array(F.aggregate(versions, F.struct(last["since"], last["held"], none.alias("done")), start)))
+
+    none = F.array().cast(segment)
+    nothing = F.struct(F.lit(None).cast("date").alias("since"), F.array().cast(f"array<{kind.simpleString()}>").alias("held"), none.alias("done"))
+    runs = F.transform(F.sequence(F.lit(1), F.size(versions), F.lit(SWEPT)), lambda first: F.slice(versions, first, SWEPT))
+    def finish(states: Column) -> Column:
+        earlier = F.transform(F.slice(states, 1, F.size(states) - 1), lambda state: state["done"])
+        return F.concat(F.flatten(earlier), closed(F.element_at(states, -1), F.lit(None).cast("date")))
+
+    return F.aggregate(runs, F.array(nothing), run, finish)
 
 
 def match_segment(

@@ -38,19 +38,21 @@ def _zero():
     return F.lit(0).cast(MONEY)
 
 
-def seed_balances(opening_balances: DataFrame, rates: DataFrame, seed_date: dt.date | str, within=None) -> DataFrame:
+def seed_balances(
+    opening_balances: DataFrame, rates: DataFrame, seed_date: dt.date | str, within=None, rate_date: dt.date | str | None = None
+) -> DataFrame:
     """Snapshot rows of ``seed_date`` with rouble values.
 
-    The rate is the one valid on the snapshot date for the row's currency
+    The rate is the one valid on the snapshot date, or on ``rate_date``, for the row's currency
     (latest start if several, a NULL end never matching); no rate, a NULL rate
     or a NULL currency converts at 1.  A NULL balance stays NULL.  ``within``
     widens the days of the rates, to share them with another match.
     """
-    seed = opening_balances.where(F.col("on_date") == F.lit(as_date(seed_date)))
+    day = as_date(rate_date or seed_date)
+    seed = opening_balances.where(F.col("on_date") == F.lit(as_date(seed_date))).withColumn("rate_date", F.lit(day))
     # Rates are bounded by currencies x rate intervals, whatever the data volume.
-    day = as_date(seed_date)
     rated = match_segment(
-        seed, rate_segments(rates, within or (day, day)), [("currency_rk", "currency_rk")], "on_date", prefix="r_", broadcast=True
+        seed, rate_segments(rates, within or (day, day)), [("currency_rk", "currency_rk")], "rate_date", prefix="r_", broadcast=True
     )
     return rated.select(
         "on_date",

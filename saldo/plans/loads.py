@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.operators.merge import append_new_dates, upsert
@@ -82,6 +82,17 @@ def quarantine(feed_lines: DataFrame, specs=FD.DETAIL_FEEDS) -> DataFrame:
     return out
 
 
+def checked_files(lines: DataFrame, faults: DataFrame, whole_days: bool) -> DataFrame:
+    """Every file of ``lines`` with whether it is ``refused``: because it holds one of
+    the ``faults`` or, with ``whole_days``, because another file of its day does."""
+    files = lines.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
+    bad = faults.select("file_name").distinct().withColumn("_bad", F.lit(True))
+    files = files.join(bad, "file_name", "left").withColumn("refused", F.coalesce("_bad", F.lit(False))).drop("_bad")
+    if whole_days:  # a file is one row here, so a day has few
+        files = files.withColumn("refused", F.max("refused").over(Window.partitionBy(F.to_date("delivered_at"))))
+    return files
+
+
 def infer_column_types(df: DataFrame, columns: list[str], date_format: str = "yyyy-MM-dd") -> dict[str, str]:
     """Pick a type per text column from its values, as a CSV reader with
     schema inference does: int, bigint, decimal, date, else string.

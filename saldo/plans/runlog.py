@@ -1,12 +1,14 @@
 """Run log: jobs append start, end and error events; the history is a query.
 
 Events are appended, never updated, so a failed run keeps its error event and
-a run that died keeps its start event with no end.
+a run that died keeps its start event with no end.  An event is one small file,
+written without a Spark job.  Once a log has written many, it merges them into one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import threading
 import uuid
 from contextlib import contextmanager
@@ -16,26 +18,44 @@ from pyspark.sql import functions as F
 
 from saldo.operators.storage import Warehouse
 
-EVENTS_TABLE = "logs/run_events"
+NEW_EVENTS = "logs/new_run_events"
+MERGED_EVENTS = "logs/run_events"
 EVENT_SCHEMA = (
     "run_id string, job string, event string, log_level string, message string, event_ts timestamp_ntz"
 )
+# Event files that are merged into one.
+MERGED_AT = 200
 
 
 class RunLog:
-    """Appends run events to the warehouse's event table."""
+    """Appends run events to the warehouse's log."""
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        # Spark cannot commit two appends to one folder at the same time.
-        self.appending = threading.Lock()
+        self.written: list[str] = []
+        self.merging = threading.Lock()
 
     def event(self, run_id: str, job: str, event: str, level: str, message: str) -> None:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = [(run_id, job, event, level, message, now)]
-        df = self.warehouse.spark.createDataFrame(row, EVENT_SCHEMA)
-        with self.appending:
-            df.coalesce(1).write.mode("append").parquet(self.warehouse.path(EVENTS_TABLE))
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(timespec="microseconds")
+        name = f"{NEW_EVENTS}/{uuid.uuid4().hex}.json"
+        row = {"run_id": run_id, "job": job, "event": event, "log_level": level, "message": message, "event_ts": now}
+        self.warehouse.files.put(name, json.dumps(row))
+        with self.merging:
+            self.written.append(name)
+            if len(self.written) >= MERGED_AT:
+                self.merge()
+
+    def merge(self) -> None:
+        """Put the events that this log wrote into one file.  Between the write and
+        the removal they are there twice, which :meth:`events` evens out."""
+        self.read(self.written).coalesce(1).write.parquet(self.warehouse.path(f"{MERGED_EVENTS}/part={uuid.uuid4().hex}"))
+        for name in self.written:
+            self.warehouse.files.delete(name)
+        self.written = []
+
+    def read(self, names: list[str]) -> DataFrame:
+        reader = self.warehouse.spark.read.schema(EVENT_SCHEMA).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        return reader.json([self.warehouse.path(name) for name in names])
 
     @contextmanager
     def run(self, job: str, message: str = ""):
@@ -50,10 +70,11 @@ class RunLog:
         self.event(run_id, job, "end", "INFO", f"{job} finished")
 
     def events(self) -> DataFrame:
-        df = self.warehouse.read(EVENTS_TABLE)
-        if df is None:
-            return self.warehouse.spark.createDataFrame([], EVENT_SCHEMA)
-        return df
+        events = self.warehouse.spark.createDataFrame([], EVENT_SCHEMA)
+        if self.warehouse.files.names(NEW_EVENTS):
+            events = events.union(self.read([NEW_EVENTS]))
+        merged = self.warehouse.read(MERGED_EVENTS)
+        return events.union(merged.select(*events.columns)).distinct() if merged is not None else events
 
 
 def run_history(events: DataFrame) -> DataFrame:

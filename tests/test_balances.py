@@ -4,10 +4,14 @@ the one-day step repeated and the legacy step."""
 from __future__ import annotations
 
 import datetime as dt
+import random
+import time
 
-from conftest import duck, explain, rows_of, rows_of_sql
+from comparing import duck, explain, rows_of, rows_of_sql
 from handmade import D, money, month_tables
+from pyspark.sql import functions as F
 
+from saldo.operators.temporal import effective_segments
 from saldo.plans import balances as B
 from saldo.plans import turnover as T
 from saldo.sources.tables import Tables
@@ -122,3 +126,29 @@ def test_plan_does_not_grow_with_the_number_of_days(spark, sf001):
         return sum(1 for line in plan.splitlines() if line.startswith("("))
 
     assert operators("2018-01-05") == operators("2018-03-31")
+
+
+def test_segments_equal_the_winner_of_every_day(spark):
+    rng = random.Random(6)
+    day = lambda n: D(2018, 1, 1) + dt.timedelta(days=n)
+    rows = [(k, day(s := rng.randrange(60)), None if rng.random() < 0.05 else day(s + rng.choice([-1, 0, 3, 10, 50])), rng.randrange(3), f"v{i}") for i, k in enumerate(rng.choices(range(12), k=150))]
+    segments = effective_segments(spark.createDataFrame(rows, "k int, a date, b date, t int, v string"), ["k"], "a", "b", ["v"], tie_break=["t"]).collect()
+    got = {(r.k, r.seg_start + dt.timedelta(days=i)): r.v for r in segments for i in range((r.seg_end - r.seg_start).days + 1)}
+    assert len(got) == sum((r.seg_end - r.seg_start).days + 1 for r in segments)
+    for k in range(12):
+        for d in map(day, range(-1, 115)):
+            valid = [(a, t, b, v) for key, a, b, t, v in rows if key == k and b and a <= d <= b]
+            assert got.get((k, d)) == (max(valid)[3] if valid else None)
+
+
+def test_many_versions_of_one_key_take_time_in_proportion(spark):
+    def seconds(n: int, lasts: int) -> float:
+        versions = spark.range(n).selectExpr("1 as k", "date_add(date'1900-01-01', cast(3 * id as int)) as a", "id")
+        versions = versions.withColumn("b", F.date_add("a", lasts))
+        begun = time.perf_counter()
+        assert effective_segments(versions, ["k"], "a", "b", ["id"]).count() == n
+        return time.perf_counter() - begun
+
+    for lasts in (1, 2, 90):  # with gaps, without, and overlapping
+        seconds(100, lasts)
+        assert seconds(10_000, lasts) < 10

@@ -1,6 +1,6 @@
 """Feed parsing, validation and the merge strategies of the loads.
 
-All feed files here are made up for the tests.
+Feed files written out here are made up for the tests.
 """
 
 from __future__ import annotations
@@ -8,12 +8,16 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from conftest import rows_of
+import pytest
+from comparing import rows_of
 from handmade import D, money
+from pyspark.sql import functions as F
 
+from saldo.jobs import accounting, feeds
 from saldo.jobs.feeds import load_accounts, load_balances, nightly_feed_load
 from saldo.operators.merge import append_new_dates
-from saldo.operators.storage import Warehouse
+from saldo.operators.storage import LimitExceeded, Warehouse
+from saldo.plans import balances as B
 from saldo.plans import loads as LD
 from saldo.plans.marts import currency_dictionary
 from saldo.plans.runlog import RunLog
@@ -213,3 +217,42 @@ def test_nightly_load_finishes_the_other_loads_when_one_fails(spark, tmp_path):
     }
     events = [r.event for r in RunLog(wh).events().collect()]
     assert (events.count("start"), events.count("end"), events.count("error")) == (6, 5, 1)
+
+
+def test_damaged_files_are_refused_whole(spark, sf001):
+    wh = Warehouse.for_run(spark, "refused")
+    t = Tables(spark, sf001)
+    got = {r.target: r for r in feeds.all_or_nothing_feed_load(spark, sf001, warehouse=wh).collect()}
+    bad = {r.file_name for r in LD.quarantine(t.feed_lines).collect()}
+    for spec in FD.DETAIL_FEEDS:
+        source, table, _ = feeds.DETAIL_TARGETS[spec.prefix]
+        files = {r.file_name: r.day for r in FD.feed_files(t.feed_lines, spec).selectExpr("file_name", "to_date(delivered_at) as day").distinct().collect()}
+        refused = {f for f in files if f in bad}
+        if source == "postings":
+            refused = {f for f in files if files[f] in {files[b] for b in refused}}
+        assert (got[source].files_refused, got[source].files_loaded) == (len(refused), len(files) - len(refused))
+        good = t.feed_lines.where(~F.col("file_name").isin(*refused, ""))
+        if source == "postings":
+            want = LD.refresh_postings(good).table if len(refused) < len(files) else t.postings
+        else:
+            start = spark.createDataFrame([], spec.table.ddl) if source == "currencies" else t.read(source)
+            want = LD.upsert_feed(good, spec, start).table
+        assert got[source].rows_after == want.count()
+        if len(refused) < len(files):
+            assert rows_of(wh.read(table).select(*want.columns)) == rows_of(want)
+
+
+def test_a_load_with_too_many_rejected_lines_stops_early(spark, sf001):
+    wh = Warehouse.for_run(spark, "limits")
+    with pytest.raises(LimitExceeded):
+        feeds.load_accounts(spark, sf001, warehouse=wh, most_rejected=0)
+    assert wh.read("ds/accounts") is None
+
+
+def test_dates_and_rates_of_the_seed(spark, sf001):
+    t = Tables(spark, sf001)
+    dotted = accounting.opening_balances_seed(spark, sf001, seed_date="2017.12.31", rate_date="2018.03.15")
+    same_day = t.opening_balances.where("on_date = date'2017-12-31'").withColumn("on_date", F.lit(D(2018, 3, 15)))
+    want = B.seed_balances(same_day, t.exchange_rates, "2018-03-15").withColumn("on_date", F.lit(D(2017, 12, 31)))
+    assert rows_of(dotted) == rows_of(want)
+    assert rows_of(dotted) != rows_of(accounting.opening_balances_seed(spark, sf001))

@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
-from conftest import duck, rows_of, rows_of_sql
+from comparing import duck, rows_of, rows_of_sql
 from handmade import D, money
 from pyspark.sql import functions as F
 
@@ -140,14 +140,14 @@ def test_delete_where_keeps_unknown_flags(spark, odd):
 def test_in_place_rewrites_touch_only_affected_dates(spark, odd):
     t = Tables(spark, odd)
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="saldo-wh-"))
-    wh.overwrite(t.account_days, "rd/account_days", partition_by="effective_date")
+    wh.write(t.account_days, "rd/account_days", partition_by="effective_date")
     expected = rows_of(Q.repair_openings(t.account_days))
     assert rows_of(QJ.repair_openings(spark, odd, warehouse=wh)) == expected
     assert rows_of(QJ.repair_openings(spark, odd, warehouse=wh)) == expected
-    wh.overwrite(t.client_versions, "dm/client_versions")
+    wh.write(t.client_versions, "dm/client_versions")
     kept = keep_first(t.client_versions, ["client_rk", "effective_from_date"], QJ.CLIENT_ORDER, ["effective_from_date"])
     assert rows_of(QJ.client_deduplication(spark, odd, warehouse=wh)) == rows_of(kept)
-    wh.overwrite(t.loan_holidays, "rd/loan_holidays", partition_by="effective_from_date")
+    wh.write(t.loan_holidays, "rd/loan_holidays", partition_by="effective_from_date")
     expected = rows_of(Q.delete_where(t.loan_holidays, F.col("loan_holiday_finish_flg")))
     assert rows_of(QJ.delete_where(spark, odd, warehouse=wh)) == expected
 

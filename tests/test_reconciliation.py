@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import duck, rows_of, rows_of_sql
+from comparing import duck, rows_of, rows_of_sql
 from handmade import D, money, month_tables
 
 from saldo.jobs import reconciliation as jobs

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import duck, explain, rows_of, rows_of_sql
+from comparing import duck, explain, rows_of, rows_of_sql
 from handmade import D, money, month_tables
 from pyspark.sql import functions as F
 
