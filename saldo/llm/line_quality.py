@@ -6,7 +6,9 @@ and a document left with little else is rejected.
 
 Copies of one document must not make its lines look like boilerplate.  So
 documents with the same set of lines count once.  An edited copy is a document
-of its own: lines cannot tell it from a page that is mostly template.
+of its own: its lines look like those of a template.  But a template's lines
+also stand on pages that are kept.  A line that would be lost with every document
+that holds it saves one of them, whole.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo.llm.texts import BLANKS_PATTERN
+from saldo.operators.storage import Warehouse
 
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
@@ -90,7 +93,9 @@ def frequent_lines(lines: DataFrame, max_documents: int) -> DataFrame:
     """Host and hash of the lines that more than ``max_documents`` different
     documents of one host hold.  ``lines`` has ``host`` and ``hashes``, a
     document's line hashes."""
-    held = lines.select("host", F.xxhash64(F.array_sort("hashes")).alias("document"), F.explode("hashes").alias("line"))
+    # The digest comes first: beside the lines it would be computed for each of them.
+    named = lines.select("host", "hashes", F.xxhash64(F.array_sort("hashes")).alias("document"))
+    held = named.select("host", "document", F.explode("hashes").alias("line"))
     return (
         held.groupBy("host", "line", "document")
         .count()
@@ -115,7 +120,8 @@ def quality_rules(
     repeated windows), ``n_removed`` (words in boilerplate lines), ``kept`` and
     ``clean_text``, the text without those lines; columns with these names are
     replaced.  A document is kept unless the base rules fail or more than
-    ``max_removed_percent`` of its words are boilerplate.  NULL and empty texts
+    ``max_removed_percent`` of its words are boilerplate.  Of the latter, one stays
+    with all its text for each line that no other document would keep.  NULL and empty texts
     have no words and fail.  A NULL host is a host of its own.  Equal rows get
     equal results.
     """
@@ -128,24 +134,31 @@ def quality_rules(
         F.col(host).alias("host"),
         F.transform(split, lambda line, at: F.struct(at.alias("at"), F.xxhash64(normalised(line)).alias("line"), count(line).alias("words"))).alias("lines"),
     ).withColumn("lines", F.filter("lines", lambda line: line["words"] > 0))
+    lines = lines.withColumn("total", F.aggregate("lines", F.lit(0).cast("long"), lambda n, line: n + line["words"]))
     frequent = frequent_lines(lines.select("host", F.array_distinct("lines.line").alias("hashes")), max_documents)
     removed = (
-        lines.select("_row", "host", F.inline("lines"))
+        lines.select("_row", "host", "total", F.inline("lines"))
         .join(frequent.select(F.col("host").alias("_host"), F.col("line").alias("_line")), (F.col("line") == F.col("_line")) & F.col("host").eqNullSafe(F.col("_host")))
-        .groupBy("_row")
-        .agg(F.collect_set(F.struct("at", "words")).alias("_removed"))  # a set, as equal rows share it
+        .groupBy("_row", "host", "total")
+        .agg(F.collect_set(F.struct("at", "words", "line")).alias("_removed"))  # a set, as equal rows share it
         .withColumn("n_removed", F.aggregate("_removed", F.lit(0).cast("long"), lambda n, line: n + line["words"]))
-        .withColumn("_removed", F.col("_removed.at"))
+        .withColumn("depleted", F.col("n_removed") * 100 > F.col("total") * max_removed_percent)
     )
+    removed = Warehouse.for_run(docs.sparkSession, "lines").stage(removed, "removed")
+    holders = removed.where(F.col("total") >= min_words).select("_row", "host", "depleted", F.explode(F.array_distinct("_removed.line")).alias("line"))
+    lost = holders.groupBy("host", "line").agg(F.min("depleted").alias("lost"), F.min("_row").alias("_row")).where("lost")
+    spared = lost.select("_row").distinct().withColumn("spared", F.lit(True))
+    removed = removed.select("_row", F.col("_removed.at").alias("_removed"), "n_removed", "depleted").join(spared, "_row", "left")
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeated_percent)
-    depleted = F.col("n_removed") * 100 > F.col("n_words") * max_removed_percent
-    left = F.array_join(F.filter(split, lambda line, at: ~F.array_contains("_removed", at)), "\n")
+    others = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_removed")
+    left = F.array_join(bind(split, lambda lines: F.transform(others(lines), lambda at: lines[at])), "\n")
+    whole = F.col("_removed").isNull() | F.col("spared").isNotNull()
     return (
         text_statistics(docs)
         .withColumn("base_failed", failed)
         .join(removed, "_row", "left")
         .withColumn("n_removed", F.coalesce("n_removed", F.lit(0)))
-        .withColumn("kept", ~F.col("base_failed") & ~depleted)
-        .withColumn("clean_text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(left))
-        .drop("_row", "_removed")
+        .withColumn("kept", ~F.col("base_failed") & (F.coalesce(~F.col("depleted"), F.lit(True)) | F.col("spared").isNotNull()))
+        .withColumn("clean_text", F.when(whole, F.col("text")).otherwise(left))
+        .drop("_row", "_removed", "depleted", "spared")
     )

@@ -9,7 +9,6 @@ before each, so any document of the corpus is found by its number.
 
 from __future__ import annotations
 
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -21,70 +20,125 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldo.llm.texts import slices
+from saldo.llm.texts import CODES, STEP, mix, slices, utf8
 from saldo.operators.storage import Warehouse
 
 # Pieces of text whose ids a worker remembers.
-REMEMBERED = 1_200_000
+REMEMBERED = 3_000_000
 SHARD_BYTES = 32 << 20
 
 
+def among(*ranges: tuple[int, int]) -> np.ndarray:
+    """For each byte whether it lies in one of the ranges."""
+    return np.array([any(lo <= byte <= hi for lo, hi in ranges) for byte in range(256)])
+
+
+LETTER, STOP = among((65, 90), (97, 122)), among((44, 44), (46, 46))
+PRINTED = among((33, 126))
+# First bytes of characters that are not white space; others may be.
+SOLID = among((33, 126), (0xC3, 0xE0), (0xE4, 0xF4))
+BLANK = ~(SOLID | among((0x80, 0xBF)))
+
+
+def piece_starts(flat: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Where texts can be cut without a change of their ids.
+
+    A byte-level tokenizer splits texts into words before it merges bytes: always
+    before a space that a word follows, between a letter and a full stop or comma,
+    before a line feed that ends a printed line, and after it if text follows.
+    Longer white space stays with what is before it, except for that last space.
+    """
+    last, first = begins[1:][np.diff(begins) > 0] - 1, begins[:-1][np.diff(begins) > 0]
+    after, before = np.append(flat[1:], 0), np.append(np.uint8(0), flat[:-1])
+    after[last], before[first] = 0, 0
+    line_end = (flat == 10) & PRINTED[before]
+    cut = (flat == 32) & SOLID[after] | LETTER[before] & STOP[flat] | line_end
+    cut[1:] |= line_end[:-1] & SOLID[flat[1:]]
+    cut[first] = True
+    return np.flatnonzero(cut)
+
+
 class Encoder:
-    """A byte-level BPE tokenizer that encodes each piece of text once.
+    """A byte-level BPE tokenizer that encodes each different piece of text once.
 
-    Such a tokenizer splits texts into words before it merges bytes, always
-    before a single space.  So a text can be cut there and the pieces' ids put
-    together.  Most pieces were seen before, or differ from one that was only
-    by what ``CUT`` separates.
+    Pieces are told apart by a 64-bit hash.  The ids of all known pieces lie in one
+    array, from which those of a text are gathered.
     """
 
     def __init__(self, path: str, end: int, dtype: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        self.end = np.array([end], dtype).tobytes()
-        self.dtype = dtype
-        self.known: dict[str, bytes] = {}
-
-    def learn(self, pieces: set[str]) -> None:
-        """Encode what is new in the pieces, then put them together."""
-        if len(self.known) + len(pieces) > REMEMBERED:
-            self.known.clear()
-        parts = {piece: CUT.split(piece) for piece in pieces if piece not in self.known}
-        new = []
-        for part in {part for cut in parts.values() for part in cut if part not in self.known}:
-            if WORD.fullmatch(part):  # needs no splitting, so the merges alone do
-                made = self.model.tokenize(part.encode().decode("latin-1").translate(VISIBLE))
-                self.known[part] = np.array([token.id for token in made], self.dtype).tobytes()
-            else:
-                new.append(part)
-        for lo in range(0, len(new), 2000):
-            some = new[lo : lo + 2000]
-            for part, made in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[part] = np.array(made.ids, self.dtype).tobytes()
-        self.known |= {piece: b"".join(map(self.known.__getitem__, cut)) for piece, cut in parts.items() if len(cut) > 1}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text and the end id, as bytes."""
-        cut = [CUT.split(text) if BLANK_RUN.search(text) else text.replace(" ", "\0 ").split("\0") for text in (t or "" for t in texts)]
-        self.learn({piece for text in cut for piece in text})
-        get = self.known.__getitem__
-        return [b"".join(map(get, text)) + self.end for text in cut]
-
-
-WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
-# Byte-level vocabularies write each byte as a visible character: itself where
-# Latin-1 has one for it, else the next free one from 256 on.
-HIDDEN = [*range(33), *range(127, 161), 173]
-VISIBLE = {byte: 256 + i for i, byte in enumerate(HIDDEN)}
-# Texts with runs of white space, whose last space goes to the word after it.
-BLANK_RUN = re.compile(r"\s\s|\0")
-# Between a letter or number and a full stop, comma or line feed after it, before
-# a line feed after these, after a line feed that ends a line with text, and before
-# a single space.  Longer white space keeps what follows it: its last character
-# may be a token of its own only there.
-CUT = re.compile(r"(?<=[^\W\d_])(?=[.,\n])|(?<=[.,])(?=\n)|(?<=\S\n)(?=\S)|(?<=\S)(?= \S)")
+        self.end, self.dtype = end, dtype
+        (self.line_feed,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.forget()
+
+    def forget(self) -> None:
+        # Known hashes in order, and where the ids of each begin and end.
+        self.hashes, self.begins, self.ends = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids, self.filled = np.empty(1 << 16, self.dtype), 0
+
+    def learn(self, hashes: np.ndarray, pieces: list[bytes], plain: np.ndarray) -> None:
+        """Add new pieces, whose hashes are in order.  ``plain`` ones have no white
+        space but a first space, so a line feed after each keeps them apart."""
+        ids, sizes = [np.empty(0, self.dtype)], np.zeros(len(pieces), np.int64)
+        alone, together = np.flatnonzero(~plain), np.flatnonzero(plain)
+        order = np.concatenate([together, alone])
+        runs = [together[lo : lo + 1000] for lo in range(0, len(together), 1000)]
+        joined = [b"\n".join([*[pieces[i] for i in run], b""]).decode() for run in runs]
+        for run, text in zip(runs, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            made = np.array(text.ids)
+            feeds = np.flatnonzero(made == self.line_feed)
+            sizes[run] = np.diff(feeds, prepend=-1) - 1
+            ids.append(np.delete(made, feeds).astype(self.dtype))
+        made = self.tokenizer.encode_batch_fast([pieces[i].decode() for i in alone], add_special_tokens=False)
+        sizes[alone] = [len(m.ids) for m in made]
+        ids.append(np.array([x for m in made for x in m.ids], self.dtype))
+
+        new = np.concatenate(ids)
+        self.ids = room(self.ids, self.filled + len(new))
+        self.ids[self.filled : self.filled + len(new)] = new
+        ends = np.zeros(len(pieces), np.int64)
+        ends[order] = self.filled + np.cumsum(sizes[order])
+        self.filled += len(new)
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.begins, self.ends = (np.insert(old, at, new) for old, new in ((self.hashes, hashes), (self.begins, ends - sizes), (self.ends, ends)))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each with the end id, and their numbers."""
+        flat, begins = utf8(texts)
+        starts = piece_starts(flat, begins)
+        hashes, first, piece = np.unique(hash_pieces(flat, starts), return_index=True, return_inverse=True)
+        if len(self.hashes) + len(hashes) > REMEMBERED:
+            self.forget()
+        new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
+        if len(new):
+            data, lo, hi = flat.tobytes(), starts[first[new]], np.append(starts[1:], len(flat))[first[new]]
+            blank = np.append(0, np.cumsum(BLANK[flat]))
+            plain = (blank[hi] - blank[lo] == (flat[lo] == 32)) & ((hi - lo > 1) | (flat[lo] != 32))
+            self.learn(hashes[new], [data[a:b] for a, b in zip(lo.tolist(), hi.tolist())], plain)
+        at = np.searchsorted(self.hashes, hashes)
+        lo, sizes = self.begins[at][piece], (self.ends - self.begins)[at][piece]
+        total = np.append(0, np.cumsum(sizes))
+        ids = self.ids[np.arange(total[-1]) + np.repeat(lo - total[:-1], sizes)]
+        ends = total[np.searchsorted(starts, begins[1:])]
+        return np.insert(ids, ends, self.end), np.diff(ends, prepend=0) + 1
+
+
+def room(values: np.ndarray, size: int) -> np.ndarray:
+    """``values``, made longer if ``size`` asks for it."""
+    return values if size <= len(values) else np.concatenate([values, np.empty(max(size, 2 * len(values)) - len(values), values.dtype)])
+
+
+def hash_pieces(flat: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each piece of the bytes."""
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    lengths = np.diff(starts, append=len(flat))
+    powers = np.full(lengths.max(), STEP)
+    powers[0] = 1
+    np.multiply.accumulate(powers, out=powers)
+    return mix(np.add.reduceat(CODES[flat] * powers[np.arange(len(flat)) - np.repeat(starts, lengths)], starts))
 
 
 @lru_cache(maxsize=1)
@@ -134,10 +188,10 @@ def write_tokens(docs: DataFrame, tokenizer: str, end: int, folder: str, dtype:
                 if data is None:
                     name, ids, offsets = uuid.uuid4().hex, [], [0]
                     data = system.open_output_stream(f"{path}/{name}.bin")
-                for doc_id, tokens in zip(piece.column("doc_id").to_pylist(), encode(piece.column("text").to_pylist())):
-                    data.write(tokens)
-                    ids.append(doc_id)
-                    offsets.append(offsets[-1] + len(tokens) // width)
+                tokens, sizes = encode(piece.column("text"))
+                data.write(tokens.tobytes())
+                ids += piece.column("doc_id").to_pylist()
+                offsets += (offsets[-1] + np.cumsum(sizes)).tolist()
                 if offsets[-1] * width > SHARD_BYTES:
                     yield close()
                     data, part = None, part + 1

@@ -28,7 +28,12 @@ PARSED = "calls array<struct<id:string,name:string,uses:array<string>,fault:stri
 
 
 def canonical(value: object) -> str:
-    return json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
+    return storable(json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":")))
+
+
+def storable(text: str) -> str:
+    """Half of an escaped character pair is no text; it stays escaped."""
+    return text.encode("utf-8", "backslashreplace").decode()
 
 
 def fault_in(arguments: object, schema: dict | None) -> str | None:
@@ -76,18 +81,26 @@ def results_used(value: object) -> list[str]:
     return own + [used for v in inner for used in results_used(v)]
 
 
-def parse(role: str | None, text: str | None, schemas: dict) -> tuple[list[dict], str | None, str]:
-    """A message's calls, the call that it answers, and its canonical JSON."""
+def parse(role: str | None, text: str | None, schemas: dict) -> tuple[list[dict], str | None, str | None]:
+    """A message's calls, the call that it answers, and its canonical JSON, which
+    is None if it says nothing beside its calls."""
     plain = canonical({"content": text, "role": role})
+    if role not in ("assistant", "tool"):
+        return [], None, plain
     try:
-        body = json.loads(text or "")
-    except ValueError:
+        return parse_body(role, json.loads(text or ""), schemas, plain)
+    except (ValueError, RecursionError):  # not JSON, or nested too deeply to be a message
         return [], None, plain
+
+
+def parse_body(role: str, body: object, schemas: dict, plain: str) -> tuple[list[dict], str | None, str | None]:
     if role == "tool" and isinstance(body, dict) and isinstance(body.get("tool_call_id"), str):
-        return [], body["tool_call_id"], canonical({"content": body.get("content"), "role": role, "tool_call_id": body["tool_call_id"]})
+        return [], storable(body["tool_call_id"]), canonical({"content": body.get("content"), "role": role, "tool_call_id": body["tool_call_id"]})
     calls = body.get("tool_calls") if role == "assistant" and isinstance(body, dict) else None
     if not isinstance(calls, list) or not all(isinstance(c, dict) and isinstance(c.get("id"), str) for c in calls):
         return [], None, plain
+    if calls:
+        plain = canonical({"content": body["content"], "role": role}) if body.get("content") else None
     made = []
     for call in calls:
         name, arguments = call.get("name"), call.get("arguments")
@@ -95,7 +108,8 @@ def parse(role: str | None, text: str | None, schemas: dict) -> tuple[list[dict]
         uses = [used for value in values for used in results_used(value)]
         fault = fault_in(arguments, schemas.get(name) if isinstance(name, str) else None)
         line = canonical({"arguments": arguments, "id": call["id"], "name": name, "role": role})
-        made.append({"id": call["id"], "name": str(name), "uses": uses, "fault": fault, "json": line})
+        fault = fault and storable(fault)
+        made.append({"id": storable(call["id"]), "name": storable(str(name)), "uses": [storable(u) for u in uses], "fault": fault, "json": line})
     return made, None, plain
 
 
@@ -194,7 +208,7 @@ def link_tool_calls(messages: DataFrame, schemas: dict) -> DataFrame:
     zero = F.lit(0)
     # Steps are doubled to leave room for the result after its call.
     step = F.col("at.step") * 2
-    others = parsed.where("result_id is null and size(calls) = 0")
+    others = parsed.where("result_id is null and message is not null")
     known = calls.select(F.col("conv").alias("_conv"), F.col("id").alias("_id"))
     orphans = results.join(known, same_call("", "_"), "left_anti")
     return (
@@ -208,7 +222,9 @@ def link_tool_calls(messages: DataFrame, schemas: dict) -> DataFrame:
 
 
 def later(rows: DataFrame, firsts: DataFrame, order: list[str]) -> DataFrame:
-    """The rows that are not the first of their id; of equal rows one counts as
-    the first and the others are exact copies, which go."""
+    """The rows that are not the first of their id; of equal rows one is the first."""
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
     first = firsts.select(F.col("conv").alias("_conv"), F.col("id").alias("_id"), F.struct(*order).alias("_first"))
-    return rows.join(first, same_call("", "_")).where(F.struct(*order) != F.col("_first")).drop("_conv", "_id", "_first")
+    others = F.col("_copies") - F.struct(*order).eqNullSafe(F.col("_first")).cast("int")
+    found = counted.join(first, same_call("", "_")).withColumn("_copy", F.explode(F.array_repeat(F.lit(1), others)))
+    return found.select(*rows.columns)
