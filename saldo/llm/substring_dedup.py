@@ -1,10 +1,9 @@
-"""Repeated passages, by parsing documents into factors copied from elsewhere.
+"""Repeated passages, found by the hashes of blocks and phrases.
 
-As in relative Lempel-Ziv parsing, a document is read from left to right and
-cut into factors, each as long as what it says also stands elsewhere in the
-corpus, and single words between them.  Here the corpus itself is the
-reference, indexed in blocks, and factors below a number of words (a phrase)
-do not count.
+A passage that stands elsewhere too, in the corpus or the same document, is a
+factor if it has at least as many words as a phrase.  Hashes take the place of
+parsing documents word by word against the rest of the corpus: they find the same
+words, but not where a factor was copied from.
 
 Texts are cut into overlapping blocks where their own words say so: each
 phrase belongs to the block around its lowest-hashed run of eight words, so
