@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 from comparing import rows_of
@@ -242,11 +243,15 @@ def test_damaged_files_are_refused_whole(spark, sf001):
             assert rows_of(wh.read(table).select(*want.columns)) == rows_of(want)
 
 
-def test_a_load_with_too_many_rejected_lines_stops_early(spark, sf001):
+def test_a_load_with_too_many_rejected_lines_stops_early(spark):
     wh = Warehouse.for_run(spark, "limits")
+    lines = ["on_date;account_rk;currency_rk;balance_out", "31.12.2017;1;34;5", "someday;2;34;5"]
+    delivered = feed(spark, {"ft_balance_f/1.csv": (T1, lines, "utf-8")})
+    t = SimpleNamespace(read=lambda name: spark.createDataFrame([], OPENING_BALANCES.ddl))
     with pytest.raises(LimitExceeded):
-        feeds.load_accounts(spark, sf001, warehouse=wh, most_rejected=0)
-    assert wh.read("ds/accounts") is None
+        feeds.load_detail(t, wh, FD.BALANCE_FEED, delivered, most_rejected=0)
+    assert wh.read("ds/opening_balances") is None
+    assert feeds.load_detail(t, wh, FD.BALANCE_FEED, delivered, most_rejected=1).table.count() == 1
 
 
 def test_dates_and_rates_of_the_seed(spark, sf001):
