@@ -20,6 +20,7 @@ from saldo.jobs.common import (
 from saldo.operators.storage import Warehouse
 from saldo.plans import balances as B
 from saldo.plans import ledger as L
+from saldo.plans import statements as S
 from saldo.plans import turnover as T
 from saldo.plans.runlog import RunLog
 
@@ -383,3 +384,41 @@ def currency_positions(
         detailed = B.roll_forward(t.postings, t.accounts, t.exchange_rates, t.opening_balances, start, end)
         staged = wh.replace_dates(B.currency_positions(detailed), "dm/currency_positions", "on_date", start, end)
     return ordered(staged, ["on_date", "currency_rk", "char_type", "accounts", "balance_out", "balance_out_rub"])
+
+
+def snapshot_anchored_balances(
+    spark: SparkSession,
+    source_dir: str,
+    start_date="2018-01-01",
+    end_date="2018-03-31",
+    rate_date="2017-12-31",
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Daily balances corrected to every snapshot that the source delivers within
+    the range, with the correction each one makes; replaces the range's dates in
+    the balance mart."""
+    t, wh, log = setup(spark, source_dir, "snapshot_anchored_balances", warehouse)
+    with log.run("snapshot_anchored_balances", f"{start_date}..{end_date}"):
+        days = B.rolled_days(t.postings, t.accounts, t.exchange_rates, t.opening_balances, start_date, end_date, anchor_rates=rate_date)
+        balances = wh.stage(B.anchored_balances(days, start_date), "anchored_balances")
+        wh.replace_dates(balances.select(*B.BALANCE_COLUMNS), BALANCE_MART, "on_date", start_date, end_date)
+    return balances
+
+
+def account_statements(
+    spark: SparkSession, source_dir: str, start_date="2018-01-01", end_date="2018-03-31", warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Every movement of every account with its counter-account, between the
+    day's opening and closing balance."""
+    t = setup(spark, source_dir, "account_statements", warehouse)[0]
+    days = B.rolled_days(t.postings, t.accounts, t.exchange_rates, t.opening_balances, QUARTER_START, end_date)
+    return S.account_statements(t.postings, days, QUARTER_START, start_date, end_date)
+
+
+def ledger_correspondence(
+    spark: SparkSession, source_dir: str, start_date="2018-01-01", end_date="2018-03-31", warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Monthly rouble turnover between debited and credited ledger accounts: where
+    the money of a Form 101 line came from."""
+    t = setup(spark, source_dir, "ledger_correspondence", warehouse)[0]
+    return S.ledger_correspondence(t.postings, t.accounts, t.exchange_rates, start_date, end_date)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from saldo.jobs.accounting import report_marts, rolled_balances
 from saldo.jobs.common import QUARTER_END, QUARTER_START, setup
 from saldo.operators.storage import Warehouse
 from saldo.plans import reconciliation as R
+from saldo.plans.ledger import ledger_report
+from saldo.plans.loads import refresh_postings
 from saldo.plans.turnover import turnover_detailed
 
 
@@ -50,3 +54,21 @@ def ledger_balance_reconciliation(
         turnover, balances = report_marts(t, wh, [report_date])
         found = wh.stage(R.ledger_balance_reconciliation(balances, turnover, t.accounts, report_date), "ledger_balance_reconciliation")
     return found
+
+
+def posting_delivery_impact(
+    spark: SparkSession, source_dir: str, report_date="2018-02-01", warehouse: Warehouse | None = None
+) -> DataFrame:
+    """What replacing all postings with the newest delivery would change in Form
+    101, line by line.  Postings, marts and report stay as they are."""
+    t, wh, log = setup(spark, source_dir, "posting_delivery_impact", warehouse)
+
+    def report(postings: DataFrame) -> DataFrame:
+        detail = SimpleNamespace(
+            postings=postings, accounts=t.accounts, exchange_rates=t.exchange_rates, opening_balances=t.opening_balances
+        )
+        turnover, balances = report_marts(detail, wh, [report_date])
+        return ledger_report(balances, turnover, t.accounts, t.ledger_accounts, report_date)
+
+    with log.run("posting_delivery_impact", str(report_date)):
+        return wh.stage(R.report_changes(report(t.postings), report(refresh_postings(t.feed_lines).table)), "posting_delivery_impact")

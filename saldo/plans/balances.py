@@ -34,6 +34,8 @@ from saldo.operators.temporal import effective_segments, expand_days, match_segm
 from saldo.plans.turnover import ACCOUNT_TURNOVER_DAY_COMPAT_SQL, leg_totals, posting_legs, rate_segments
 
 BALANCE_COLUMNS = ["on_date", "account_rk", "balance_out", "balance_out_rub"]
+
+
 def _zero():
     return F.lit(0).cast(MONEY)
 
@@ -48,11 +50,21 @@ def seed_balances(
     or a NULL currency converts at 1.  A NULL balance stays NULL.  ``within``
     widens the days of the rates, to share them with another match.
     """
-    day = as_date(rate_date or seed_date)
-    seed = opening_balances.where(F.col("on_date") == F.lit(as_date(seed_date))).withColumn("rate_date", F.lit(day))
+    seed = opening_balances.where(F.col("on_date") == F.lit(as_date(seed_date)))
+    return snapshots_in_roubles(seed, rates, rate_date or seed_date, within)
+
+
+def snapshots_in_roubles(snapshots: DataFrame, rates: DataFrame, rate_date: dt.date | str, within=None) -> DataFrame:
+    """Snapshot rows of any days with their value at the rates of ``rate_date``."""
+    day = as_date(rate_date)
     # Rates are bounded by currencies x rate intervals, whatever the data volume.
     rated = match_segment(
-        seed, rate_segments(rates, within or (day, day)), [("currency_rk", "currency_rk")], "rate_date", prefix="r_", broadcast=True
+        snapshots.withColumn("rate_date", F.lit(day)),
+        rate_segments(rates, within or (day, day)),
+        [("currency_rk", "currency_rk")],
+        "rate_date",
+        prefix="r_",
+        broadcast=True,
     )
     return rated.select(
         "on_date",
@@ -71,30 +83,37 @@ def valid_account_days(accounts: DataFrame, start: dt.date | str, end: dt.date |
     return expand_days(segs, start, end)
 
 
-def _chain(rows: DataFrame, start: dt.date, chain_keys: list[str], restart: Column | None) -> DataFrame:
+def _chain(rows: DataFrame, start: dt.date, chain_keys: list[str], restart: Column | None, anchored: bool = False) -> DataFrame:
     """Running balances over rows holding ``mov``, ``mov_rub``, ``seed_bal``
     and ``seed_bal_rub`` (the latter two only on ``start``).
 
     A chain restarts on ``start``, after a missing calendar day, after a NULL
-    balance and wherever ``restart`` is true.
+    balance and wherever ``restart`` is true.  With ``anchored`` it also starts
+    anew, from that balance, on each day that has a ``snap_bal``.
     """
+    known = F.coalesce("snap_bal", "mov") if anchored else F.col("mov")
+    known_rub = F.coalesce("snap_bal_rub", "mov_rub") if anchored else F.col("mov_rub")
     w = Window.partitionBy(*chain_keys).orderBy("on_date")
     prev_date = F.lag("on_date").over(w)
-    prev_mov = F.lag("mov").over(w)
+    prev_known = F.lag(known).over(w)
     first_day = F.col("on_date") == F.lit(start)
-    brk = first_day | prev_date.isNull() | (F.datediff("on_date", prev_date) != 1) | prev_mov.isNull()
+    brk = first_day | prev_date.isNull() | (F.datediff("on_date", prev_date) != 1) | prev_known.isNull()
     if restart is not None:
         brk = brk | restart
+    if anchored:
+        brk = brk | F.col("snap_bal").isNotNull()
     rows = rows.withColumn("_brk", brk.cast("int"))
     rows = rows.withColumn("_seg", F.sum("_brk").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     base_ok = first_day if restart is None else first_day & ~restart
     c = F.col("mov") + F.when(base_ok, F.coalesce("seed_bal", _zero())).otherwise(_zero())
     c_rub = F.col("mov_rub") + F.when(base_ok, F.coalesce("seed_bal_rub", _zero())).otherwise(_zero())
+    if anchored:
+        c, c_rub = F.coalesce("snap_bal", c), F.coalesce("snap_bal_rub", c_rub)
     ws = Window.partitionBy(*chain_keys, "_seg").orderBy("on_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.select(
         "*",
-        F.when(F.col("mov").isNotNull(), F.sum(c).over(ws)).cast(MONEY).alias("balance_out"),
-        F.when(F.col("mov_rub").isNotNull(), F.sum(c_rub).over(ws)).cast(MONEY).alias("balance_out_rub"),
+        F.when(known.isNotNull(), F.sum(c).over(ws)).cast(MONEY).alias("balance_out"),
+        F.when(known_rub.isNotNull(), F.sum(c_rub).over(ws)).cast(MONEY).alias("balance_out_rub"),
     )
 
 
@@ -125,16 +144,21 @@ def _with_seed(rows: DataFrame, seed: DataFrame, start: dt.date) -> DataFrame:
     return rows.join(s, ["account_rk", "on_date"], "left")
 
 
-def _day_rows(grid: DataFrame, turnover: DataFrame, seed: DataFrame, start: dt.date) -> DataFrame:
-    """Valid account-days with their turnover and, on ``start``, the seed.
+def _day_rows(
+    grid: DataFrame, turnover: DataFrame, seed: DataFrame, start: dt.date, snapshots: DataFrame | None = None
+) -> DataFrame:
+    """Valid account-days with their turnover, on ``start`` the seed and, if
+    given, the ``snapshots`` of their day.
 
-    The three inputs hold at most one row per account and day, so instead of
+    The inputs hold at most one row per account and day, so instead of
     joining them they are united, hash-partitioned by account once and
     merged per account-day.  That partitioning already satisfies the merge
     and the balance windows, so the whole roll-forward shuffles once.
     """
     money_null = F.lit(None).cast(MONEY)
     amounts = ["t_cr", "t_cr_rub", "t_db", "t_db_rub", "seed_bal", "seed_bal_rub"]
+    if snapshots is not None:
+        amounts += ["snap_bal", "snap_bal_rub"]
 
     def shaped(df, valid, side, values, currency=None):
         return df.select(
@@ -164,10 +188,12 @@ def _day_rows(grid: DataFrame, turnover: DataFrame, seed: DataFrame, start: dt.d
         F.lit(None).cast("string"),
         {"seed_bal": F.col("balance_out"), "seed_bal_rub": F.col("balance_out_rub")},
     )
+    united = g.unionByName(t).unionByName(sd)
+    if snapshots is not None:
+        held = {"snap_bal": F.col("balance_out"), "snap_bal_rub": F.col("balance_out_rub")}
+        united = united.unionByName(shaped(snapshots, 0, F.lit(None).cast("string"), held))
     merged = (
-        g.unionByName(t)
-        .unionByName(sd)
-        .repartition("account_rk")
+        united.repartition("account_rk")
         .groupBy("account_rk", "on_date")
         .agg(
             F.max("_valid").alias("_valid"),
@@ -225,15 +251,41 @@ def roll_forward(
     start: dt.date | str,
     end: dt.date | str,
 ) -> DataFrame:
-    """:func:`balance_range_detailed` straight from postings and snapshots.
+    """:func:`balance_range_detailed` straight from postings and snapshots."""
+    days = rolled_days(postings, accounts, rates, opening_balances, start, end)
+    return days.select(*BALANCE_COLUMNS, "char_type", "currency_rk")
+
+
+def rolled_days(
+    postings: DataFrame,
+    accounts: DataFrame,
+    rates: DataFrame,
+    opening_balances: DataFrame,
+    start: dt.date | str,
+    end: dt.date | str,
+    anchor_rates: dt.date | str | None = None,
+) -> DataFrame:
+    """The balances of :func:`roll_forward` with what they were computed from: the
+    day's movement ``mov`` and, on ``start``, the seed ``seed_bal``.
 
     The account version valid on a day gives its side and the currency of its
     turnover, so versions are matched once, and amounts are converted after
     turnover and versions have met.
+
+    With ``anchor_rates`` each snapshot of start..end replaces its day's balance
+    (``snap_bal``), and later days roll on from it.  Snapshots, the seed included,
+    are then valued at the rates of that date.
     """
     start, end = as_date(start), as_date(end)
     eve = start - dt.timedelta(days=1)
-    seed = seed_balances(opening_balances, rates, eve, within=(eve, end))
+    anchored = anchor_rates is not None
+    rate_date = as_date(anchor_rates) if anchored else eve
+    within = (min(eve, rate_date), max(end, rate_date))
+    seed = seed_balances(opening_balances, rates, eve, within, rate_date)
+    snapshots = None
+    if anchored:
+        delivered = opening_balances.where(F.col("on_date").between(start, end) & F.col("balance_out").isNotNull())
+        snapshots = snapshots_in_roubles(delivered, rates, rate_date, within)
     grid = valid_account_days(accounts, start, end, payload=("char_type", "currency_rk"))
     totals = leg_totals(posting_legs(postings, start, end)).select(
         "on_date",
@@ -244,8 +296,8 @@ def roll_forward(
         F.lit(None).cast(MONEY).alias("debet_amount_rub"),
     )
     days = match_segment(
-        _day_rows(grid, totals, seed, start),
-        rate_segments(rates, (eve, end)),
+        _day_rows(grid, totals, seed, start, snapshots),
+        rate_segments(rates, within),
         [("currency_rk", "currency_rk")],
         "on_date",
         prefix="r_",
@@ -253,7 +305,23 @@ def roll_forward(
     )
     for amount in ("t_cr", "t_db"):
         days = days.withColumn(f"{amount}_rub", to_rub(F.coalesce(amount, _zero()), "r_reduced_cource"))
-    return _chain(_with_movements(days), start, ["account_rk"], None).select(*BALANCE_COLUMNS, "char_type", "currency_rk")
+    return _chain(_with_movements(days), start, ["account_rk"], None, anchored)
+
+
+def previous_balance(start: dt.date | str) -> Column:
+    """The balance that a day of :func:`rolled_days` starts with: the seed on
+    ``start``, else that of the day before, 0 where there is none."""
+    w = Window.partitionBy("account_rk").orderBy("on_date")
+    follows = F.datediff("on_date", F.lag("on_date").over(w)) == 1
+    seeded = F.when(F.col("on_date") == F.lit(as_date(start)), F.col("seed_bal"))
+    return F.coalesce(seeded.when(follows, F.lag("balance_out").over(w)), _zero())
+
+
+def anchored_balances(days: DataFrame, start: dt.date | str) -> DataFrame:
+    """Balances corrected to the delivered snapshots, from :func:`rolled_days`, with
+    each snapshot's ``adjustment``: what it adds to the balance rolled forward to it."""
+    adjustment = F.col("snap_bal") - (F.col("_prev") + F.col("mov"))
+    return days.withColumn("_prev", previous_balance(start)).select(*BALANCE_COLUMNS, money(adjustment).alias("adjustment"))
 
 
 def balance_step(
@@ -521,3 +589,37 @@ LEFT JOIN seed s ON s.account_rk = a.account_rk
 LEFT JOIN turn t ON t.account_rk = a.account_rk
 """
 )
+
+
+# DuckDB statement for snapshot_anchored_balances over the quarter with the rates of
+# 2017-12-31: the day-by-day recursion, a delivered snapshot taking its day's place.
+SNAPSHOT_ANCHORED_BALANCES_SQL = (
+    "WITH RECURSIVE "
+    + BALANCE_ROLL_FORWARD_CTES
+    + """, delivered AS (
+    SELECT o.on_date, o.account_rk, o.balance_out AS snap,
+           ROUND(o.balance_out * COALESCE((SELECT r.reduced_cource FROM exchange_rates r
+                 WHERE r.currency_rk = o.currency_rk AND DATE '2017-12-31' BETWEEN r.data_actual_date AND r.data_actual_end_date
+                 ORDER BY r.data_actual_date DESC LIMIT 1), 1), 8) AS snap_rub
+    FROM opening_balances o WHERE o.balance_out IS NOT NULL
+), g AS (
+    SELECT grid.*, d.snap, d.snap_rub FROM grid LEFT JOIN delivered d ON d.account_rk = grid.account_rk AND d.on_date = grid.on_date
+), anchored AS (
+    SELECT g.account_rk, g.on_date, g.snap, g.mov,
+           CAST(CASE WHEN g.on_date = DATE '2018-01-01' THEN COALESCE(s.bal, 0) ELSE 0 END AS DECIMAL(38,8)) AS prev,
+           CAST(COALESCE(g.snap, CASE WHEN g.on_date = DATE '2018-01-01' THEN COALESCE(s.bal, 0) ELSE 0 END + g.mov) AS DECIMAL(38,8)) AS b,
+           CAST(COALESCE(g.snap_rub, CASE WHEN g.on_date = DATE '2018-01-01' THEN COALESCE(s.bal_rub, 0) ELSE 0 END + g.mov_rub) AS DECIMAL(38,8)) AS br
+    FROM g LEFT JOIN seed s ON s.account_rk = g.account_rk
+    WHERE g.on_date = DATE '2018-01-01'
+       OR NOT EXISTS (SELECT 1 FROM grid p WHERE p.account_rk = g.account_rk AND p.on_date = g.on_date - 1)
+    UNION ALL
+    SELECT g.account_rk, g.on_date, g.snap, g.mov, COALESCE(a.b, 0),
+           CAST(COALESCE(g.snap, COALESCE(a.b, 0) + g.mov) AS DECIMAL(38,8)),
+           CAST(COALESCE(g.snap_rub, COALESCE(a.br, 0) + g.mov_rub) AS DECIMAL(38,8))
+    FROM anchored a JOIN g ON g.account_rk = a.account_rk AND g.on_date = a.on_date + 1
+)
+SELECT on_date, account_rk, CAST(b AS DECIMAL(23,8)) AS balance_out, CAST(br AS DECIMAL(23,8)) AS balance_out_rub,
+       CAST(snap - (prev + mov) AS DECIMAL(23,8)) AS adjustment
+FROM anchored
+"""
+)

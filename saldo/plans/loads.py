@@ -263,6 +263,14 @@ FROM fq, newest WHERE reason IS NULL AND CAST(delivered_at AS DATE) = newest.d
 """
 )
 
+# DuckDB statement for delivered_feed_replay: every accepted line of every delivery.
+DELIVERED_POSTINGS_SQL = (
+    LOAD_POSTINGS_SQL[: LOAD_POSTINGS_SQL.index(", newest AS")]
+    + """
+SELECT file_name, line_no, oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount FROM fq WHERE reason IS NULL
+"""
+)
+
 
 POSTING_COLUMNS = ["oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount"]
 

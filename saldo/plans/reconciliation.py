@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from saldo.functions.columns import MONEY, RATE, as_date, currency_class, money, month_period, signed_movement
 from saldo.operators.temporal import match_segment
 from saldo.plans.balances import BALANCE_ROLL_FORWARD_CTES
+from saldo.plans.ledger import LEDGER_REPORT_SQL
+from saldo.plans.loads import LOAD_POSTINGS_SQL
 from saldo.plans.turnover import account_currency_segments, rate_segments
 
 REVALUATION_COLUMNS = [
@@ -121,6 +123,27 @@ def ledger_balance_reconciliation(
     )
 
 
+REPORT_LINE = ["CHAPTER", "LEDGER_ACCOUNT", "CHARACTERISTIC"]
+REPORT_TOTALS = {
+    "balance_in": "BALANCE_IN_TOTAL",
+    "turn_deb": "TURN_DEB_TOTAL",
+    "turn_cre": "TURN_CRE_TOTAL",
+    "balance_out": "BALANCE_OUT_TOTAL",
+}
+
+
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two Form 101 reports side by side: one row per line found in either, NULL
+    totals where a report lacks it."""
+    both = before.withColumn("_when", F.lit("before")).unionByName(after.withColumn("_when", F.lit("after")))
+    totals = [
+        F.max(F.when(F.col("_when") == when, F.col(total))).alias(f"{name}_{when}")
+        for name, total in REPORT_TOTALS.items()
+        for when in ("before", "after")
+    ]
+    return both.groupBy(*REPORT_LINE).agg(*totals)
+
+
 # DuckDB statements of the four results for the first quarter of 2018 (the
 # reconciliation: January), with correlated lookups and a day-by-day recursion;
 # the tests compare the Spark plans with them.
@@ -180,3 +203,14 @@ SELECT account_rk, CAST(balance_in AS DECIMAL(23,8)) AS balance_in, CAST(signed_
        CAST(balance_in + signed_turnover - balance_out AS DECIMAL(23,8)) AS difference
 FROM per_account WHERE balance_in + signed_turnover <> balance_out
 """
+
+# DuckDB statement for posting_delivery_impact on 2018-02-01: the report's own
+# statement over the stored and over the delivered postings.
+POSTING_DELIVERY_IMPACT_SQL = f"""
+WITH x AS ({LEDGER_REPORT_SQL}),
+y AS (WITH postings AS ({LOAD_POSTINGS_SQL}) SELECT * FROM ({LEDGER_REPORT_SQL}))
+SELECT COALESCE(x.CHAPTER, y.CHAPTER) AS CHAPTER, COALESCE(x.LEDGER_ACCOUNT, y.LEDGER_ACCOUNT) AS LEDGER_ACCOUNT,
+       COALESCE(x.CHARACTERISTIC, y.CHARACTERISTIC) AS CHARACTERISTIC,
+       {", ".join(f"x.{total} AS {name}_before, y.{total} AS {name}_after" for name, total in REPORT_TOTALS.items())}
+FROM x FULL OUTER JOIN y ON {" AND ".join(f"x.{c} IS NOT DISTINCT FROM y.{c}" for c in REPORT_LINE)}
+"""
