@@ -28,8 +28,8 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def item_windows(items: DataFrame, window: int) -> DataFrame:
-    """Each distinct window of the items as ``words`` (hashes), with ``items``,
-    the ids of those that hold it.  An item with fewer words is one window."""
+    """The windows of each item: ``item``, its id, and ``words`` (hashes).  An item
+    with fewer words is one window."""
 
     def cut(batch: pa.RecordBatch) -> dict:
         words, firsts = words_of(batch.column("text"))
@@ -41,11 +41,7 @@ def item_windows(items: DataFrame, window: int) -> DataFrame:
         return {"windows": made}
 
     cut_items = add_columns(items.select("item_id", "text"), "windows array<array<bigint>>", cut, keep=["item_id"])
-    return (
-        cut_items.select(F.col("item_id").cast("string").alias("item"), F.explode("windows").alias("words"))
-        .groupBy("words")
-        .agg(F.array_sort(F.collect_set("item")).alias("items"))
-    )
+    return cut_items.select(F.col("item_id").cast("string").alias("item"), F.explode("windows").alias("words")).distinct()
 
 
 class WindowIndex:
@@ -92,19 +88,22 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = 10, kee
     others stay (``keep`` names those to keep).  NULL and empty texts hold
     nothing, and such items are in no document.  Equal items are each reported.
 
-    Items are searched for in groups of bounded size, one pass over the
-    documents each; usual benchmarks need one.
+    Windows are searched for in groups of bounded size, one pass over the
+    documents each; usual benchmarks need one.  Only numbered windows are sent to
+    the tasks.  Which items hold them is joined afterwards, as a phrase that all
+    items share belongs to any number of them.
     """
     store = Warehouse.for_run(docs.sparkSession, "benchmark")
-    windows = store.stage(item_windows(items, window), "windows")
+    held = store.stage(item_windows(items, window), "item_windows")
+    windows = store.stage(held.select("words").distinct().withColumn("window", F.monotonically_increasing_id()), "windows")
     passes = math.ceil(windows.count() / WINDOWS_PER_PASS) or 1
     names = ["n_words", "n_hit", "items", "contaminated"]
     keep = [c for c in (keep or docs.columns) if c not in names]
     marked = docs.select(*{*keep, "text"}).withColumn("_hits", F.expr("cast(array() as array<struct<begin:bigint,end:bigint>>)"))
-    marked = marked.withColumn("items", F.expr("cast(array() as array<string>)"))
+    marked = marked.withColumn("_windows", F.expr("cast(array() as array<bigint>)"))
     for i in range(passes):
         group = windows.where(F.pmod(F.xxhash64("words"), F.lit(passes)) == i).toPandas()
-        marked = search(marked, docs, [np.array(w, np.int64).view(np.uint64) for w in group["words"]], [list(x) for x in group["items"]])
+        marked = search(marked, docs, [np.array(w, np.int64).view(np.uint64) for w in group["words"]], group["window"].to_numpy(np.int64))
     covered = F.aggregate(
         F.array_sort("_hits"),
         F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("n")),
@@ -114,18 +113,33 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = 10, kee
         ),
         lambda a: a["n"],
     )
-    return marked.withColumn("n_hit", covered).withColumn("contaminated", F.col("n_hit") > 0).select(*keep, *names)
+    marked = marked.withColumn("n_hit", covered).withColumn("contaminated", F.col("n_hit") > 0)
+    marked = marked.select(*keep, "n_words", "n_hit", "contaminated", "_windows").withColumn("_row", F.monotonically_increasing_id())
+    return with_items(store.stage(marked, "marked"), held.join(windows, "words").select("window", "item")).select(*keep, *names)
+
+
+def with_items(marked: DataFrame, holders: DataFrame) -> DataFrame:
+    """Add ``items``, the ids of the items that hold the windows found in each row."""
+    clean = marked.where("not contaminated").withColumn("items", F.expr("cast(array() as array<string>)"))
+    found = marked.where("contaminated")
+    named = (
+        found.select("_row", F.explode("_windows").alias("window"))
+        .join(holders, "window")
+        .groupBy("_row")
+        .agg(F.array_sort(F.collect_set("item")).alias("items"))
+    )
+    return clean.unionByName(found.join(named, "_row"))
 
 
-def search(marked: DataFrame, docs: DataFrame, windows: list[np.ndarray], items: list[list[str]]) -> DataFrame:
-    """Add the given windows' occurrences to ``_hits`` and ``items``."""
+def search(marked: DataFrame, docs: DataFrame, windows: list[np.ndarray], numbers: np.ndarray) -> DataFrame:
+    """Add the given windows' occurrences to ``_hits``, their numbers to ``_windows``."""
     vocabulary = np.unique(np.concatenate([np.empty(0, np.uint64), *windows]))
-    index = docs.sparkSession.sparkContext.broadcast((WindowIndex(windows, vocabulary, count_in(docs, vocabulary)), items))
+    index = docs.sparkSession.sparkContext.broadcast((WindowIndex(windows, vocabulary, count_in(docs, vocabulary)), numbers))
 
     def look(batch: pa.RecordBatch) -> dict:
-        windows, items = index.value
+        windows, numbers = index.value
         words, firsts = words_of(batch.column("text"))
-        hits, names = batch.column("_hits").to_pylist(), batch.column("items").to_pylist()
+        hits, found = batch.column("_hits").to_pylist(), batch.column("_windows").to_pylist()
         begin, window = windows.occurrences(words, firsts)
         text = np.searchsorted(firsts, begin, side="right") - 1
         for doc in np.unique(text):
@@ -137,7 +151,7 @@ def search(marked: DataFrame, docs: DataFrame, windows: list[np.ndarray], items:
             fresh = np.flatnonzero(np.append(True, lo[1:] > reach[:-1]))
             ends = reach[np.append(fresh[1:] - 1, len(reach) - 1)]
             hits[doc] += [{"begin": int(a), "end": int(b)} for a, b in zip(lo[fresh], ends)]
-            names[doc] = sorted({*names[doc], *(name for w in np.unique(window[here]) for name in items[w])})
-        return {"n_words": pa.array(np.diff(firsts)), "_hits": hits, "items": names}
+            found[doc] += numbers[np.unique(window[here])].tolist()
+        return {"n_words": pa.array(np.diff(firsts)), "_hits": hits, "_windows": found}
 
-    return add_columns(marked, "n_words long, _hits array<struct<begin:bigint,end:bigint>>, items array<string>", look)
+    return add_columns(marked, "n_words long, _hits array<struct<begin:bigint,end:bigint>>, _windows array<bigint>", look)
