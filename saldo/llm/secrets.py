@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.llm.texts import add_columns
@@ -32,6 +32,8 @@ STRINGS = (re.compile(r"\S{12,}"), re.compile(r"""(?<=[=:"'])[^\s"']{12,}"""), P
 REACH = 80
 AROUND = 400
 IDENTIFIERS = 4000
+# Parts that the corpus's words are ranked in.
+PARTS = 32
 # Stands before short surroundings, so that the compressor knows how often letters
 # occur; without that, ordinary words cost as much as random ones.
 PROSE = (
@@ -111,7 +113,12 @@ def common_identifiers(docs: DataFrame) -> bytes:
         yield rows()
 
     counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(IDENTIFIERS).collect()
+    # Each task of a sort would send its own top to the driver.  So the top of each
+    # part of the words is taken first, and the driver meets a fixed number of rows.
+    order = [F.desc("n"), F.col("word")]
+    part = Window.partitionBy(F.pmod(F.xxhash64("word"), F.lit(PARTS))).orderBy(*order)
+    best = counts.where("n > 1").withColumn("place", F.row_number().over(part)).where(F.col("place") <= IDENTIFIERS)
+    top = best.orderBy(*order).limit(IDENTIFIERS).collect()
     return " ".join(row["word"] for row in reversed(top)).encode()
 
 
