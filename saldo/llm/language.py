@@ -12,6 +12,7 @@ Scoring a batch of texts is one product with that matrix.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,7 +65,7 @@ def presence(flat: np.ndarray, begins: np.ndarray) -> np.ndarray:
 
 def normalised(rows: np.ndarray) -> np.ndarray:
     """So that the kernel of a text with itself is 1."""
-    return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+    return rows / np.sqrt(np.maximum(np.square(rows).sum(axis=1, keepdims=True), 1))
 
 
 @dataclass
@@ -117,8 +118,8 @@ def train(docs: DataFrame, per_language: int = 500, seed: int = 7) -> LanguageMo
     by a hash of their id and text.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``; rows with NULL in ``text`` or ``lang``
-    are left out.  Only n-gram presences, of fixed size per document, reach the
-    driver.  Without labelled rows there is no model.
+    are left out.  Of each text all pieces count: a feature is the share of pieces that
+    hold an n-gram.  These shares, of fixed size per document, reach the driver.  Without labelled rows there is no model.
     """
     labelled = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
@@ -130,16 +131,20 @@ def train(docs: DataFrame, per_language: int = 500, seed: int = 7) -> LanguageMo
     def pack(batch: pa.RecordBatch) -> dict:
         flat, begins = utf8(batch.column("text"))
         borders, text = pieces(begins)
-        # The model learns from texts as long as those it scores: one piece of each.
-        first = np.searchsorted(text, np.arange(len(begins) - 1))
-        rows = (presence(flat[a:b], np.array([0, b - a]))[0] for a, b in zip(borders[first], borders[first + 1]))
-        return {"grams": [np.packbits(row.astype(bool)).tobytes() for row in rows]}
+        shares = []
+        for of_text in np.split(np.arange(len(text)), np.flatnonzero(np.diff(text)) + 1):
+            held = np.zeros(FEATURES)
+            for some in np.split(of_text, range(256, len(of_text), 256)):
+                edges = borders[some[0] : some[-1] + 2]
+                held += presence(flat[edges[0] : edges[-1]], edges - edges[0]).sum(axis=0)
+            shares.append(zlib.compress(np.ceil(255 * held / len(of_text)).astype(np.uint8).tobytes(), 1))
+        return {"grams": shares}
 
     chosen = add_columns(labelled.withColumn("place", place).where(F.col("place") < shares[F.col("lang")]), "grams binary", pack, keep=["lang", "place"])
     sample = chosen.toPandas().sort_values(["place", "lang"])
     if sample.empty:  # tiny inputs may miss every threshold
         sample = add_columns(labelled.withColumn("place", place), "grams binary", pack, keep=["lang", "place"]).limit(per_language).toPandas()
-    rows = np.unpackbits(np.stack([np.frombuffer(x, np.uint8) for x in sample["grams"]]), axis=1).astype(np.float32)
+    rows = np.stack([np.frombuffer(zlib.decompress(x), np.uint8) for x in sample["grams"]]).astype(np.float32) / 255
     return fit(rows, sample["lang"].tolist())
 
 
