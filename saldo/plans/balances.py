@@ -34,6 +34,8 @@ from saldo.operators.temporal import effective_segments, expand_days, match_segm
 from saldo.plans.turnover import ACCOUNT_TURNOVER_DAY_COMPAT_SQL, leg_totals, posting_legs, rate_segments
 
 BALANCE_COLUMNS = ["on_date", "account_rk", "balance_out", "balance_out_rub"]
+# Account-days that one task rolls forward, in some 400 MB.
+DAYS_PER_TASK = 500_000
 
 
 def _zero():
@@ -144,8 +146,15 @@ def _with_seed(rows: DataFrame, seed: DataFrame, start: dt.date) -> DataFrame:
     return rows.join(s, ["account_rk", "on_date"], "left")
 
 
+def _parts(accounts: DataFrame, start: dt.date, end: dt.date) -> int:
+    """How many parts the account-days of start..end are dealt into.  The days are
+    listed after the rows were dealt, so sizes measured before say little of them."""
+    days = accounts.count() * ((end - start).days + 1)
+    return max(days // DAYS_PER_TASK + 1, accounts.sparkSession.sparkContext.defaultParallelism)
+
+
 def _day_rows(
-    grid: DataFrame, turnover: DataFrame, seed: DataFrame, start: dt.date, snapshots: DataFrame | None = None
+    accounts: DataFrame, turnover: DataFrame, seed: DataFrame, start: dt.date, end: dt.date, snapshots: DataFrame | None = None
 ) -> DataFrame:
     """Valid account-days with their turnover, on ``start`` the seed and, if
     given, the ``snapshots`` of their day.
@@ -153,24 +162,30 @@ def _day_rows(
     The inputs hold at most one row per account and day, so instead of
     joining them they are united, hash-partitioned by account once and
     merged per account-day.  That partitioning already satisfies the merge
-    and the balance windows, so the whole roll-forward shuffles once.
+    and the balance windows, so the whole roll-forward shuffles once.  Versions
+    are sent as periods and become days where they arrive.
     """
     money_null = F.lit(None).cast(MONEY)
     amounts = ["t_cr", "t_cr_rub", "t_db", "t_db_rub", "seed_bal", "seed_bal_rub"]
     if snapshots is not None:
         amounts += ["snap_bal", "snap_bal_rub"]
 
-    def shaped(df, valid, side, values, currency=None):
+    def shaped(df, valid, side, values, currency=None, moved=0, first="on_date", last="on_date"):
         return df.select(
             "account_rk",
-            "on_date",
+            F.col(first).alias("_first"),
+            F.col(last).alias("_last"),
             side.alias("char_type"),
             (currency if currency is not None else F.lit(None).cast("bigint")).alias("currency_rk"),
             F.lit(valid).alias("_valid"),
+            F.lit(moved).alias("_moved"),
             *[values.get(c, money_null).alias(c) for c in amounts],
         )
 
-    g = shaped(grid, 1, F.col("char_type"), {}, F.col("currency_rk"))
+    periods = effective_segments(
+        accounts, ["account_rk"], "data_actual_date", "data_actual_end_date", ["char_type", "currency_rk"], within=(start, end)
+    )
+    g = shaped(periods, 1, F.col("char_type"), {}, F.col("currency_rk"), first="seg_start", last="seg_end")
     t = shaped(
         turnover,
         0,
@@ -181,6 +196,7 @@ def _day_rows(
             "t_db": F.col("debet_amount"),
             "t_db_rub": F.col("debet_amount_rub"),
         },
+        moved=1,
     )
     sd = shaped(
         seed.withColumn("on_date", F.lit(start)),
@@ -193,10 +209,12 @@ def _day_rows(
         held = {"snap_bal": F.col("balance_out"), "snap_bal_rub": F.col("balance_out_rub")}
         united = united.unionByName(shaped(snapshots, 0, F.lit(None).cast("string"), held))
     merged = (
-        united.repartition("account_rk")
+        united.repartition(_parts(accounts, start, end), "account_rk")
+        .withColumn("on_date", F.explode(day_series(F.greatest("_first", F.lit(start)), F.least("_last", F.lit(end)))))
         .groupBy("account_rk", "on_date")
         .agg(
             F.max("_valid").alias("_valid"),
+            F.max("_moved").alias("_moved"),
             F.max("char_type").alias("char_type"),
             F.max("currency_rk").alias("currency_rk"),
             *[F.max(c).alias(c) for c in amounts],
@@ -238,8 +256,7 @@ def balance_range_detailed(
     """:func:`balance_range` with the valid version's ``char_type`` and
     ``currency_rk`` kept on each row."""
     start, end = as_date(start), as_date(end)
-    grid = valid_account_days(accounts, start, end, payload=("char_type", "currency_rk"))
-    rows = _with_movements(_day_rows(grid, turnover.where(F.col("on_date").between(start, end)), seed, start))
+    rows = _with_movements(_day_rows(accounts, turnover.where(F.col("on_date").between(start, end)), seed, start, end))
     return _chain(rows, start, ["account_rk"], None).select(*BALANCE_COLUMNS, "char_type", "currency_rk")
 
 
@@ -266,7 +283,8 @@ def rolled_days(
     anchor_rates: dt.date | str | None = None,
 ) -> DataFrame:
     """The balances of :func:`roll_forward` with what they were computed from: the
-    day's movement ``mov`` and, on ``start``, the seed ``seed_bal``.
+    day's movement ``mov``, ``_moved`` (1 on days with postings) and, on ``start``,
+    the seed ``seed_bal``.
 
     The account version valid on a day gives its side and the currency of its
     turnover, so versions are matched once, and amounts are converted after
@@ -286,7 +304,6 @@ def rolled_days(
     if anchored:
         delivered = opening_balances.where(F.col("on_date").between(start, end) & F.col("balance_out").isNotNull())
         snapshots = snapshots_in_roubles(delivered, rates, rate_date, within)
-    grid = valid_account_days(accounts, start, end, payload=("char_type", "currency_rk"))
     totals = leg_totals(posting_legs(postings, start, end)).select(
         "on_date",
         "account_rk",
@@ -296,7 +313,7 @@ def rolled_days(
         F.lit(None).cast(MONEY).alias("debet_amount_rub"),
     )
     days = match_segment(
-        _day_rows(grid, totals, seed, start, snapshots),
+        _day_rows(accounts, totals, seed, start, end, snapshots),
         rate_segments(rates, within),
         [("currency_rk", "currency_rk")],
         "on_date",
@@ -421,13 +438,15 @@ def balance_range_compat(
         F.col("data_actual_date").alias("v_from"),
         F.col("data_actual_end_date").alias("v_to"),
     )
-    grid = versions.select("*", F.explode(day_series(F.lit(start), F.lit(end))).alias("on_date"))
     t = turnover_compat.where(F.col("on_date").between(start, end)).groupBy("on_date", "account_rk").agg(
         F.sum("credit_amount").alias("credit_amount"),
         F.sum("credit_amount_rub").alias("credit_amount_rub"),
         F.sum("debet_amount").alias("debet_amount"),
         F.sum("debet_amount_rub").alias("debet_amount_rub"),
     )
+    # Versions are dealt out first, as each becomes as many rows as there are days.
+    versions = versions.repartition(_parts(accounts, start, end), "account_rk")
+    grid = versions.select("*", F.explode(day_series(F.lit(start), F.lit(end))).alias("on_date"))
     rows = _with_seed(_movements(grid, t), seed, start)
     invalid = ~F.coalesce((F.col("v_from") <= F.col("on_date")) & (F.col("v_to") >= F.col("on_date")), F.lit(False))
     return _chain(rows, start, ["account_rk", "v_from"], invalid).select(*BALANCE_COLUMNS)
