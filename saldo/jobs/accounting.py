@@ -400,9 +400,8 @@ def snapshot_anchored_balances(
     t, wh, log = setup(spark, source_dir, "snapshot_anchored_balances", warehouse)
     with log.run("snapshot_anchored_balances", f"{start_date}..{end_date}"):
         days = B.rolled_days(t.postings, t.accounts, t.exchange_rates, t.opening_balances, start_date, end_date, anchor_rates=rate_date)
-        balances = wh.stage(B.anchored_balances(days, start_date), "anchored_balances")
-        wh.replace_dates(balances.select(*B.BALANCE_COLUMNS), BALANCE_MART, "on_date", start_date, end_date)
-    return balances
+        balances = wh.replace_dates(B.anchored_balances(days, start_date), BALANCE_MART, "on_date", start_date, end_date)
+    return ordered(balances, [*B.BALANCE_COLUMNS, "adjustment"])
 
 
 def account_statements(

@@ -7,7 +7,9 @@ import datetime as dt
 from comparing import explain, rows_of
 from handmade import month_tables
 
+from saldo.jobs import accounting
 from saldo.jobs.common import setup
+from saldo.operators.storage import Warehouse
 from saldo.plans import balances as B
 from saldo.plans import quality as Q
 from saldo.plans import turnover as T
@@ -39,3 +41,9 @@ def test_account_days_are_dealt_by_their_number(spark, monkeypatch):
 def test_legs_are_totalled_before_they_meet_accounts(spark):
     m = month_tables(spark)
     assert "LeftAnti" not in explain(Q.unknown_posting_accounts(m["postings"], m["accounts"]))
+
+
+def test_anchored_balances_are_written_once(spark, sf001):
+    wh = Warehouse.for_run(spark, "anchored")
+    accounting.snapshot_anchored_balances(spark, sf001, warehouse=wh)
+    assert not [place for place in wh.made if place.startswith("_staging/anchored")]
