@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -17,8 +20,9 @@ def write_single_csv(df: DataFrame, folder: str) -> None:
     into ``folder``, replacing an earlier export there.
 
     Decimals are written in plain notation, NULL as an empty field, quotes
-    doubled inside quoted fields.  The upstream plan stays parallel; only the
-    final write runs as one task, since one file is what was asked for.
+    doubled inside quoted fields.  One file is written by one task, so ``df``
+    should be stored rows: that task then reads their packed columns, a fraction
+    of what a shuffle would send it, and repeats none of the work behind them.
     """
     out = df.select(
         *[
@@ -26,13 +30,22 @@ def write_single_csv(df: DataFrame, folder: str) -> None:
             for f in df.schema.fields
         ]
     )
-    out.repartition(1).write.mode("overwrite").options(**CSV_OPTIONS).option("dateFormat", "yyyy-MM-dd").csv(folder)
+    out.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).option("dateFormat", "yyyy-MM-dd").csv(folder)
+
 
+def has_line_breaks(df: DataFrame) -> bool:
+    """Whether any text of ``df`` goes over several lines."""
+    texts = [F.coalesce(F.col(name).rlike("[\\r\\n]"), F.lit(False)) for name, kind in df.dtypes if kind == "string"]
+    return bool(texts) and not df.where(reduce(or_, texts)).isEmpty()
 
-def read_csv_typed(spark: SparkSession, folder: str, schema_ddl: str) -> DataFrame:
+
+def read_csv_typed(spark: SparkSession, folder: str, schema_ddl: str, line_breaks: bool = True) -> DataFrame:
     """Read an export back as text, then cast each column by name to the
-    given types (an explicit schema would bind by position instead)."""
-    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("inferSchema", "false").option("emptyValue", EMPTY).csv(folder)
+    given types (an explicit schema would bind by position instead).
+
+    A file whose fields hold line breaks is read by one task; without
+    ``line_breaks`` many tasks share it."""
+    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", str(line_breaks).lower()).option("inferSchema", "false").option("emptyValue", EMPTY).csv(folder)
     cols = []
     for part in schema_ddl.split(", "):
         name, type_name = part.split(" ", 1)

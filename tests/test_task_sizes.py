@@ -7,12 +7,13 @@ import datetime as dt
 from comparing import explain, rows_of
 from handmade import month_tables
 
-from saldo.jobs import accounting
+from saldo.jobs import accounting, marts
 from saldo.jobs.common import setup
 from saldo.operators.storage import Warehouse
 from saldo.plans import balances as B
 from saldo.plans import quality as Q
 from saldo.plans import turnover as T
+from saldo.sources.csv_files import has_line_breaks, read_csv_typed, write_single_csv
 
 
 def test_jobs_read_tables_in_small_splits(spark, sf001):
@@ -47,3 +48,20 @@ def test_anchored_balances_are_written_once(spark, sf001):
     wh = Warehouse.for_run(spark, "anchored")
     accounting.snapshot_anchored_balances(spark, sf001, warehouse=wh)
     assert not [place for place in wh.made if place.startswith("_staging/anchored")]
+
+
+def test_export_without_line_breaks_is_read_in_parts(spark, sf001):
+    wh = Warehouse.for_run(spark, "export")
+    plain = spark.createDataFrame([(i, f'a "{i}", b' * 20) for i in range(2000)], "k int, v string")
+    broken = plain.selectExpr("k", "concat(v, '\\n') AS v")
+    assert not has_line_breaks(plain) and has_line_breaks(broken)
+    write_single_csv(plain, wh.path("plain"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        got = read_csv_typed(spark, wh.path("plain"), "k int, v string", has_line_breaks(plain))
+        assert got.rdd.getNumPartitions() > 1
+        assert rows_of(got) == rows_of(plain)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rows_of(marts.csv_export(spark, sf001)) == rows_of(marts.loan_holiday_mart(spark, sf001))
