@@ -21,6 +21,21 @@ def test_jobs_read_tables_in_small_splits(spark, sf001):
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "8m"
 
 
+def test_shuffles_start_with_more_parts_for_larger_tables(spark, tmp_path):
+    def parts():
+        setup(spark, str(tmp_path), "task_sizes", None)
+        return int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum"))
+
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert parts() == least
+    # Holes instead of rows: only the size of the table counts here.
+    with open(tmp_path / "postings.parquet", "wb") as file:
+        file.truncate(1 << 30)
+    assert parts() > 1024 // 8 > least
+    (tmp_path / "postings.parquet").unlink()
+    assert parts() == least
+
+
 def test_account_days_are_dealt_by_their_number(spark, monkeypatch):
     m = month_tables(spark)
     turnover = T.turnover(m["postings"], m["accounts"], m["rates"], "2018-01-01", "2018-01-31")
