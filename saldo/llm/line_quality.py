@@ -23,6 +23,8 @@ from saldo.operators.storage import Warehouse
 
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
+# Bits of the map of documents with boilerplate: 8 MB, however many there are.
+MAP_BITS = 1 << 26
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -106,6 +108,21 @@ def frequent_lines(lines: DataFrame, max_documents: int) -> DataFrame:
     )
 
 
+def may_be_among(docs: DataFrame, rows: DataFrame, bits: int = MAP_BITS) -> DataFrame:
+    """Add ``_among`` to ``docs``: false only where no row of ``rows`` has the same
+    ``_row``, a hash.  ``rows`` are sent as a map of ``bits`` bits, so no document is
+    shuffled for it; true may be wrong where two hashes share a bit."""
+    place = F.pmod("_row", F.lit(bits)) + 1
+    bitmap = rows.select(place.alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_bucket"))
+    bitmap = bitmap.agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits"))
+    placed = docs.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bitmap), "_bucket", "left")
+    at = F.bitmap_bit_position(place).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(at, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    # Bit 0 is the lowest of its byte.
+    found = byte.bitwiseAND(F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), at % 8 + 1)) != 0
+    return placed.withColumn("_among", F.coalesce(found, F.lit(False))).drop("_bucket", "_bits")
+
+
 def quality_rules(
     docs: DataFrame,
     host: str = "source",
@@ -153,12 +170,16 @@ def quality_rules(
     others = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_removed")
     left = F.array_join(bind(split, lambda lines: F.transform(others(lines), lambda at: lines[at])), "\n")
     whole = F.col("_removed").isNull() | F.col("spared").isNotNull()
+    # Most documents hold no boilerplate; their texts are not shuffled to find that out.
+    marked = may_be_among(docs, removed)
+    held = text_statistics(marked.where("_among")).join(removed, "_row", "left")
+    clean = text_statistics(marked.where("not _among"))
+    clean = clean.withColumns({c.name: F.lit(None).cast(c.dataType) for c in removed.schema if c.name != "_row"})
     return (
-        text_statistics(docs)
+        held.unionByName(clean)
         .withColumn("base_failed", failed)
-        .join(removed, "_row", "left")
         .withColumn("n_removed", F.coalesce("n_removed", F.lit(0)))
         .withColumn("kept", ~F.col("base_failed") & (F.coalesce(~F.col("depleted"), F.lit(True)) | F.col("spared").isNotNull()))
         .withColumn("clean_text", F.when(whole, F.col("text")).otherwise(left))
-        .drop("_row", "_removed", "depleted", "spared")
+        .drop("_row", "_among", "_removed", "depleted", "spared")
     )
