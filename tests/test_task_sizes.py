@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from comparing import explain, rows_of
 from handmade import month_tables
 
-from saldo.jobs import accounting, marts
+from saldo.jobs import accounting, common, marts
 from saldo.jobs.common import setup
 from saldo.operators.storage import Warehouse
 from saldo.plans import balances as B
 from saldo.plans import quality as Q
 from saldo.plans import turnover as T
 from saldo.sources.csv_files import has_line_breaks, read_csv_typed, write_single_csv
+from saldo.streaming import incremental
 
 
 def test_jobs_read_tables_in_small_splits(spark, sf001):
@@ -36,6 +38,20 @@ def test_shuffles_start_with_more_parts_for_larger_tables(spark, tmp_path):
     assert parts() == least
 
 
+@pytest.mark.parametrize("stream", [incremental.streaming_account_turnover_job, incremental.streaming_account_balances_job])
+def test_posting_streams_start_shuffles_in_proportion_to_the_tables(spark, sf001, monkeypatch, stream):
+    used = []
+
+    def replace(self, df, *args, _write=Warehouse.write, **options):
+        used.append(self.spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum"))
+        return _write(self, df, *args, **options)
+
+    monkeypatch.setattr(common, "shuffle_parts", lambda session, size: 11)
+    monkeypatch.setattr(Warehouse, "write", replace)
+    assert stream(spark, sf001).count() > 0
+    assert set(used) == {"11"}
+
+
 def test_account_days_are_dealt_by_their_number(spark, monkeypatch):
     m = month_tables(spark)
     turnover = T.turnover(m["postings"], m["accounts"], m["rates"], "2018-01-01", "2018-01-31")
